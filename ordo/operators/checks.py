@@ -14,6 +14,7 @@ never lands whole in one task.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -56,19 +57,39 @@ def value_rule(rule: str, column: str, check: Callable[[Column], Column], descri
     def message() -> Column:
         return violation_message(f"{column} %s {describe}", F.col(column))
 
-    return RowRule(rule, column, ok, message)
+    # Column expressions are unresolved and reusable, so each is built once.
+    return RowRule(rule, column, functools.cache(ok), functools.cache(message))
+
+
+def _fails(r: RowRule) -> Column:
+    return ~F.coalesce(r.ok(), F.lit(False))
+
+
+def any_rule_fails(rules: Sequence[RowRule]) -> Column:
+    """True when the row breaks at least one rule: one boolean expression, compiled with the scan."""
+    out = F.lit(False)
+    for r in rules:
+        out = out | _fails(r)
+    return out
 
 
 def row_violations(df: DataFrame, table: str, key: Sequence[str], rules: Sequence[RowRule], schema: T.StructType | None = None) -> DataFrame:
-    """All row rules of one table in a single scan, one output row per failing (row, rule)."""
+    """All row rules of one table in a single scan, one output row per failing (row, rule).
+
+    Rows are first filtered by one boolean of all rules, which stays inside
+    whole-stage code generation; only failing rows are expanded into one row
+    per broken rule.
+    """
     if not rules:
         return empty_violations(df.sparkSession)
     hits = [
-        F.when(~F.coalesce(r.ok(), F.lit(False)), F.struct(F.lit(r.rule).alias("rule"), F.lit(r.column_name).alias("column_name"), r.message().alias("message")))
+        F.when(_fails(r), F.struct(F.lit(r.rule).alias("rule"), F.lit(r.column_name).alias("column_name"), r.message().alias("message")))
         for r in rules
     ]
     return (
-        df.select(row_key(key, schema or df.schema).alias("row_key"), F.explode(F.array_compact(F.array(*hits))).alias("v"))
+        df.where(any_rule_fails(rules))
+        .select(row_key(key, schema or df.schema).alias("row_key"), F.explode(F.array(*hits)).alias("v"))
+        .where(F.col("v").isNotNull())
         .select(
             F.col("v.rule").alias("rule"),
             F.lit(table).alias("table_name"),
@@ -80,10 +101,14 @@ def row_violations(df: DataFrame, table: str, key: Sequence[str], rules: Sequenc
 
 
 def failing_rules(rules: Sequence[RowRule]) -> Column:
-    """Array of the names of the row rules a row breaks (empty when it passes all)."""
+    """Array of the names of the row rules a row breaks (empty when it passes all).
+
+    Meant for rows already known to fail (see ``any_rule_fails``): building the
+    array is not compiled with the scan.
+    """
     if not rules:
         return F.array().cast("array<string>")
-    return F.array_distinct(F.array_compact(F.array(*[F.when(~F.coalesce(r.ok(), F.lit(False)), F.lit(r.rule)) for r in rules])))
+    return F.array_distinct(F.array_compact(F.array(*[F.when(_fails(r), F.lit(r.rule)) for r in rules])))
 
 
 def empty_violations(spark) -> DataFrame:
@@ -106,7 +131,7 @@ def key_null_rule(key: Sequence[str]) -> RowRule:
     def message() -> Column:
         return F.lit("primary key (" + ",".join(key) + ") has a null part")
 
-    return RowRule("pk_null", ",".join(key), ok, message)
+    return RowRule("pk_null", ",".join(key), functools.cache(ok), functools.cache(message))
 
 
 def repeated_key_violations(df: DataFrame, table: str, key: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
@@ -182,8 +207,12 @@ def as_violations(df: DataFrame, rule: str, table: str, column_name: str, key: S
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    frames = [f.select(*VIOLATION_COLUMNS) for f in frames]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Union violation frames, combined pairwise so the plan is a balanced tree.
+
+    A left-deep chain of unions is re-checked in full at every step; pairing
+    keeps the analysis work near linear in the number of frames.
+    """
+    level = [f.select(*VIOLATION_COLUMNS) for f in frames]
+    while len(level) > 1:
+        level = [level[i].union(level[i + 1]) if i + 1 < len(level) else level[i] for i in range(0, len(level), 2)]
+    return level[0]

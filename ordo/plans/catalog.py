@@ -6,6 +6,8 @@ ingest quarantine all draw on these same lists, so a rule is stated once.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import functions as F
 
 from ordo.functions import formats
@@ -97,10 +99,16 @@ QUARANTINE_FAMILIES = (
 )
 
 
+@functools.cache
+def family(name: str) -> dict[str, list[RowRule]]:
+    """The rules of one family, built once per process."""
+    return FAMILIES[name]()
+
+
 def rules_for(table: str, families) -> list[RowRule]:
     out: list[RowRule] = []
     for fam in families:
-        out.extend(FAMILIES[fam]().get(table, []))
+        out.extend(family(fam).get(table, []))
     return out
 
 

@@ -10,7 +10,7 @@ as written, so what a caller reads is what was published.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,31 +19,47 @@ from pyspark.sql import functions as F
 from ordo.functions import formats
 from ordo.functions.scalar import parse_day
 from ordo.operators import changes as ch
-from ordo.operators.checks import failing_rules, value_rule
+from ordo.operators.checks import any_rule_fails, failing_rules, value_rule
 from ordo.plans import catalog
-from ordo.plans.audits import audit, find_double_bookings, reference_violations
+from ordo.plans.audits import audit, find_double_bookings
+from ordo.operators.checks import foreign_key_violations
 from ordo.session import checkpoint_root, new_run_dir
-from ordo.sources.schemas import TIMETABLE
+from ordo.sources.schemas import PRIMARY_KEYS, SCHEMAS, TIMETABLE
 from ordo.sources.tables import load_rows, load_tables, publish_tables
 
 Tables = Mapping[str, DataFrame]
 
 
+Derived = Callable[[Mapping[str, DataFrame]], DataFrame]
+
+
 @dataclass
 class Change:
+    """What a change produced.
+
+    ``tables`` and ``extras`` are written as they are; ``derived`` outputs and
+    a callable ``result`` are computed from the written outputs (by name) once
+    those exist.
+    """
+
     tables: dict[str, DataFrame]
-    result: DataFrame
+    result: DataFrame | Derived
     extras: dict[str, DataFrame] = field(default_factory=dict)
+    derived: dict[str, Derived] = field(default_factory=dict)
 
 
 def publish_change(spark: SparkSession, job: str, change: Change, result_table: str | None = None) -> DataFrame:
-    """Publish altered tables, extras and the result as one set; return the result as written."""
+    """Publish altered tables, extras, derived outputs and the result as one set; return the result as written."""
     outputs = dict(change.tables)
     outputs.update(change.extras)
+    derived = dict(change.derived)
     if result_table is None:
-        outputs["result"] = change.result
         result_table = "result"
-    paths = publish_tables(spark, outputs, new_run_dir(spark, job))
+        if callable(change.result):
+            derived["result"] = change.result
+        else:
+            outputs["result"] = change.result
+    paths = publish_tables(spark, outputs, new_run_dir(spark, job), derived)
     return spark.read.parquet(paths[result_table])
 
 
@@ -279,6 +295,7 @@ def enrol_new_students_change(t: Tables, intake: DataFrame) -> Change:
     row, one enrolment per distinct degree, and one to each degree's count per
     new enrolment.
     """
+    checkpoint_root(intake.sparkSession)
     required = ["tax_code", "first_name", "last_name", "email", "student_no"]
     row_rules = [value_rule("missing_value", c, lambda v: F.lit(True), "is missing", null_passes=False) for c in required]
     row_rules += catalog.rules_for("student", ["tax_code", "email", "person_name"])
@@ -319,7 +336,7 @@ def enrol_new_students_change(t: Tables, intake: DataFrame) -> Change:
 
     decided = rows.join(refused, "tax_code", "left").withColumn(
         "accepted", F.col("tax_code").isNotNull() & F.col("reasons").isNull()
-    )
+    ).checkpoint()
     accepted = decided.where("accepted")
     new_students = accepted.groupBy("tax_code").agg(
         F.first("first_name").alias("first_name"), F.first("last_name").alias("last_name"),
@@ -387,6 +404,7 @@ def reassign_lesson_rooms_change(t: Tables, moves: DataFrame) -> Change:
     requests and the lesson or room table; matches are found with inner joins
     so that whichever side is small at run time can be broadcast.
     """
+    checkpoint_root(moves.sparkSession)
     lesson = t["lesson"].withColumn("slot_key", F.lower("slot"))
     req = moves.select(
         "move_id", "requested_at", "course", "degree", F.col("day").alias("day_text"), parse_day("day").alias("day"),
@@ -417,7 +435,7 @@ def reassign_lesson_rooms_change(t: Tables, moves: DataFrame) -> Change:
     clashes = held.unionByName(contested).distinct().withColumn("_clash", F.lit(True))
     decided = staged.join(clashes, "move_id", "left").withColumn(
         "outcome", F.coalesce("outcome", F.when(F.col("_clash"), F.lit("clash")), F.lit("moved"))
-    )
+    ).checkpoint()
     # When several accepted requests match one lesson, the latest request wins.
     assign = (
         decided.where(F.col("outcome") == "moved")
@@ -429,15 +447,15 @@ def reassign_lesson_rooms_change(t: Tables, moves: DataFrame) -> Change:
         *[F.coalesce(F.col(f"_to.new_{c}"), F.col(c)).alias(c) if c in ("room", "building") else F.col(c) for c in cols]
     )
     refused = moves.join(decided.where(F.col("outcome") != "moved").select("move_id", "outcome"), "move_id", "inner")
-    recheck = {"lesson": moved_lesson, "room": t["room"], "course": t["course"], "teacher": t["teacher"], "student": t["student"],
-               "degree": t["degree"], "enrolment": t["enrolment"], "building": t["building"]}
-    room_refs = reference_violations(recheck).where(F.col("column_name") == "room,building")
-    extras = {
-        "rejected_moves": refused,
-        "double_bookings": find_double_bookings(moved_lesson),
-        "dangling_rooms": room_refs,
+    room = t["room"]
+    derived = {
+        # Rechecks run on the lesson table as written.
+        "double_bookings": lambda w: find_double_bookings(w["lesson"]),
+        "dangling_rooms": lambda w: foreign_key_violations(
+            w["lesson"], "lesson", ["room", "building"], room, "room", ["name", "building"], PRIMARY_KEYS["lesson"], SCHEMAS["lesson"]
+        ),
     }
-    return Change({"lesson": moved_lesson}, decided.select("move_id", "outcome"), extras)
+    return Change({"lesson": moved_lesson}, decided.select("move_id", "outcome"), {"rejected_moves": refused}, derived)
 
 
 # ---------------------------------------------------------------- ingest
@@ -446,24 +464,28 @@ def ingest_change(t: Tables) -> Change:
     """Split each table into rows that pass every row rule and rows quarantined with the rules they break.
 
     Row rules are column expressions, so each table is judged in one pass with
-    no shuffle; key, uniqueness and reference rules are left to the audit.
+    no shuffle; key, uniqueness and reference rules are left to the audit. The
+    summary counts the rows read and the rows of both outputs as written.
     """
-    spark = next(iter(t.values())).sparkSession
-    tables, extras, counted = {}, {}, []
+    tables, extras = {}, {}
     for name in TIMETABLE:
-        df = t[name]
-        judged = df.withColumn("rules", failing_rules(catalog.rules_for(name, catalog.QUARANTINE_FAMILIES)))
-        kept = judged.where(F.size("rules") == 0).drop("rules")
-        quarantined = judged.where(F.size("rules") > 0)
-        tables[name] = kept
-        extras[f"quarantine_{name}"] = quarantined
-        counted += [((name, "in"), df), ((name, "kept"), kept), ((name, "quarantined"), quarantined)]
-    counts = _count_rows(spark, counted, ("table_name", "what"))
-    summary = counts.groupBy("table_name").agg(
-        F.sum(F.when(F.col("what") == "in", F.col("n_rows"))).alias("rows_in"),
-        F.sum(F.when(F.col("what") == "kept", F.col("n_rows"))).alias("rows_kept"),
-        F.sum(F.when(F.col("what") == "quarantined", F.col("n_rows"))).alias("rows_quarantined"),
-    )
+        rules = catalog.rules_for(name, catalog.QUARANTINE_FAMILIES)
+        bad = any_rule_fails(rules)
+        tables[name] = t[name].where(~bad)
+        extras[f"quarantine_{name}"] = t[name].where(bad).withColumn("rules", failing_rules(rules))
+
+    def summary(w: Mapping[str, DataFrame]) -> DataFrame:
+        spark = next(iter(w.values())).sparkSession
+        counted = []
+        for name in TIMETABLE:
+            counted += [((name, "in"), t[name]), ((name, "kept"), w[name]), ((name, "quarantined"), w[f"quarantine_{name}"])]
+        counts = _count_rows(spark, counted, ("table_name", "what"))
+        return counts.groupBy("table_name").agg(
+            F.sum(F.when(F.col("what") == "in", F.col("n_rows"))).alias("rows_in"),
+            F.sum(F.when(F.col("what") == "kept", F.col("n_rows"))).alias("rows_kept"),
+            F.sum(F.when(F.col("what") == "quarantined", F.col("n_rows"))).alias("rows_quarantined"),
+        )
+
     return Change(tables, summary, extras)
 
 
@@ -570,9 +592,11 @@ def nightly_change_batch_change(t: Tables, intake: DataFrame, transfers: DataFra
             state[name] = df.checkpoint()
         extras.update({k: v for k, v in c.extras.items() if k.startswith("rejected")})
         extras[f"{step}_result"] = c.result
-    violations = audit(state).checkpoint()
-    extras["violations"] = violations
-    return Change({n: state[n] for n in TIMETABLE}, violations, extras)
+
+    def violations(w: Mapping[str, DataFrame]) -> DataFrame:
+        return audit({n: w[n] for n in TIMETABLE})
+
+    return Change({n: state[n] for n in TIMETABLE}, violations, extras, {"violations": violations})
 
 
 def nightly_change_batch(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ set of tables becomes visible only once its manifest is written last.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,14 +72,26 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
-def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write every table under ``out_dir`` and then its manifest.
+def publish_tables(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    out_dir: str,
+    derived: Mapping[str, Callable[[Mapping[str, DataFrame]], DataFrame]] | None = None,
+) -> dict[str, str]:
+    """Write every table under ``out_dir``, then the outputs derived from them, then the manifest.
 
-    Readers take a set only when ``_manifest`` exists, so a failure part way
-    leaves nothing published: the tables appear together or not at all.
+    ``derived`` outputs (rechecks, summaries) are computed from the tables as
+    written and read back, so their lineage starts at the written files and
+    nothing is computed twice. Readers take a set only when ``_manifest``
+    exists, so a failure part way leaves nothing published: the tables appear
+    together or not at all.
     """
     out_dir = out_dir.rstrip("/")
     paths = {name: write_table(df, f"{out_dir}/{name}") for name, df in tables.items()}
+    if derived:
+        written = {name: spark.read.parquet(path) for name, path in paths.items()}
+        for name, make in derived.items():
+            paths[name] = write_table(make(written), f"{out_dir}/{name}")
     manifest = spark.createDataFrame(sorted(paths.items()), "table_name string, path string")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/{MANIFEST}")
     return paths

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ordo.functions import formats
 from ordo.operators.changes import signed_deltas
-from ordo.operators.checks import failing_rules, value_rule
+from ordo.operators.checks import any_rule_fails, failing_rules, value_rule
 from ordo.plans import catalog
 from ordo.session import new_run_dir
 from ordo.streaming.running import latest_values, read_table_stream, run_update_stream
@@ -91,7 +91,9 @@ def intake_rules():
 
 def judge_intake(intake: DataFrame) -> DataFrame:
     """Intake rows with ``rules`` (broken row rules) and ``valid``; rules across rows play no part."""
-    return intake.withColumn("rules", failing_rules(intake_rules())).withColumn("valid", F.size("rules") == 0)
+    rules = intake_rules()
+    valid = ~any_rule_fails(rules)
+    return intake.withColumn("valid", valid).withColumn("rules", F.when(~valid, failing_rules(rules)).otherwise(F.array().cast("array<string>")))
 
 
 def student_intake_stream(spark: SparkSession, source_root: str, out_dir: str, checkpoint_dir: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
