@@ -74,6 +74,22 @@ def orphaned_parents(touched: DataFrame, remaining_children: DataFrame, fk: str,
     return touched.select(F.col(touched.columns[0]).alias(parent_key)).distinct().join(left, parent_key, "left_anti")
 
 
+def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str], watched: Sequence[str]) -> DataFrame:
+    """Keys whose watched columns differ between two versions of a table (``IS DISTINCT FROM``).
+
+    Returns the key with ``old_<c>`` and ``new_<c>`` for each watched column;
+    nulls compare equal, so null to null is no change. Keys present on one side
+    only are not changes of a row and are left out.
+    """
+    key, watched = _cols(key), _cols(watched)
+    o = old.select(*key, *[F.col(c).alias(f"old_{c}") for c in watched])
+    n = new.select(*key, *[F.col(c).alias(f"new_{c}") for c in watched])
+    differs = F.lit(False)
+    for c in watched:
+        differs = differs | ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    return o.join(n, on=key, how="inner").where(differs)
+
+
 # ---------------------------------------------------------------- validated inserts
 
 @dataclass

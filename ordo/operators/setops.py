@@ -129,3 +129,8 @@ def child_count(parent: DataFrame, parent_key: Sequence[str], child: DataFrame,
         *[F.col(c).alias(p) for c, p in zip(child_fk, parent_key)], name
     )
     return parent.join(counts, on=parent_key, how="left").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
+
+
+def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Distinct rows of ``left`` that ``right`` lacks (SQL ``EXCEPT``; NULLs compare equal)."""
+    return left.subtract(right)

@@ -295,3 +295,19 @@ def test_ingest_laws(spark, sf001):
     # every input row lands in exactly one output, unchanged
     lesson_back = c.tables["lesson"].unionByName(c.extras["quarantine_lesson"].drop("rules"))
     assert lesson_back.exceptAll(t["lesson"]).count() == 0 and t["lesson"].exceptAll(lesson_back).count() == 0
+
+
+def test_changed_rows_treat_null_as_a_value(spark):
+    old = spark.createDataFrame([("a", "x"), ("b", None), ("c", "y"), ("d", None)], "k string, v string")
+    new = spark.createDataFrame([("a", "x"), ("b", None), ("c", None), ("d", "z"), ("e", "w")], "k string, v string")
+    got = sorted(tuple(r) for r in ch.changed_rows(old, new, ["k"], ["v"]).collect())
+    assert got == [("c", "y", None), ("d", None, "z")]
+
+
+def test_except_distinct_is_set_difference(spark):
+    from ordo.operators.setops import except_distinct
+
+    left = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "v string")
+    right = spark.createDataFrame([("b",)], "v string")
+    got = [tuple(r) for r in except_distinct(left, right).collect()]
+    assert len(got) == 2 and set(got) == {("a",), (None,)}
