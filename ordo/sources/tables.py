@@ -8,6 +8,7 @@ set of tables becomes visible only once its manifest is written last.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +73,22 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_tables(tables: Mapping[str, DataFrame], out_dir: str, parallel: int = 4) -> dict[str, str]:
+    """Write independent tables under ``out_dir``, several Spark jobs at a time.
+
+    Each table is its own job; submitting them from a few driver threads lets
+    the scheduler fill the cluster when single tables are small. Any failure
+    is raised after all submitted writes finish.
+    """
+    out_dir = out_dir.rstrip("/")
+    items = list(tables.items())
+    if parallel <= 1 or len(items) <= 1:
+        return {name: write_table(df, f"{out_dir}/{name}") for name, df in items}
+    with ThreadPoolExecutor(max_workers=min(parallel, len(items))) as pool:
+        futures = {name: pool.submit(write_table, df, f"{out_dir}/{name}") for name, df in items}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def publish_tables(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -87,11 +104,10 @@ def publish_tables(
     together or not at all.
     """
     out_dir = out_dir.rstrip("/")
-    paths = {name: write_table(df, f"{out_dir}/{name}") for name, df in tables.items()}
+    paths = write_tables(tables, out_dir)
     if derived:
         written = {name: spark.read.parquet(path) for name, path in paths.items()}
-        for name, make in derived.items():
-            paths[name] = write_table(make(written), f"{out_dir}/{name}")
+        paths.update(write_tables({name: make(written) for name, make in derived.items()}, out_dir))
     manifest = spark.createDataFrame(sorted(paths.items()), "table_name string, path string")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/{MANIFEST}")
     return paths
