@@ -452,6 +452,131 @@ FROM student_intake
 """
 
 
+# Operation 9: the building and its room go in together when every rule holds.
+ADD_BUILDING_WITH_ROOM = f"""
+WITH nb AS (SELECT 'Plesso Nuovo Est' AS name, 'Via delle Ginestre 21, 80125' AS address, '+390817000111' AS phone, CAST(NULL AS VARCHAR) AS degree),
+     nr AS (SELECT 'Aula N2' AS name, 'Plesso Nuovo Est' AS building, 1 AS floor, 120 AS seats),
+     ok AS (SELECT
+       (SELECT regexp_full_match(address, '{ADDRESS_RE}', 'i') AND length(address) <= 100 AND regexp_full_match(phone, '{PHONE_RE}') FROM nb)
+       AND NOT EXISTS (SELECT 1 FROM building b, nb WHERE b.name = nb.name OR b.address = nb.address OR b.phone = nb.phone)
+       AND (SELECT floor >= -1 AND seats > 0 FROM nr)
+       AND NOT EXISTS (SELECT 1 FROM room r, nr WHERE r.name = nr.name AND r.building = nr.building) AS go)
+SELECT * FROM building UNION ALL SELECT * FROM nb WHERE (SELECT go FROM ok)
+"""
+
+# Operation 10: the degree and its course go in together when every rule holds.
+ADD_DEGREE_WITH_COURSE = """
+WITH nd AS (SELECT 'Scienze Nautiche' AS name, 0 AS n_enrolled, 'BRNTTV71C52Z404K' AS head),
+     ok AS (SELECT NOT EXISTS (SELECT 1 FROM degree WHERE name = 'Scienze Nautiche')
+       AND EXISTS (SELECT 1 FROM teacher WHERE tax_code = 'BRNTTV71C52Z404K')
+       AND NOT EXISTS (SELECT 1 FROM course WHERE name = 'Navigazione Costiera' AND degree = 'Scienze Nautiche') AS go)
+SELECT name, n_enrolled, head FROM degree UNION ALL SELECT * FROM nd WHERE (SELECT go FROM ok)
+"""
+
+DELETE_DEGREES = """
+WITH t AS (SELECT DISTINCT name FROM degree WHERE name LIKE '%0)' OR name LIKE '%1)'),
+     blocked AS (SELECT name FROM t WHERE EXISTS (
+       SELECT 1 FROM lesson l WHERE l.degree = t.name AND EXISTS (SELECT 1 FROM course c WHERE c.degree = t.name AND c.name = l.course))),
+     doomed AS (SELECT name FROM t WHERE name NOT IN (SELECT name FROM blocked)),
+     gone AS (SELECT * FROM enrolment WHERE degree IN (SELECT name FROM doomed)),
+     orphans AS (SELECT DISTINCT student FROM gone g WHERE NOT EXISTS (
+       SELECT 1 FROM enrolment e WHERE e.student = g.student AND (e.degree IS NULL OR e.degree NOT IN (SELECT name FROM doomed))))
+SELECT 'degree' AS table_name, 'blocked' AS action, (SELECT count(*) FROM degree WHERE name IN (SELECT name FROM blocked)) AS n_rows
+UNION ALL SELECT 'degree', 'deleted', (SELECT count(*) FROM degree WHERE name IN (SELECT name FROM doomed))
+UNION ALL SELECT 'enrolment', 'deleted', (SELECT count(*) FROM gone)
+UNION ALL SELECT 'course', 'deleted', (SELECT count(*) FROM course WHERE degree IN (SELECT name FROM doomed))
+UNION ALL SELECT 'building', 'nulled', (SELECT count(*) FROM building WHERE degree IN (SELECT name FROM doomed))
+UNION ALL SELECT 'student', 'deleted', (SELECT count(*) FROM student WHERE tax_code IN (SELECT student FROM orphans))
+"""
+
+
+def _bad_tax(c):
+    return f"({c} IS NOT NULL AND NOT regexp_full_match({c}, '{TAX_CODE_RE}'))"
+
+
+def _bad_email(c):
+    return f"({c} IS NOT NULL AND (NOT regexp_full_match({c}, '{EMAIL_RE}') OR length({c}) > 100))"
+
+
+def _bad_phone(c):
+    return f"({c} IS NOT NULL AND NOT regexp_full_match({c}, '{PHONE_RE}'))"
+
+
+def _bad_name(c):
+    return f"({c} IS NOT NULL AND (NOT regexp_full_match({c}, '{NAME_RE}', 'i') OR length({c}) NOT BETWEEN 2 AND 50))"
+
+
+def _too_long(c):
+    return f"({c} IS NOT NULL AND length({c}) > 100)"
+
+
+# Row rules that quarantine a row on ingest, per table.
+_ROW_BAD = {
+    "teacher": [_bad_tax("tax_code"), _bad_email("email"), _bad_phone("phone"), _bad_name("first_name"), _bad_name("last_name")],
+    "student": [_bad_tax("tax_code"), _bad_email("email"), _bad_name("first_name"), _bad_name("last_name"), "(student_no < 0)"],
+    "degree": [_bad_tax("head"), "(n_enrolled < 0)", _too_long("name")],
+    "enrolment": [_bad_tax("student"), _too_long("degree")],
+    "course": [_bad_tax("teacher"), _too_long("name"), _too_long("degree")],
+    "building": [_bad_phone("phone"), f"(address IS NOT NULL AND (NOT regexp_full_match(address, '{ADDRESS_RE}', 'i') OR length(address) > 100))",
+                 _too_long("name"), _too_long("degree")],
+    "room": ["(floor < -1)", "(seats <= 0)", _too_long("name"), _too_long("building")],
+    "lesson": ["(lower(slot) NOT IN ('prima', 'seconda', 'terza', 'quarta'))", _too_long("course"), _too_long("degree"),
+               _too_long("room"), _too_long("building")],
+}
+
+
+def _ingest(t: str) -> str:
+    bad = " OR ".join([f"{c} IS NULL" for c in REQUIRED[t]] + _ROW_BAD[t])
+    return (
+        f"SELECT '{t}' AS table_name, count(*) AS rows_in, count(*) FILTER (WHERE NOT coalesce({bad}, false)) AS rows_kept, "
+        f"count(*) FILTER (WHERE coalesce({bad}, false)) AS rows_quarantined FROM {t}"
+    )
+
+
+INGEST_TIMETABLE = _union([_ingest(t) for t in REQUIRED])
+
+# Operation 1: applicants are refused whole when any of their rows breaks a rule.
+ENROL_NEW_STUDENTS = f"""
+WITH r AS (SELECT *, TRY_CAST(student_no AS BIGINT) AS no FROM student_intake),
+     refused AS (
+       SELECT tax_code FROM r WHERE tax_code IS NULL OR first_name IS NULL OR last_name IS NULL OR email IS NULL OR student_no IS NULL
+         OR {_bad_tax('tax_code')} OR {_bad_email('email')} OR {_bad_name('first_name')} OR {_bad_name('last_name')}
+         OR NOT regexp_full_match(student_no, '[0-9]+') OR no IS NULL
+       UNION SELECT tax_code FROM r WHERE tax_code IN (SELECT tax_code FROM student WHERE tax_code IS NOT NULL)
+         OR tax_code IN (SELECT tax_code FROM teacher WHERE tax_code IS NOT NULL)
+         OR email IN (SELECT email FROM student WHERE email IS NOT NULL) OR email IN (SELECT email FROM teacher WHERE email IS NOT NULL)
+         OR no IN (SELECT student_no FROM student WHERE student_no IS NOT NULL)
+       UNION SELECT tax_code FROM r WHERE email IN (
+         SELECT email FROM r WHERE email IS NOT NULL AND tax_code IS NOT NULL GROUP BY email HAVING count(DISTINCT tax_code) > 1)
+       UNION SELECT tax_code FROM r WHERE no IN (
+         SELECT no FROM r WHERE no IS NOT NULL AND tax_code IS NOT NULL GROUP BY no HAVING count(DISTINCT tax_code) > 1)
+       UNION SELECT tax_code FROM r WHERE degree IS NULL OR degree NOT IN (SELECT name FROM degree WHERE name IS NOT NULL)
+       UNION SELECT tax_code FROM r GROUP BY tax_code HAVING count(DISTINCT (first_name, last_name, email, student_no)) > 1)
+SELECT intake_id, tax_code IS NOT NULL AND tax_code NOT IN (SELECT tax_code FROM refused WHERE tax_code IS NOT NULL) AS accepted FROM r
+"""
+
+# Operation 12: the first outcome that applies, judged against the lessons before any move.
+REASSIGN_LESSON_ROOMS = """
+WITH m AS (
+  SELECT move_id, course, degree, new_room, new_building, lower(slot) AS s,
+         CASE WHEN regexp_full_match(day, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN CAST(try_strptime(day, '%Y-%m-%d') AS DATE) END AS d
+  FROM lesson_moves),
+o AS (
+  SELECT *, CASE WHEN d IS NULL THEN 'bad_day'
+    WHEN NOT EXISTS (SELECT 1 FROM room r WHERE r.name = m.new_room AND r.building = m.new_building) THEN 'no_room'
+    WHEN NOT EXISTS (SELECT 1 FROM lesson l WHERE l.course = m.course AND l.degree = m.degree AND l.day = m.d AND lower(l.slot) = m.s) THEN 'no_lesson'
+  END AS outcome FROM m),
+st AS (SELECT * FROM o WHERE outcome IS NULL),
+clash AS (
+  SELECT move_id FROM st WHERE EXISTS (
+      SELECT 1 FROM lesson l WHERE l.room = st.new_room AND l.building = st.new_building AND l.day = st.d AND lower(l.slot) = st.s
+        AND NOT (l.course IS NOT DISTINCT FROM st.course AND l.degree IS NOT DISTINCT FROM st.degree))
+    OR EXISTS (SELECT 1 FROM st x WHERE x.move_id <> st.move_id AND x.new_room = st.new_room AND x.new_building = st.new_building
+        AND x.d = st.d AND x.s = st.s))
+SELECT move_id, coalesce(outcome, CASE WHEN move_id IN (SELECT move_id FROM clash) THEN 'clash' ELSE 'moved' END) AS outcome FROM o
+"""
+
+
 def audit_sql() -> str:
     """The whole audit as one union, extra rules included."""
     extra = [
@@ -531,4 +656,10 @@ BY_QUERY = {
     "stream_double_bookings": STREAM_DOUBLE_BOOKINGS,
     "stream_student_intake": STREAM_STUDENT_INTAKE,
     "apply_enrolment_log": APPLY_ENROLMENT_LOG,
+    "add_building_with_room": ADD_BUILDING_WITH_ROOM,
+    "add_degree_with_course": ADD_DEGREE_WITH_COURSE,
+    "delete_degrees": DELETE_DEGREES,
+    "ingest_timetable": INGEST_TIMETABLE,
+    "enrol_new_students": ENROL_NEW_STUDENTS,
+    "reassign_lesson_rooms": REASSIGN_LESSON_ROOMS,
 }
