@@ -137,21 +137,23 @@ def key_null_rule(key: Sequence[str]) -> RowRule:
 def repeated_key_violations(df: DataFrame, table: str, key: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
     """Every row whose non-null key equals that of another row (rule ``pk_repeat``).
 
-    The violation row depends only on the key, so the check is one partial
-    aggregation: each repeated key is emitted once per row holding it, with no
-    join back to the table.
+    Keys are counted with a map-side combined aggregation; the rows holding a
+    repeated key are then found by a semi join back, so each input task emits
+    its own violation rows. A key held by a third of the table is never
+    expanded inside one task: the repeated-key set is broadcast when small,
+    and otherwise the adaptive planner splits the skewed partition.
     """
     key = list(key)
-    counted = df.where(_all_not_null(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
+    present = df.where(_all_not_null(key))
+    counted = present.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
     types = schema or df.schema
-    return counted.select(
+    return present.join(counted, on=key, how="inner").select(
         F.lit("pk_repeat").alias("rule"),
         F.lit(table).alias("table_name"),
         F.lit(",".join(key)).alias("column_name"),
         row_key(key, types).alias("row_key"),
         F.format_string("primary key shared by %d rows", F.col("n_rows")).alias("message"),
-        F.explode(F.array_repeat(F.lit(0), F.col("n_rows").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    )
 
 
 def repeated_value_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:

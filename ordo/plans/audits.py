@@ -120,8 +120,8 @@ def find_student_teacher_overlap(student: DataFrame, teacher: DataFrame) -> Data
         .withColumn("email_hit", F.lit(False))
     )
     by_email = (
-        s.where(F.col("s_email").isNotNull())
-        .join(t.where(F.col("t_email").isNotNull()), F.col("s_email") == F.col("t_email"))
+        s.where(F.col("s_email").isNotNull()).distinct()
+        .join(t.where(F.col("t_email").isNotNull()).distinct(), F.col("s_email") == F.col("t_email"))
         .select("student_tax_code", "teacher_tax_code", F.lit(True).alias("email_hit"))
     )
     return (
