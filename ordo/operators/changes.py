@@ -8,7 +8,7 @@ followed by ``coalesce``. Nothing here collects rows to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -263,3 +263,127 @@ def fold_moves(pairs: DataFrame, requests: DataFrame, partitions: int | None = N
     spread = events.repartition(partitions, "student") if partitions else events.repartition("student")
     ordered = spread.sortWithinPartitions("student", "kind", "requested_at", "request_id")
     return ordered.mapInPandas(_fold_moves, FOLD_SCHEMA)
+
+
+# ---------------------------------------------------------------- cascading deletes
+
+Reference = tuple[str, Sequence[str], str, Sequence[str], str]
+
+
+@dataclass
+class CascadeResult:
+    tables: dict[str, DataFrame]  # new version of every table the delete touched
+    deleted: dict[str, DataFrame]  # rows removed, per table
+    nulled: dict[str, DataFrame]  # rows whose reference was set to null, as they were
+    blocked: DataFrame  # root keys withdrawn because a restricting reference still points at them
+
+
+def _reachable_order(references: Sequence[Reference], root: str) -> list[str]:
+    """Tables reachable from ``root`` through references, parents before children."""
+    children: dict[str, set[str]] = {}
+    for child, _, parent, _, _ in references:
+        children.setdefault(parent, set()).add(child)
+    seen, stack = {root}, [root]
+    while stack:
+        for c in children.get(stack.pop(), ()):
+            if c not in seen:
+                seen.add(c)
+                stack.append(c)
+    indegree = {t: 0 for t in seen}
+    for child, _, parent, _, _ in references:
+        if parent in seen and child in seen:
+            indegree[child] += 1
+    order, ready = [], sorted(t for t, d in indegree.items() if d == 0)
+    while ready:
+        t = ready.pop(0)
+        order.append(t)
+        for child, _, parent, _, _ in references:
+            if parent == t and child in seen:
+                indegree[child] -= 1
+                if indegree[child] == 0:
+                    ready.append(child)
+    return order
+
+
+def delete_cascade(tables: Mapping[str, DataFrame], references: Sequence[Reference], root: str, root_keys: DataFrame) -> CascadeResult:
+    """Delete ``root`` rows matching ``root_keys`` and apply every reference's ON DELETE action.
+
+    ``references`` are (child, child columns, parent, parent columns, action)
+    with action 'cascade', 'set_null' or 'restrict'. Doomed rows carry the
+    root key they descend from, through every path (a child reached by two
+    references collects both). A restricting reference that still points at
+    a doomed row blocks that row's roots, and a blocked root is withdrawn
+    whole: none of its dependants change. Each step is a join of a table with
+    the distinct doomed keys of its parent, which the planner broadcasts when
+    they are few; nothing is collected to the driver.
+    """
+    root_cols = list(root_keys.columns)
+    tag = F.struct(*[F.col(c) for c in root_cols]).alias("_root")
+    doomed: dict[str, DataFrame] = {root: tables[root].join(root_keys.distinct(), root_cols, "inner").select("*", tag)}
+    incoming: list[tuple[str, list[str], DataFrame, str]] = []
+    blocked_parts: list[DataFrame] = []
+    for table in _reachable_order(references, root):
+        if table not in doomed:
+            continue
+        rows = doomed[table]
+        for child, cols, parent, pcols, action in references:
+            if parent != table:
+                continue
+            cols, pcols = list(cols), list(pcols)
+            keys = rows.select(*[F.col(p).alias(c) for p, c in zip(pcols, cols)], "_root").where(_all_not_null(cols)).distinct()
+            if action == "restrict":
+                blocked_parts.append(tables[child].join(keys, cols, "inner").select("_root"))
+                continue
+            incoming.append((child, cols, keys, action))
+            if action == "cascade":
+                hit = tables[child].join(keys, cols, "inner")
+                doomed[child] = doomed[child].unionByName(hit) if child in doomed else hit
+
+    spark = root_keys.sparkSession
+    if blocked_parts:
+        blocked = blocked_parts[0]
+        for b in blocked_parts[1:]:
+            blocked = blocked.unionByName(b)
+        blocked = blocked.distinct()
+    else:
+        blocked = spark.createDataFrame([], root_keys.select(tag).schema)
+
+    def standing(keys: DataFrame, cols: list[str]) -> DataFrame:
+        return keys.join(blocked, "_root", "left_anti").select(*cols).distinct()
+
+    # Flag each touched row once per incoming reference, then split: removed, nulled, kept.
+    out_tables: dict[str, DataFrame] = {}
+    deleted: dict[str, DataFrame] = {}
+    nulled: dict[str, DataFrame] = {}
+    root_ok = standing(doomed[root].select(*root_cols, "_root"), root_cols).withColumn("_del_root", F.lit(True))
+    flagged = {root: tables[root].join(root_ok, root_cols, "left")}
+    del_flags = {root: ["_del_root"]}
+    null_flags: dict[str, list[tuple[str, list[str]]]] = {}
+    for i, (child, cols, keys, action) in enumerate(incoming):
+        flag = f"_{action}_{i}"
+        base = flagged.get(child, tables[child])
+        flagged[child] = base.join(standing(keys, cols).withColumn(flag, F.lit(True)), cols, "left")
+        if action == "cascade":
+            del_flags.setdefault(child, []).append(flag)
+        else:
+            null_flags.setdefault(child, []).append((flag, cols))
+    for table, df in flagged.items():
+        cols = list(tables[table].columns)
+        gone = F.lit(False)
+        for f in del_flags.get(table, []):
+            gone = gone | F.coalesce(F.col(f), F.lit(False))
+        deleted[table] = df.where(gone).select(*cols)
+        kept = df.where(~gone)
+        freed = F.lit(False)
+        nulls = {}
+        for f, fcols in null_flags.get(table, []):
+            hit = F.coalesce(F.col(f), F.lit(False))
+            freed = freed | hit
+            for c in fcols:
+                nulls[c] = nulls[c] | hit if c in nulls else hit
+        if nulls:
+            nulled[table] = kept.where(freed).select(*cols)
+        out_tables[table] = kept.select(
+            *[F.when(nulls[c], F.lit(None).cast(tables[table].schema[c].dataType)).otherwise(F.col(c)).alias(c) if c in nulls else F.col(c) for c in cols]
+        )
+    return CascadeResult(out_tables, deleted, nulled, blocked.select("_root.*"))

@@ -24,7 +24,7 @@ from ordo.plans import catalog
 from ordo.plans.audits import audit, find_double_bookings
 from ordo.operators.checks import foreign_key_violations
 from ordo.session import checkpoint_root, new_run_dir
-from ordo.sources.schemas import PRIMARY_KEYS, SCHEMAS, TIMETABLE
+from ordo.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TIMETABLE
 from ordo.sources.tables import load_rows, load_tables, publish_tables
 
 Tables = Mapping[str, DataFrame]
@@ -117,19 +117,10 @@ def remove_room_change(t: Tables, room_name: str = "Auditorium", building: str =
 def delete_buildings_change(t: Tables, degree_name: str = "Scienze della Formazione Primaria") -> Change:
     """Buildings of a degree, cascading to their rooms and to the lessons in those rooms."""
     spark = t["building"].sparkSession
-    doomed = F.coalesce(F.col("degree") == degree_name, F.lit(False))
-    gone_b = t["building"].where(doomed)
-    gone_names = ch.keys_of(gone_b, ["name"], ["building"])
-    gone_r = ch.matching_rows(t["room"], gone_names, ["building"])
-    gone_rooms = ch.keys_of(gone_r, ["name", "building"], ["room", "building"])
-    gone_l = ch.matching_rows(t["lesson"], gone_rooms, ["room", "building"])
-    tables = {
-        "building": t["building"].where(~doomed),
-        "room": ch.delete_keys(t["room"], gone_names, ["building"]),
-        "lesson": ch.delete_keys(t["lesson"], gone_rooms, ["room", "building"]),
-    }
-    counts = _count_rows(spark, [(("building",), gone_b), (("room",), gone_r), (("lesson",), gone_l)], ("table_name",))
-    return Change(tables, counts.withColumnRenamed("n_rows", "n_deleted"))
+    roots = t["building"].where(F.col("degree") == degree_name).select("name").distinct()
+    res = ch.delete_cascade(t, FOREIGN_KEYS, "building", roots)
+    counts = _count_rows(spark, [((name,), res.deleted[name]) for name in ("building", "room", "lesson")], ("table_name",))
+    return Change(res.tables, counts.withColumnRenamed("n_rows", "n_deleted"))
 
 
 def degrees_to_delete(degree: DataFrame) -> DataFrame:
@@ -140,50 +131,41 @@ def degrees_to_delete(degree: DataFrame) -> DataFrame:
 def delete_degrees_change(t: Tables, targets: DataFrame | None = None) -> Change:
     """Delete degrees with their enrolments and courses, free their buildings, drop orphaned students.
 
-    A degree is blocked, and kept whole with its dependants, while some lesson
-    refers to one of its courses (lessons restrict course deletes).
+    The declared reference actions drive it: enrolments and courses cascade,
+    buildings are set free, and a lesson still referring to a doomed course
+    restricts the delete, which withdraws that degree with all its dependants.
+    Students left without any enrolment are removed afterwards.
     """
     spark = t["degree"].sparkSession
     targets = degrees_to_delete(t["degree"]) if targets is None else targets.select("name").distinct()
-    taught = t["lesson"].join(ch.keys_of(t["course"], ["name", "degree"], ["course", "degree"]), ["course", "degree"], "left_semi")
-    blocked = targets.join(ch.keys_of(taught, ["degree"], ["name"]), "name", "left_semi")
-    doomed = targets.join(blocked, "name", "left_anti")
-    doomed_deg = doomed.select(F.col("name").alias("degree"))
-
-    gone_enrol = ch.matching_rows(t["enrolment"], doomed_deg, ["degree"])
-    enrolment = ch.delete_keys(t["enrolment"], doomed_deg, ["degree"])
-    orphans = ch.orphaned_parents(gone_enrol.select("student"), enrolment, "student", "tax_code")
-    tables = {
-        "degree": ch.delete_keys(t["degree"], doomed, ["name"]),
-        "enrolment": enrolment,
-        "course": ch.delete_keys(t["course"], doomed_deg, ["degree"]),
-        "building": ch.set_null_where(t["building"], "degree", doomed_deg),
-        "student": ch.delete_keys(t["student"], orphans, ["tax_code"]),
-    }
+    res = ch.delete_cascade(t, FOREIGN_KEYS, "degree", targets)
+    gone_enrol = res.deleted["enrolment"]
+    orphans = ch.orphaned_parents(gone_enrol.select("student"), res.tables["enrolment"], "student", "tax_code")
+    tables = dict(res.tables)
+    tables["student"] = ch.delete_keys(t["student"], orphans, ["tax_code"])
     counts = _count_rows(
         spark,
         [
-            (("degree", "blocked"), ch.matching_rows(t["degree"], blocked, ["name"])),
-            (("degree", "deleted"), ch.matching_rows(t["degree"], doomed, ["name"])),
+            (("degree", "blocked"), ch.matching_rows(t["degree"], res.blocked, ["name"])),
+            (("degree", "deleted"), res.deleted["degree"]),
             (("enrolment", "deleted"), gone_enrol),
-            (("course", "deleted"), ch.matching_rows(t["course"], doomed_deg, ["degree"])),
-            (("building", "nulled"), ch.matching_rows(t["building"], doomed_deg, ["degree"])),
+            (("course", "deleted"), res.deleted["course"]),
+            (("building", "nulled"), res.nulled["building"]),
             (("student", "deleted"), ch.matching_rows(t["student"], orphans, ["tax_code"])),
         ],
         ("table_name", "action"),
     )
-    return Change(tables, counts, {"blocked": blocked})
+    return Change(tables, counts, {"blocked": res.blocked})
 
 
 def delete_teachers_restricted_change(t: Tables, first_name: str = "Ottavia") -> Change:
     """Delete the requested teachers unless a degree head or a course still refers to them."""
     requested = t["teacher"].where(F.col("first_name") == first_name).select("tax_code").distinct()
-    referring = ch.keys_of(t["degree"], ["head"], ["tax_code"]).unionByName(ch.keys_of(t["course"], ["teacher"], ["tax_code"]))
-    flagged = requested.join(referring.distinct().withColumn("blocked", F.lit(True)), "tax_code", "left").select(
+    res = ch.delete_cascade(t, FOREIGN_KEYS, "teacher", requested)
+    flagged = requested.join(res.blocked.withColumn("blocked", F.lit(True)), "tax_code", "left").select(
         "tax_code", F.coalesce("blocked", F.lit(False)).alias("blocked")
     )
-    deleted = flagged.where(~F.col("blocked")).select("tax_code")
-    return Change({"teacher": ch.delete_keys(t["teacher"], deleted, ["tax_code"])}, flagged)
+    return Change({"teacher": res.tables["teacher"]}, flagged)
 
 
 def remove_orphan_students_change(t: Tables, degree_name: str = "Scienze Biologiche (sede 000001)") -> Change:

@@ -311,3 +311,26 @@ def test_except_distinct_is_set_difference(spark):
     right = spark.createDataFrame([("b",)], "v string")
     got = [tuple(r) for r in except_distinct(left, right).collect()]
     assert len(got) == 2 and set(got) == {("a",), (None,)}
+
+
+def test_delete_cascade_withdraws_blocked_roots_whole(spark):
+    # Made-up tables: parent p, cascading child c, restricting grandchild g, and n set free on delete.
+    tables = {
+        "p": spark.createDataFrame([("p1",), ("p2",), ("p3",)], "id string"),
+        "c": spark.createDataFrame([("c1", "p1"), ("c2", "p2"), ("c3", "p2"), ("c4", "p3")], "id string, pid string"),
+        "g": spark.createDataFrame([("g1", "c1"), ("g2", None)], "id string, cid string"),
+        "n": spark.createDataFrame([("n1", "p1"), ("n2", "p2"), ("n3", None)], "id string, pid string"),
+    }
+    references = [
+        ("c", ["pid"], "p", ["id"], "cascade"),
+        ("g", ["cid"], "c", ["id"], "restrict"),
+        ("n", ["pid"], "p", ["id"], "set_null"),
+    ]
+    res = ch.delete_cascade(tables, references, "p", spark.createDataFrame([("p1",), ("p2",)], "id string"))
+    assert rows(res.blocked) == [("p1",)]
+    assert rows(res.tables["p"]) == [("p1",), ("p3",)]
+    assert rows(res.tables["c"]) == [("c1", "p1"), ("c4", "p3")]
+    assert rows(res.deleted["c"]) == [("c2", "p2"), ("c3", "p2")]
+    got_n = sorted((r[0], r[1] or "") for r in res.tables["n"].collect())
+    assert got_n == [("n1", "p1"), ("n2", ""), ("n3", "")]
+    assert "g" not in res.tables
