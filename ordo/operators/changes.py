@@ -138,6 +138,36 @@ def batch_rejects(table: DataFrame, batch: DataFrame, rules: BatchRules, unit: S
     return out
 
 
+def insert_validated(table: DataFrame, batch: DataFrame, rules: BatchRules) -> tuple[DataFrame, DataFrame]:
+    """Append the batch rows that pass their rules; return the new table and the refused rows with reasons.
+
+    Rows are judged against the table and against each other (a key or
+    unique value repeated inside the batch refuses every row holding it).
+    """
+    key = _cols(rules.key)
+    reasons = batch_rejects(table, batch, rules, key)
+    refused = reasons.groupBy(*key).agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
+    accepted = batch.join(refused.select(*key), key, "left_anti")
+    rejected = batch.join(refused, key, "inner")
+    return table.unionByName(accepted.select(*table.columns)), rejected
+
+
+def update_where(table: DataFrame, changes: DataFrame, key: Sequence[str], assignments: Mapping[str, str]) -> DataFrame:
+    """Set columns of the rows matching ``changes`` on ``key``; unmatched rows and columns stay.
+
+    ``changes`` holds one row per key; ``assignments`` maps a table column to
+    the ``changes`` column giving its new value. An unmatched change is a
+    no-op. The table is streamed through a left join, so the changes side is
+    broadcast when it is small.
+    """
+    key = _cols(key)
+    renamed = changes.select(*key, *[F.col(src).alias(f"_set_{dst}") for dst, src in assignments.items()], F.lit(True).alias("_hit"))
+    joined = table.join(renamed, key, "left")
+    return joined.select(
+        *[F.when(F.col("_hit"), F.col(f"_set_{c}")).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c) for c in table.columns]
+    )
+
+
 @dataclass
 class InsertResult:
     parent: DataFrame

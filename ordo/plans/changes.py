@@ -423,11 +423,9 @@ def reassign_lesson_rooms_change(t: Tables, moves: DataFrame) -> Change:
         decided.where(F.col("outcome") == "moved")
         .groupBy(*LESSON_KEY)
         .agg(F.max_by(F.struct("new_room", "new_building"), F.struct("requested_at", "move_id")).alias("_to"))
+        .select(*LESSON_KEY, F.col("_to.new_room").alias("new_room"), F.col("_to.new_building").alias("new_building"))
     )
-    cols = t["lesson"].columns
-    moved_lesson = lesson.join(assign, list(LESSON_KEY), "left").select(
-        *[F.coalesce(F.col(f"_to.new_{c}"), F.col(c)).alias(c) if c in ("room", "building") else F.col(c) for c in cols]
-    )
+    moved_lesson = ch.update_where(lesson, assign, LESSON_KEY, {"room": "new_room", "building": "new_building"}).drop("slot_key")
     refused = moves.join(decided.where(F.col("outcome") != "moved").select("move_id", "outcome"), "move_id", "inner")
     room = t["room"]
     derived = {

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import fixture as fx
 from ordo.operators import changes as ch
-from ordo.plans import audits
+from ordo.plans import audits, catalog
 from ordo.plans import changes as plans
 from ordo.sources.schemas import SCHEMAS
 from ordo.sources.tables import load_rows
@@ -334,3 +334,21 @@ def test_delete_cascade_withdraws_blocked_roots_whole(spark):
     got_n = sorted((r[0], r[1] or "") for r in res.tables["n"].collect())
     assert got_n == [("n1", "p1"), ("n2", ""), ("n3", "")]
     assert "g" not in res.tables
+
+
+def test_insert_validated_refuses_colliding_rows(spark, t):
+    batch = load_rows(spark, "room", [("Aula 5", "Edificio A", 0, 10), ("Aula 5", "Edificio A", 1, 20), ("Aula 6", "Edificio C", -2, 5), ("Aula 7", "Edificio C", 0, 5)])
+    rules = ch.BatchRules(key=["name", "building"], row_rules=catalog.rules_for("room", ["min_values"]))
+    table, rejected = ch.insert_validated(t["room"], batch, rules)
+    assert table.count() == len(fx.ROOMS) + 1
+    assert sorted((r["name"], tuple(r["reasons"])) for r in rejected.collect()) == [
+        ("Aula 5", ("key_repeated",)), ("Aula 5", ("key_repeated",)), ("Aula 6", ("floor_min",)),
+    ]
+
+
+def test_update_where_ignores_unmatched_changes(spark, t):
+    changes = spark.createDataFrame([("Aula 1", "Edificio A", 9), ("Aula 9", "Edificio Z", 1)], "name string, building string, new_floor int")
+    out = ch.update_where(t["room"], changes, ["name", "building"], {"floor": "new_floor"})
+    assert rows(out.select("name", "building", "floor")) == [
+        ("Aula 1", "Edificio A", 9), ("Aula 1", "Edificio B", 0), ("Aula 2", "Edificio A", 1), ("Aula 3", "Edificio B", -1),
+    ]
