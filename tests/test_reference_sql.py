@@ -29,11 +29,7 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 # Tables with nulls, repeated rows and repeated keys.
-ODD_CASES = [
-    "check_not_null", "check_primary_keys", "check_unique_values", "dangling_references", "double_bookings",
-    "course_pairs_same_rooms", "room_set_classes", "teacher_student_reach", "degree_profile", "apply_enrolment_log",
-    "order_pairs_same_suppliers", "lineitem_key_repeats", "supplier_day_clashes", "parts_most_suppliers",
-]
+ODD_CASES = sorted(BY_QUERY)
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
