@@ -80,12 +80,15 @@ def relational_division(
 def item_sets(df: DataFrame, group: Sequence[str], items: Sequence[str], name: str = "items") -> DataFrame:
     """Each group's canonical set: its distinct item values, sorted (binary order, field by field).
 
-    ``collect_set`` combines map-side, so a group holding many rows sends only
-    its distinct items across the shuffle; a set is as large as the item
-    domain (rooms, suppliers), not as the group.
+    The (group, item) pairs are made distinct first, an aggregation that
+    combines map-side in generated code, so a group holding many rows sends
+    only its distinct items across the shuffle; the list is then collected
+    from those. A set is as large as the item domain (rooms, suppliers), not
+    as the group.
     """
-    group = _cols(group)
-    return df.groupBy(*group).agg(F.sort_array(F.collect_set(item_value(items))).alias(name))
+    group, items = _cols(group), _cols(items)
+    pairs = df.select(*group, *items).distinct()
+    return pairs.groupBy(*group).agg(F.sort_array(F.collect_list(item_value(items))).alias(name))
 
 
 def set_classes(sets: DataFrame, group: Sequence[str], set_col: str = "items") -> DataFrame:

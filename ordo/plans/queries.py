@@ -68,8 +68,8 @@ def count_teacher_reach(teacher: DataFrame, course: DataFrame, enrolment: DataFr
     distinct degree combinations students actually hold.
     """
     known = student.select(F.col("tax_code").alias("student")).where(F.col("student").isNotNull()).distinct()
-    pairs = enrolment.select("student", "degree").where(F.col("degree").isNotNull()).join(known, "student", "left_semi")
-    signature = pairs.groupBy("student").agg(F.sort_array(F.collect_set("degree")).alias("sig"))
+    pairs = enrolment.select("student", "degree").where(F.col("degree").isNotNull()).join(known, "student", "left_semi").distinct()
+    signature = pairs.groupBy("student").agg(F.sort_array(F.collect_list("degree")).alias("sig"))
     classes = signature.groupBy("sig").agg(F.count(F.lit(1)).alias("sig_size"))
     sig_degrees = classes.select("sig", "sig_size", F.explode("sig").alias("degree"))
     teaches = course.select(F.col("teacher").alias("tax_code"), "degree").where(F.col("tax_code").isNotNull()).distinct()
