@@ -159,6 +159,41 @@ def estimate_course_rooms(lesson: DataFrame, rsd: float = 0.015) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- teacher and room load
+
+def find_teacher_double_bookings(lesson: DataFrame, course: DataFrame) -> DataFrame:
+    """Teachers due at two or more different lessons (course or room) on one day and case-folded slot.
+
+    Lessons are joined to their course's teacher; the distinct (course,
+    degree, room, building) places per (teacher, day, slot) are counted in a
+    two-phase aggregation, so a busy teacher is combined map-side.
+    """
+    teachers = course.where(F.col("teacher").isNotNull()).select(
+        F.col("name").alias("course"), "degree", "teacher"
+    ).distinct()
+    places = lesson.select("course", "degree", "day", F.lower("slot").alias("slot"), "room", "building").join(teachers, list(COURSE), "inner")
+    return (
+        setops.distinct_count(places, ["teacher", "day", "slot"], ["course", "degree", "room", "building"], "n_lessons")
+        .where(F.col("n_lessons") >= 2)
+    )
+
+
+def find_room_capacity_shortfall(lesson: DataFrame, room: DataFrame, enrolment: DataFrame) -> DataFrame:
+    """Lesson rows whose room has fewer seats than the students enrolled in the lesson's degree.
+
+    The student count is the one a course inherits from its degree; rooms
+    with unknown seats are not judged.
+    """
+    seats = room.where(F.col("seats").isNotNull()).groupBy(F.col("name").alias("room"), "building").agg(F.min("seats").alias("seats"))
+    students = derived_enrolment_counts(enrolment).select("degree", F.col("n_enrolled").alias("n_students"))
+    return (
+        lesson.join(seats, list(ROOM), "inner")
+        .join(students, "degree", "inner")
+        .where(F.col("seats") < F.col("n_students"))
+        .select("course", "degree", "day", "slot", "room", "building", "seats", "n_students")
+    )
+
+
 # ---------------------------------------------------------------- per-row derivations
 
 def lesson_times(lesson: DataFrame) -> DataFrame:
@@ -272,3 +307,13 @@ def student_contact_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def unparseable_move_days(spark: SparkSession, root: str) -> DataFrame:
     return find_unparseable_move_days(load_tables(spark, root, ("lesson_moves",))["lesson_moves"])
+
+
+def teacher_double_bookings(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ("lesson", "course"))
+    return find_teacher_double_bookings(t["lesson"], t["course"])
+
+
+def room_capacity_shortfall(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ("lesson", "room", "enrolment"))
+    return find_room_capacity_shortfall(t["lesson"], t["room"], t["enrolment"])

@@ -577,6 +577,22 @@ SELECT move_id, coalesce(outcome, CASE WHEN move_id IN (SELECT move_id FROM clas
 """
 
 
+# A teacher is due at two different lessons when one (teacher, day, slot) holds two distinct places.
+TEACHER_DOUBLE_BOOKINGS = """
+SELECT c.teacher, l.day, lower(l.slot) AS slot, count(DISTINCT (l.course, l.degree, l.room, l.building)) AS n_lessons
+FROM lesson l JOIN (SELECT DISTINCT name, degree, teacher FROM course WHERE teacher IS NOT NULL) c ON c.name = l.course AND c.degree = l.degree
+GROUP BY c.teacher, l.day, lower(l.slot) HAVING count(DISTINCT (l.course, l.degree, l.room, l.building)) >= 2
+"""
+
+ROOM_CAPACITY_SHORTFALL = """
+SELECT l.course, l.degree, l.day, l.slot, l.room, l.building, r.seats, e.n_students
+FROM lesson l
+JOIN (SELECT name, building, min(seats) AS seats FROM room WHERE seats IS NOT NULL GROUP BY name, building) r ON r.name = l.room AND r.building = l.building
+JOIN (SELECT degree, count(DISTINCT student) AS n_students FROM enrolment GROUP BY degree) e ON e.degree = l.degree
+WHERE r.seats < e.n_students
+"""
+
+
 def audit_sql() -> str:
     """The whole audit as one union, extra rules included."""
     extra = [
@@ -662,4 +678,6 @@ BY_QUERY = {
     "ingest_timetable": INGEST_TIMETABLE,
     "enrol_new_students": ENROL_NEW_STUDENTS,
     "reassign_lesson_rooms": REASSIGN_LESSON_ROOMS,
+    "teacher_double_bookings": TEACHER_DOUBLE_BOOKINGS,
+    "room_capacity_shortfall": ROOM_CAPACITY_SHORTFALL,
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 import fixture as fx
 from ordo.plans import audits
@@ -108,3 +109,20 @@ def test_audit_is_clean_of_key_rules_on_the_fixture(t):
     rules = {r["rule"] for r in audits.audit(t).collect()}
     assert "pk_repeat" not in rules and "foreign_key" not in rules and "unique" not in rules
     assert {"double_booking", "no_enrolment", "stale_count", "head_not_teaching", "lesson_building_degree"} <= rules
+
+
+def test_teacher_double_bookings(spark, t):
+    # A made-up extra lesson: the teacher of 'Analisi ' also has Geometria at the same day and slot.
+    extra = spark.createDataFrame([("Geometria", "Ingegneria", datetime.date(2026, 1, 12), "Quarta", "Aula 2", "Edificio A")], t["lesson"].schema)
+    assert rows(q.find_teacher_double_bookings(t["lesson"], t["course"])) == []
+    got = rows(q.find_teacher_double_bookings(t["lesson"].unionByName(extra), t["course"]))
+    assert got == [(fx.T3, datetime.date(2026, 1, 12), "quarta", 2)]
+
+
+def test_room_capacity_shortfall(spark, t):
+    assert rows(q.find_room_capacity_shortfall(t["lesson"], t["room"], t["enrolment"])) == []
+    small = t["room"].withColumn("seats", F.when(F.col("name") == "Aula 2", 1).otherwise(F.col("seats")))
+    got = rows(q.find_room_capacity_shortfall(t["lesson"], small, t["enrolment"]).select("course", "day", "seats", "n_students"))
+    assert got == [
+        ("Analisi", datetime.date(2026, 1, 6), 1, 2), ("Geometria", datetime.date(2026, 1, 10), 1, 2), ("Storia", datetime.date(2026, 1, 6), 1, 2),
+    ]
