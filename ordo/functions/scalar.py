@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -91,7 +92,12 @@ def key_text(c: str | Column, data_type: T.DataType | None = None) -> Column:
 def row_key(cols: Sequence[str], schema: T.StructType | None = None) -> Column:
     """A row's key columns joined by '|' in declared order."""
     types = {f.name: f.dataType for f in schema.fields} if schema is not None else {}
-    return F.concat_ws("|", *[key_text(c, types.get(c)) for c in cols])
+    return _row_key(tuple((c, isinstance(types.get(c), T.DateType)) for c in cols))
+
+
+@functools.cache
+def _row_key(parts: tuple[tuple[str, bool], ...]) -> Column:
+    return F.concat_ws("|", *[key_text(c, T.DateType() if is_date else None) for c, is_date in parts])
 
 
 def violation_message(template: str, *cols: str | Column) -> Column:

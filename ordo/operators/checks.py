@@ -61,18 +61,29 @@ def value_rule(rule: str, column: str, check: Callable[[Column], Column], descri
     return RowRule(rule, column, functools.cache(ok), functools.cache(message))
 
 
+@functools.cache
 def _fails(r: RowRule) -> Column:
     return ~F.coalesce(r.ok(), F.lit(False))
 
 
-def any_rule_fails(rules: Sequence[RowRule]) -> Column:
-    """True when the row breaks at least one rule: one boolean expression, compiled with the scan."""
+@functools.cache
+def _hit(r: RowRule) -> Column:
+    return F.when(_fails(r), F.struct(F.lit(r.rule).alias("rule"), F.lit(r.column_name).alias("column_name"), r.message().alias("message")))
+
+
+@functools.cache
+def _any_fails(rules: tuple[RowRule, ...]) -> Column:
     out = F.lit(False)
     for r in rules:
         out = out | _fails(r)
     return out
 
 
+def any_rule_fails(rules: Sequence[RowRule]) -> Column:
+    """True when the row breaks at least one rule: one boolean expression, compiled with the scan."""
+    return _any_fails(tuple(rules))
+
+
 def row_violations(df: DataFrame, table: str, key: Sequence[str], rules: Sequence[RowRule], schema: T.StructType | None = None) -> DataFrame:
     """All row rules of one table in a single scan, one output row per failing (row, rule).
 
@@ -82,10 +93,7 @@ def row_violations(df: DataFrame, table: str, key: Sequence[str], rules: Sequenc
     """
     if not rules:
         return empty_violations(df.sparkSession)
-    hits = [
-        F.when(_fails(r), F.struct(F.lit(r.rule).alias("rule"), F.lit(r.column_name).alias("column_name"), r.message().alias("message")))
-        for r in rules
-    ]
+    hits = [_hit(r) for r in rules]
     return (
         df.where(any_rule_fails(rules))
         .select(row_key(key, schema or df.schema).alias("row_key"), F.explode(F.array(*hits)).alias("v"))
@@ -116,6 +124,11 @@ def empty_violations(spark) -> DataFrame:
 
 
 def _all_not_null(cols: Sequence[str]) -> Column:
+    return _all_not_null_of(tuple(cols))
+
+
+@functools.cache
+def _all_not_null_of(cols: tuple[str, ...]) -> Column:
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
