@@ -25,7 +25,7 @@ from ordo.plans.audits import audit, find_double_bookings
 from ordo.operators.checks import foreign_key_violations
 from ordo.session import checkpoint_root, new_run_dir
 from ordo.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TIMETABLE
-from ordo.sources.tables import load_rows, load_tables, publish_tables
+from ordo.sources.tables import checkpoint_tables, load_rows, load_tables, publish_tables
 
 Tables = Mapping[str, DataFrame]
 
@@ -568,8 +568,7 @@ def nightly_change_batch_change(t: Tables, intake: DataFrame, transfers: DataFra
             c = transfer_students_change(state, transfers)
         else:
             c = reassign_lesson_rooms_change(state, moves)
-        for name, df in c.tables.items():
-            state[name] = df.checkpoint()
+        state.update(checkpoint_tables(c.tables))
         extras.update({k: v for k, v in c.extras.items() if k.startswith("rejected")})
         extras[f"{step}_result"] = c.result
 

@@ -89,6 +89,20 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str, parallel: int =
         return {name: f.result() for name, f in futures.items()}
 
 
+def checkpoint_tables(tables: Mapping[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
+    """Checkpoint independent tables to the shared checkpoint folder, several at a time.
+
+    Each returned DataFrame reads the checkpointed files, so the lineage
+    behind it is cut.
+    """
+    items = list(tables.items())
+    if parallel <= 1 or len(items) <= 1:
+        return {name: df.checkpoint() for name, df in items}
+    with ThreadPoolExecutor(max_workers=min(parallel, len(items))) as pool:
+        futures = {name: pool.submit(df.checkpoint) for name, df in items}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def publish_tables(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
