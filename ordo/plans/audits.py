@@ -1,7 +1,7 @@
 """Integrity audits of the timetable: value formats, keys, references and cross-table rules.
 
 Core functions take a mapping of table name to DataFrame and return violation
-rows (or the contract's own columns); the jobs named like the checks take
+rows (or a result of their own); the jobs named like the checks take
 ``(spark, root)`` and read the tables under ``root``.
 """
 

@@ -1,4 +1,4 @@
-"""Rule-preserving batch changes of the timetable: operations 1, 3 and 9-12 and their relatives.
+"""Rule-preserving batch changes of the timetable: inserts, moves, deletes, renames and counts.
 
 Every core function takes the current tables and returns a ``Change``: the
 tables it altered, extra outputs (refused requests, quarantine) and its
@@ -74,7 +74,7 @@ def _count_rows(spark: SparkSession, labelled: list[tuple[tuple[str, ...], DataF
     return rows.groupBy(*names).agg(F.sum("_one").cast("bigint").alias("n_rows"))
 
 
-# ---------------------------------------------------------------- operations 9 and 10
+# ---------------------------------------------------------------- parents with their first child
 
 NEW_BUILDING = ("Plesso Nuovo Est", "Via delle Ginestre 21, 80125", "+390817000111", None)
 NEW_BUILDING_ROOM = ("Aula N2", "Plesso Nuovo Est", 1, 120)
@@ -83,7 +83,7 @@ NEW_DEGREE_COURSE = ("Navigazione Costiera", "Scienze Nautiche", "BRNTTV71C52Z40
 
 
 def add_building_with_room_change(t: Tables, buildings: DataFrame, rooms: DataFrame) -> Change:
-    """Operation 9: buildings with their first rooms, all or nothing per building."""
+    """New buildings with their first rooms, all or nothing per building."""
     b_rules = ch.BatchRules(
         key=["name"],
         row_rules=catalog.rules_for("building", ["address", "phone"]),
@@ -95,7 +95,7 @@ def add_building_with_room_change(t: Tables, buildings: DataFrame, rooms: DataFr
 
 
 def add_degree_with_course_change(t: Tables, degrees: DataFrame, courses: DataFrame) -> Change:
-    """Operation 10: degrees with their first courses, all or nothing per degree."""
+    """New degrees with their first courses, all or nothing per degree."""
     teacher = t["teacher"]
     d_rules = ch.BatchRules(key=["name"], references=[(["head"], teacher, ["tax_code"])])
     c_rules = ch.BatchRules(key=["name", "degree"], references=[(["teacher"], teacher, ["tax_code"])])
@@ -106,7 +106,7 @@ def add_degree_with_course_change(t: Tables, degrees: DataFrame, courses: DataFr
 # ---------------------------------------------------------------- deletes
 
 def remove_room_change(t: Tables, room_name: str = "Auditorium", building: str = "Edificio 000000") -> Change:
-    """Operation 11: a room's lessons first, then the room."""
+    """Remove one room: its lessons first, then the room."""
     gone = (F.col("room") == room_name) & (F.col("building") == building)
     lesson = t["lesson"].where(~F.coalesce(gone, F.lit(False)))
     room_gone = (F.col("name") == room_name) & (F.col("building") == building)
@@ -267,10 +267,10 @@ def apply_enrolment_log_change(t: Tables, log: DataFrame) -> Change:
     return Change({"enrolment": merged}, merged)
 
 
-# ---------------------------------------------------------------- operation 1: new students
+# ---------------------------------------------------------------- new students
 
 def enrol_new_students_change(t: Tables, intake: DataFrame) -> Change:
-    """Operation 1: applicants (intake rows sharing a tax code) become students with enrolments, or not at all.
+    """Applicants (intake rows sharing a tax code) become students with enrolments, or not at all.
 
     Refusal reasons are gathered per intake row and per applicant; one reason
     refuses every row of the applicant. Accepted applicants add one student
@@ -337,10 +337,10 @@ def enrol_new_students_change(t: Tables, intake: DataFrame) -> Change:
     return Change(tables, decided.select("intake_id", "accepted"), {"rejected_intake": rejected})
 
 
-# ---------------------------------------------------------------- operation 3: transfers
+# ---------------------------------------------------------------- transfers
 
 def transfer_students_change(t: Tables, transfers: DataFrame) -> Change:
-    """Operation 3: move enrolments between degrees in request order, refusing moves that cannot apply.
+    """Move enrolments between degrees in request order, refusing moves that cannot apply.
 
     Checks that do not depend on earlier moves (target missing, equal to the
     source, or no degree) are joins. The rest depend on each student's state,
@@ -371,14 +371,14 @@ def transfer_students_change(t: Tables, transfers: DataFrame) -> Change:
     return Change({"enrolment": enrolment, "degree": degree}, decisions, {"rejected_transfers": refused})
 
 
-# ---------------------------------------------------------------- operation 12: lesson moves
+# ---------------------------------------------------------------- lesson moves
 
 LESSON_KEY = ("course", "degree", "day", "slot_key")
 TARGET = ("new_room", "new_building", "day", "slot_key")
 
 
 def reassign_lesson_rooms_change(t: Tables, moves: DataFrame) -> Change:
-    """Operation 12: move lessons to other rooms, refusing requests that cannot apply or would double-book.
+    """Move lessons to other rooms, refusing requests that cannot apply or would double-book.
 
     Outcomes, first that applies: bad_day, no_room, no_lesson, clash (the
     target room, day and slot is held by another lesson, or wanted by another

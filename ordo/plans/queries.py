@@ -1,7 +1,7 @@
-"""Analytical queries over the timetable: operations 2 and 4-8 and their relatives.
+"""Analytical queries over the timetable: profiles, counts, set queries and per-row derivations.
 
 Core functions take DataFrames; the jobs named like the queries take
-``(spark, root)``. Parameters that the original operations fixed (the head's
+``(spark, root)``. Parameters that the timetable's standard reports fix (the head's
 name, the divisor course) are keyword arguments with those values as default.
 """
 
@@ -19,7 +19,7 @@ from ordo.sources.tables import load_tables
 ROOM = ("room", "building")
 COURSE = ("course", "degree")
 
-# Default parameters of operations 4, 6 and 7: a person matched by first and last name,
+# Default parameters of the head, teacher and divisor reports: a person matched by first and last name,
 # and the divisor course matched by course and degree text.
 HEAD_FIRST_NAME = "ottavia"
 HEAD_LAST_NAME = "brancaleoni"
@@ -30,7 +30,7 @@ DIVISOR_DEGREE = "formazione primaria"
 # ---------------------------------------------------------------- counts
 
 def profile_degrees(degree: DataFrame, enrolment: DataFrame) -> DataFrame:
-    """Operation 2: every degree with its stored count and the count derived from enrolment."""
+    """Every degree with its stored count and the count derived from enrolment."""
     derived = derived_enrolment_counts(enrolment).select(F.col("degree").alias("name"), F.col("n_enrolled").alias("_derived"))
     return (
         degree.select("name", "head", F.col("n_enrolled").alias("stored_count"))
@@ -87,7 +87,7 @@ def count_teacher_reach(teacher: DataFrame, course: DataFrame, enrolment: DataFr
     )
 
 
-# ---------------------------------------------------------------- operations 4-8
+# ---------------------------------------------------------------- set queries
 
 def teachers_matching(teacher: DataFrame, first_name: str, last_name: str) -> DataFrame:
     return teacher.where(matches_ci("first_name", first_name) & matches_ci("last_name", last_name))
@@ -95,7 +95,7 @@ def teachers_matching(teacher: DataFrame, first_name: str, last_name: str) -> Da
 
 def find_teachers_by_head(teacher: DataFrame, degree: DataFrame, course: DataFrame, *, first_name: str = HEAD_FIRST_NAME,
                           last_name: str = HEAD_LAST_NAME, k: int = 2) -> DataFrame:
-    """Operation 4: teachers of at least ``k`` distinct course names in degrees headed by the named person."""
+    """Teachers of at least ``k`` distinct course names in degrees headed by the named person."""
     heads = teachers_matching(teacher, first_name, last_name).select(F.col("tax_code").alias("head"))
     scope = degree.join(heads, "head", "left_semi").select(F.col("name").alias("degree"))
     taught = course.where(F.col("teacher").isNotNull()).join(scope, "degree", "left_semi")
@@ -108,13 +108,13 @@ def count_course_rooms(lesson: DataFrame) -> DataFrame:
 
 
 def find_courses_with_most_rooms(lesson: DataFrame) -> DataFrame:
-    """Operation 5: courses using the most distinct (room, building) pairs, every tie kept."""
+    """Courses using the most distinct (room, building) pairs, every tie kept."""
     return setops.keep_max(count_course_rooms(lesson), "n_rooms").select("course", "degree", "n_rooms")
 
 
 def find_courses_covering_rooms(course: DataFrame, lesson: DataFrame, *, course_pattern: str = DIVISOR_COURSE,
                                 degree_pattern: str = DIVISOR_DEGREE) -> DataFrame:
-    """Operation 6: courses whose lessons use every room of the matching course(s); extra rooms allowed."""
+    """Courses whose lessons use every room of the matching course(s); extra rooms allowed."""
     divisor = lesson.where(matches_ci("course", course_pattern) & matches_ci("degree", degree_pattern)).select(*ROOM)
     candidates = course.select(F.col("name").alias("course"), "degree").distinct()
     found = setops.relational_division(candidates, lesson, divisor, COURSE, ROOM)
@@ -123,7 +123,7 @@ def find_courses_covering_rooms(course: DataFrame, lesson: DataFrame, *, course_
 
 def find_students_reached_by_teacher(teacher: DataFrame, course: DataFrame, enrolment: DataFrame, student: DataFrame, *,
                                      first_name: str = HEAD_FIRST_NAME, last_name: str = HEAD_LAST_NAME) -> DataFrame:
-    """Operation 7: names of students enrolled in a degree where the named teacher has a course."""
+    """Names of students enrolled in a degree where the named teacher has a course."""
     who = teachers_matching(teacher, first_name, last_name).select(F.col("tax_code").alias("teacher"))
     scope = course.join(who, "teacher", "left_semi").select("degree")
     reached = enrolment.join(scope, "degree", "left_semi").select(F.col("student").alias("tax_code"))
@@ -136,7 +136,7 @@ def course_rooms(lesson: DataFrame) -> DataFrame:
 
 
 def find_course_pairs_same_rooms(lesson: DataFrame) -> DataFrame:
-    """Operation 8: pairs of courses with identical room sets, smaller (course, degree) first."""
+    """Pairs of courses with identical room sets, smaller (course, degree) first."""
     return setops.equal_set_pairs(course_rooms(lesson), COURSE, "rooms")
 
 

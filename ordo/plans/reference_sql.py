@@ -452,7 +452,7 @@ FROM student_intake
 """
 
 
-# Operation 9: the building and its room go in together when every rule holds.
+# A new building and its first room go in together when every rule holds.
 ADD_BUILDING_WITH_ROOM = f"""
 WITH nb AS (SELECT 'Plesso Nuovo Est' AS name, 'Via delle Ginestre 21, 80125' AS address, '+390817000111' AS phone, CAST(NULL AS VARCHAR) AS degree),
      nr AS (SELECT 'Aula N2' AS name, 'Plesso Nuovo Est' AS building, 1 AS floor, 120 AS seats),
@@ -464,7 +464,7 @@ WITH nb AS (SELECT 'Plesso Nuovo Est' AS name, 'Via delle Ginestre 21, 80125' AS
 SELECT * FROM building UNION ALL SELECT * FROM nb WHERE (SELECT go FROM ok)
 """
 
-# Operation 10: the degree and its course go in together when every rule holds.
+# A new degree and its first course go in together when every rule holds.
 ADD_DEGREE_WITH_COURSE = """
 WITH nd AS (SELECT 'Scienze Nautiche' AS name, 0 AS n_enrolled, 'BRNTTV71C52Z404K' AS head),
      ok AS (SELECT NOT EXISTS (SELECT 1 FROM degree WHERE name = 'Scienze Nautiche')
@@ -535,7 +535,7 @@ def _ingest(t: str) -> str:
 
 INGEST_TIMETABLE = _union([_ingest(t) for t in REQUIRED])
 
-# Operation 1: applicants are refused whole when any of their rows breaks a rule.
+# New students: applicants are refused whole when any of their rows breaks a rule.
 ENROL_NEW_STUDENTS = f"""
 WITH r AS (SELECT *, TRY_CAST(student_no AS BIGINT) AS no FROM student_intake),
      refused AS (
@@ -555,7 +555,7 @@ WITH r AS (SELECT *, TRY_CAST(student_no AS BIGINT) AS no FROM student_intake),
 SELECT intake_id, tax_code IS NOT NULL AND tax_code NOT IN (SELECT tax_code FROM refused WHERE tax_code IS NOT NULL) AS accepted FROM r
 """
 
-# Operation 12: the first outcome that applies, judged against the lessons before any move.
+# Lesson moves: the first outcome that applies, judged against the lessons before any move.
 REASSIGN_LESSON_ROOMS = """
 WITH m AS (
   SELECT move_id, course, degree, new_room, new_building, lower(slot) AS s,

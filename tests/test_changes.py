@@ -109,7 +109,7 @@ def test_set_null_frees_buildings(spark, t):
     assert rows(freed.select("name", "degree")) == [("Edificio A", "Ingegneria"), ("Edificio B", None), ("Edificio C", None)]
 
 
-# ---------------------------------------------------------------- operation 12
+# ---------------------------------------------------------------- lesson moves
 
 MOVES = [
     (1, TS(2026, 1, 1, 8), "Analisi", "Ingegneria", "2026/01/05", "prima", "Aula 3", "Edificio B"),
@@ -136,7 +136,7 @@ def test_lesson_moves_outcomes(spark, t):
     assert c.tables["lesson"].count() == len(fx.LESSONS)
 
 
-# ---------------------------------------------------------------- operation 1
+# ---------------------------------------------------------------- new students
 
 def intake_rows():
     s = TS(2026, 1, 1)
@@ -171,7 +171,7 @@ def test_enrol_new_students_all_or_nothing_per_applicant(spark, t):
     assert "person_name" in reasons[11] and "missing_value" in reasons[12]
 
 
-# ---------------------------------------------------------------- operation 3 against a brute-force fold
+# ---------------------------------------------------------------- transfers against a brute-force fold
 
 def brute_force_transfers(pairs, requests, degrees):
     state = {}
