@@ -28,7 +28,7 @@ JOB_NAMES = (
     "teachers_by_head", "courses_with_most_rooms", "courses_covering_rooms", "students_reached_by_teacher",
     "course_pairs_same_rooms", "course_room_sets", "room_set_classes", "approx_rooms_per_course", "lesson_intervals",
     "building_address_parts", "student_contact_changes", "unparseable_move_days", "teacher_double_bookings",
-    "room_capacity_shortfall", "enrol_new_students", "transfer_students", "add_building_with_room",
+    "room_capacity_shortfall", "degree_count_history", "enrol_new_students", "transfer_students", "add_building_with_room",
     "add_degree_with_course", "remove_room", "reassign_lesson_rooms", "delete_buildings", "delete_degrees",
     "delete_teachers_restricted", "rename_degree", "rekey_students", "remove_orphan_students",
     "maintain_enrolment_counts", "apply_enrolment_log", "ingest_timetable", "nightly_change_batch",

@@ -205,12 +205,14 @@ def insert_with_children(
 
 # ---------------------------------------------------------------- maintained counts
 
-def signed_deltas(changes: DataFrame, op: str = "op", old: str = "old_degree", new: str = "new_degree", key: str = "degree") -> DataFrame:
+def signed_deltas(changes: DataFrame, op: str = "op", old: str = "old_degree", new: str = "new_degree", key: str = "degree",
+                  keep: Sequence[str] = ()) -> DataFrame:
     """One (key, delta) row per effect of a change on a stored count.
 
     'insert' +1 on the new value; 'delete' -1 on the old; 'update' -1 on the
     old and +1 on the new unless they are equal. Other ops and null sides add
-    nothing. Works on batch and streaming DataFrames alike.
+    nothing. ``keep`` columns of the change are carried onto its effects.
+    Works on batch and streaming DataFrames alike.
     """
     o, n, kind = F.col(old), F.col(new), F.col(op)
     moved = ~o.eqNullSafe(n)
@@ -218,7 +220,7 @@ def signed_deltas(changes: DataFrame, op: str = "op", old: str = "old_degree", n
         F.when(((kind == "delete") | ((kind == "update") & moved)) & o.isNotNull(), F.struct(o.alias(key), F.lit(-1).alias("delta"))),
         F.when(((kind == "insert") | ((kind == "update") & moved)) & n.isNotNull(), F.struct(n.alias(key), F.lit(1).alias("delta"))),
     )
-    return changes.select(F.inline(F.array_compact(effects)))
+    return changes.select(*keep, F.inline(F.array_compact(effects)))
 
 
 def apply_deltas(parent: DataFrame, deltas: DataFrame, parent_key: str, count_col: str, delta_key: str = "degree") -> DataFrame:

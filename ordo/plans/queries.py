@@ -14,6 +14,7 @@ from ordo.functions import formats
 from ordo.functions.scalar import address_parts, matches_ci, parse_day, slot_interval
 from ordo.operators import setops
 from ordo.plans.audits import derived_enrolment_counts
+from ordo.session import checkpoint_root
 from ordo.sources.tables import load_tables
 
 ROOM = ("room", "building")
@@ -194,6 +195,30 @@ def find_room_capacity_shortfall(lesson: DataFrame, room: DataFrame, enrolment:
     )
 
 
+# ---------------------------------------------------------------- count history
+
+def history_of_counts(degree: DataFrame, log: DataFrame) -> DataFrame:
+    """Each degree's stored count after every change that touched it, in (changed_at, change_id) order.
+
+    Each change_id counts once; deltas are those of the maintained count.
+    The count after a change is the stored value plus the running sum of the
+    degree's deltas so far, computed as a parallel prefix sum so that a
+    degree holding most of the feed is still split across tasks.
+    """
+    from ordo.operators.changes import signed_deltas
+    from ordo.operators.sequences import running_sum
+
+    checkpoint_root(log.sparkSession)
+    deltas = signed_deltas(log.dropDuplicates(["change_id"]), keep=("change_id", "changed_at"))
+    start = degree.select(F.col("name").alias("degree"), F.col("n_enrolled").alias("_start"))
+    known = deltas.join(start, "degree", "inner")
+    summed = running_sum(known, "degree", ["changed_at", "change_id"], "delta", "_so_far")
+    return summed.select(
+        "degree", "change_id", "changed_at", F.col("delta").cast("bigint").alias("delta"),
+        (F.col("_start") + F.col("_so_far")).cast("bigint").alias("n_enrolled"),
+    )
+
+
 # ---------------------------------------------------------------- per-row derivations
 
 def lesson_times(lesson: DataFrame) -> DataFrame:
@@ -317,3 +342,8 @@ def teacher_double_bookings(spark: SparkSession, root: str) -> DataFrame:
 def room_capacity_shortfall(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root, ("lesson", "room", "enrolment"))
     return find_room_capacity_shortfall(t["lesson"], t["room"], t["enrolment"])
+
+
+def degree_count_history(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, ("degree", "enrolment_log"))
+    return history_of_counts(t["degree"], t["enrolment_log"])

@@ -593,6 +593,20 @@ WHERE r.seats < e.n_students
 """
 
 
+# The stored count after each change: stored value plus the running sum of the degree's deltas.
+DEGREE_COUNT_HISTORY = """
+WITH c AS (SELECT DISTINCT ON (change_id) * FROM enrolment_log),
+     d AS (
+  SELECT new_degree AS degree, change_id, changed_at, 1 AS delta FROM c WHERE op = 'insert' AND new_degree IS NOT NULL
+  UNION ALL SELECT old_degree, change_id, changed_at, -1 FROM c WHERE op = 'delete' AND old_degree IS NOT NULL
+  UNION ALL SELECT old_degree, change_id, changed_at, -1 FROM c WHERE op = 'update' AND old_degree IS NOT NULL AND old_degree IS DISTINCT FROM new_degree
+  UNION ALL SELECT new_degree, change_id, changed_at, 1 FROM c WHERE op = 'update' AND new_degree IS NOT NULL AND old_degree IS DISTINCT FROM new_degree)
+SELECT d.degree, d.change_id, d.changed_at, CAST(d.delta AS BIGINT) AS delta,
+       CAST(g.n_enrolled + sum(d.delta) OVER (PARTITION BY d.degree ORDER BY d.changed_at, d.change_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS n_enrolled
+FROM d JOIN degree g ON g.name = d.degree
+"""
+
+
 def audit_sql() -> str:
     """The whole audit as one union, extra rules included."""
     extra = [
@@ -680,4 +694,5 @@ BY_QUERY = {
     "reassign_lesson_rooms": REASSIGN_LESSON_ROOMS,
     "teacher_double_bookings": TEACHER_DOUBLE_BOOKINGS,
     "room_capacity_shortfall": ROOM_CAPACITY_SHORTFALL,
+    "degree_count_history": DEGREE_COUNT_HISTORY,
 }

@@ -352,3 +352,18 @@ def test_update_where_ignores_unmatched_changes(spark, t):
     assert rows(out.select("name", "building", "floor")) == [
         ("Aula 1", "Edificio A", 9), ("Aula 1", "Edificio B", 0), ("Aula 2", "Edificio A", 1), ("Aula 3", "Edificio B", -1),
     ]
+
+
+def test_running_sum_splits_a_hot_key_and_stays_exact(spark):
+    from ordo.operators.sequences import running_sum
+
+    rnd = random.Random(9)
+    # Made-up events: key 'hot' holds most rows; ties on time are broken by the id.
+    events = [("hot" if rnd.random() < 0.8 else f"k{rnd.randint(0, 3)}", i, rnd.randint(0, 50), rnd.choice([-1, 1, 2])) for i in range(400)]
+    df = spark.createDataFrame(events, "key string, id int, at int, v int")
+    got = {(r["key"], r["id"]): r["running"] for r in running_sum(df, "key", ["at", "id"], "v", partitions=6).collect()}
+    want, totals = {}, {}
+    for key, i, at, v in sorted(events, key=lambda e: (e[0], e[2], e[1])):
+        totals[key] = totals.get(key, 0) + v
+        want[(key, i)] = totals[key]
+    assert got == want
