@@ -20,7 +20,8 @@ def running_sum(df: DataFrame, key: str, order: Sequence[str], value: str, name:
     the partition ids stay fixed if work is recomputed.
     """
     order = list(order)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    n = partitions or (int(configured) if configured.isdigit() else 200)
     ranged = df.repartitionByRange(n, key, *order).withColumn("_piece", F.spark_partition_id()).checkpoint()
     inside = Window.partitionBy("_piece", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum(value).over(inside))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordo.functions import formats
 from ordo.operators.checks import RowRule, key_null_rule, value_rule
-from ordo.sources.schemas import PRIMARY_KEYS, SCHEMAS, TIMETABLE, required_columns
+from ordo.sources.schemas import PRIMARY_KEYS, TIMETABLE, required_columns
 
 
 def _not_null() -> dict[str, list[RowRule]]:
@@ -114,11 +114,3 @@ def rules_for(table: str, families) -> list[RowRule]:
 
 def tables_of(families) -> list[str]:
     return [t for t in TIMETABLE if rules_for(t, families)]
-
-
-def key_of(table: str) -> tuple[str, ...]:
-    return PRIMARY_KEYS[table]
-
-
-def schema_of(table: str):
-    return SCHEMAS[table]

@@ -320,9 +320,10 @@ def enrol_new_students_change(t: Tables, intake: DataFrame) -> Change:
         "accepted", F.col("tax_code").isNotNull() & F.col("reasons").isNull()
     ).checkpoint()
     accepted = decided.where("accepted")
+    # An accepted applicant's rows agree on these values, so min picks the one value deterministically.
     new_students = accepted.groupBy("tax_code").agg(
-        F.first("first_name").alias("first_name"), F.first("last_name").alias("last_name"),
-        F.first("email").alias("email"), F.first("_no").alias("student_no"),
+        F.min("first_name").alias("first_name"), F.min("last_name").alias("last_name"),
+        F.min("email").alias("email"), F.min("_no").alias("student_no"),
     )
     new_enrolments = accepted.select(F.col("tax_code").alias("student"), "degree").distinct()
     deltas = new_enrolments.select("degree", F.lit(1).alias("delta"))
