@@ -348,6 +348,10 @@ def delete_cascade(tables: Mapping[str, DataFrame], references: Sequence[Referen
     whole: none of its dependants change. Each step is a join of a table with
     the distinct doomed keys of its parent, which the planner broadcasts when
     they are few; nothing is collected to the driver.
+
+    Restrictions are judged on the tables before the delete: a referencing
+    row blocks even if another cascade path in the same delete would remove
+    it. The references must form an acyclic graph.
     """
     root_cols = list(root_keys.columns)
     tag = F.struct(*[F.col(c) for c in root_cols]).alias("_root")
