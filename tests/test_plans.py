@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ordo.plans import audits, orders
@@ -44,14 +46,14 @@ def test_row_checks_prune_columns_and_stay_in_generated_code(spark, sf001):
     assert scans and all("phone" not in s for s in scans)
 
 
-def test_filters_reach_the_scan(spark, sf001):
-    from ordo.plans import changes
-    from ordo.sources.tables import load_tables
-
-    t = load_tables(spark, sf001, ("lesson", "room"))
-    c = changes.remove_room_change(t)
-    plan = physical_plan(c.tables["room"].where("building = 'Edificio 000000'"))
-    assert "PushedFilters: [IsNotNull(building), EqualTo(building,Edificio 000000)" in plan or "EqualTo(building" in plan
+def test_scans_read_only_needed_columns_with_filters_pushed(spark, sf001):
+    plan = physical_plan(q.courses_covering_rooms(spark, sf001))
+    lesson_scans = [line for line in plan.splitlines() if "FileScan" in line and "lesson.parquet" in line]
+    assert lesson_scans
+    for scan in lesson_scans:
+        schema = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
+        assert "day" not in schema and "slot" not in schema
+        assert "PushedFilters: [IsNotNull(" in scan
 
 
 def test_approximate_room_counts_within_five_percent(spark, sf001):
