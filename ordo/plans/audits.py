@@ -86,8 +86,8 @@ def find_double_bookings(lesson: DataFrame) -> DataFrame:
 
 
 def double_booking_violations(lesson: DataFrame) -> DataFrame:
-    groups = find_double_bookings(lesson).select("room", "building", "day", F.col("slot").alias("slot_key"))
-    rows = with_slot_key(lesson).join(groups, on=["room", "building", "day", "slot_key"], how="left_semi")
+    groups = find_double_bookings(lesson).select("room", "building", "day", F.col("slot").alias("slot_key"), "n_lessons")
+    rows = checks.join_back_split_hot(with_slot_key(lesson), groups, ["room", "building", "day", "slot_key"], "n_lessons")
     msg = violation_message("room %s of %s is booked twice on %s, slot %s", "room", "building", "day", "slot_key")
     return as_violations(rows, "double_booking", "lesson", "room,building,day,slot", PRIMARY_KEYS["lesson"], msg, SCHEMAS["lesson"])
 
