@@ -165,10 +165,11 @@ def join_back_split_hot(rows: DataFrame, counted: DataFrame, cols: Sequence[str]
     conf = rows.sparkSession.conf
     hot_rows = int(conf.get(HOT_KEY_ROWS_CONF, "1000000"))
     max_hot = int(conf.get(MAX_HOT_KEYS_CONF, "10000"))
-    hot = counted.where(F.col(count_col) > hot_rows).orderBy(F.col(count_col).desc()).limit(max_hot)
-    hot_part = rows.join(F.broadcast(hot), cols, "inner")
-    cold_rows = rows.join(F.broadcast(hot.select(*cols)), cols, "left_anti")
-    cold = counted.join(F.broadcast(hot.select(*cols)), cols, "left_anti")
+    # One hot-key set serves all three joins, so a single broadcast is built and reused.
+    hot = F.broadcast(counted.where(F.col(count_col) > hot_rows).orderBy(F.col(count_col).desc()).limit(max_hot))
+    hot_part = rows.join(hot, cols, "inner")
+    cold_rows = rows.join(hot, cols, "left_anti")
+    cold = counted.join(hot, cols, "left_anti")
     return hot_part.unionByName(cold_rows.join(cold, cols, "inner"))
 
 
