@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordo.llm.words import window_hashes, words
+
+PUNCTUATION = ".,;:!?\"()[]{}«»“”„…"
 WINDOW = 5
 MIN_COVERAGE = 0.8
 #: Benchmarks of at most this many windows (16 bytes each) are sent to every executor; larger ones are joined by a shuffle.
@@ -21,36 +22,23 @@ UNITS = (
 ).split()
 
 
-def _words(text: Column) -> Column:
-    """Words as written: split at white space; none for null or blank text."""
-    spaced = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    return F.when(spaced == "", F.array().cast("array<string>")).otherwise(F.split(spaced, " "))
-
-
 def _template(text: Column) -> Column:
-    """The same words with numbers, names and units as typed placeholders, lower case, without punctuation.
+    """The text's words with numbers, names and units as typed placeholders, lower case, without punctuation.
 
-    A word stays one word, so positions agree with ``_words``. A name is a
-    capitalised word inside a sentence.
+    A word stays one word, so positions agree with ``words(text, PUNCTUATION)``.
+    A name is a capitalised word inside a sentence.
     """
-    t = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    t = F.regexp_replace(t, r"(?<=[\p{L}\p{N},] )\p{Lu}[\p{L}'’]*\p{Ll}[\p{L}'’]*", "<name>")
-    t = F.regexp_replace(t, r"[^ ]*\p{Nd}[^ ]*", "<num>")
-    t = F.regexp_replace(t, rf"(?<=<num> )(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", "<unit>")
-    t = F.regexp_replace(t, r"(?<=[\p{L}\p{N}>])[^\p{L}\p{N}<> ]+(?= |$)|(?<= |^)[^\p{L}\p{N}<> ]+(?=[\p{L}\p{N}<])", "")
-    return F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(F.lower(t), " "))
+    t = F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\x0c\r", "     ")
+    t = F.regexp_replace(t, r"\p{Lu}(?<=[\p{L}\p{N},] .)[\p{L}'’]*\p{Ll}[\p{L}'’]*", "<name>")
+    numbers = F.regexp_replace(t, r"(?<![^ ])[^ \p{Nd}]*+\p{Nd}[^ ]*+", "<num>")
+    units = F.regexp_replace(numbers, rf"<num> (?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", "<num> <unit>")
+    return words(F.lower(F.when(t.rlike(r"\p{Nd}"), units).otherwise(t)), PUNCTUATION)
 
 
 def _windows(df: DataFrame, *ids: str) -> DataFrame:
     """``pos, h``: a hash of every run of WINDOW words of the text's template; none for shorter texts."""
-    n = F.size("w")
-    joined = reduce(
-        lambda left, i: F.zip_with(left, F.slice("w", F.lit(i + 1), F.greatest(n, F.lit(1))), lambda a, b: F.xxhash64(a, b)),
-        range(1, WINDOW),
-        F.transform("w", lambda x: F.xxhash64(x)),
-    )
-    hashes = F.slice(joined, F.lit(1), F.greatest(n - (WINDOW - 1), F.lit(0)))
-    return df.select(*ids, _template(F.col("text")).alias("w")).select(*ids, F.posexplode(hashes).alias("pos", "h"))
+    hashed = df.select(*ids, F.transform(_template(F.col("text")), lambda w: F.xxhash64(w)).alias("w"))
+    return hashed.select(*ids, F.posexplode(window_hashes("w", WINDOW)).alias("pos", "h"))
 
 
 def _covered(runs: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -97,8 +85,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     read = texts.join(likely.select("text_hash").distinct(), "text_hash", "left_semi").dropDuplicates(["text_hash"])
     placed = (
         likely.select("text_hash", "item", "run.shift", "run.at")
-        .join(read.select("text_hash", _words(F.col("text")).alias("d")), "text_hash")
-        .join(items.select("item", _words(F.col("text")).alias("q"), _template(F.col("text")).alias("w")), "item")
+        .join(read.select("text_hash", words(F.col("text"), PUNCTUATION).alias("d")), "text_hash")
+        .join(items.select("item", words(F.col("text"), PUNCTUATION).alias("q"), _template(F.col("text")).alias("w")), "item")
         .withColumn("places", F.array_distinct(F.flatten(F.transform("at", lambda p: F.sequence(p, p + (WINDOW - 1))))))
     )
     bare = lambda x: F.regexp_replace(x, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")

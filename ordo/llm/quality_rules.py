@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordo.llm.words import window_hashes, words
 from ordo.session import checkpoint_root
 
 #: At most this share of good documents of any stratum may be rejected by the fitted cutoffs together ...
@@ -17,7 +18,6 @@ STEPS = 50
 BROADCAST_STRATA = 10_000
 
 MIN_WORDS = 50
-SPACE = r"[\x20\x09-\x0D]+"
 RULES = ("symbols", "repeats", "copied_lines", "capitals", "short_of_words")
 
 
@@ -28,7 +28,7 @@ def text_statistics(docs: DataFrame, *columns: str) -> DataFrame:
     space, and their code points. ``n_symbols``: characters of
     ``#*$%&|<>``. ``n_dup_lines``: lines with a word that equal an earlier
     line. ``n_repeat_words``: words inside 3-word windows that occur at least
-    twice in the text. ``n_capitals``: upper-case letters, ``n_letters``: all.
+    twice in the text. ``n_capitals``: upper-case letters.
     ``n_short_words``: words of one to three letters. All are 0 for null or
     blank texts.
 
@@ -39,13 +39,11 @@ def text_statistics(docs: DataFrame, *columns: str) -> DataFrame:
     base = docs.select(
         *columns,
         text.alias("t"),
-        F.filter(F.split(text, SPACE), lambda w: w != "").alias("w"),
+        words(text).alias("w"),
         F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
     n = F.size("w")
-    pairs = F.zip_with(F.transform("w", lambda x: F.xxhash64(x)), F.slice("w", F.lit(2), F.greatest(n, F.lit(1))), lambda a, b: F.xxhash64(a, b))
-    triples = F.zip_with(pairs, F.slice("w", F.lit(3), F.greatest(n, F.lit(1))), lambda a, b: F.xxhash64(a, b))
-    hashed = base.select("*", F.slice(triples, F.lit(1), F.greatest(n - 2, F.lit(0))).alias("h"))
+    hashed = base.withColumn("h", F.transform("w", lambda w: F.xxhash64(w))).withColumn("h", window_hashes("h", 3))
     found = hashed.select("*", (F.size(F.array_distinct("h")) < F.size("h")).alias("repeats")).select(
         "*", F.when(F.col("repeats"), F.sort_array(F.transform("h", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))).alias("s")
     )
@@ -59,7 +57,6 @@ def text_statistics(docs: DataFrame, *columns: str) -> DataFrame:
         lambda a, b: F.when(a["e"] | F.coalesce(a["h"] == b["h"], F.lit(False)), a["i"]),
     )
     covered = F.size(F.array_distinct(F.flatten(F.transform(F.filter(equal, lambda i: i.isNotNull()), lambda i: F.array(i, i + 1, i + 2)))))
-    left = lambda kept: F.length(F.regexp_replace("t", kept, ""))
     return found.select(
         *columns,
         n.cast("bigint").alias("n_words"),
@@ -67,8 +64,7 @@ def text_statistics(docs: DataFrame, *columns: str) -> DataFrame:
         (F.length("t") - F.length(F.translate("t", "#*$%&|<>", ""))).cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.when(F.col("repeats"), covered).otherwise(0).cast("bigint").alias("n_repeat_words"),
-        left(r"\P{Lu}+").cast("bigint").alias("n_capitals"),
-        left(r"\P{L}+").cast("bigint").alias("n_letters"),
+        F.length(F.regexp_replace("t", r"\P{Lu}+", "")).cast("bigint").alias("n_capitals"),
         F.size(F.filter("w", lambda w: F.length(w) <= 3)).cast("bigint").alias("n_short_words"),
         F.size("lines").cast("bigint").alias("n_lines"),
     )
@@ -85,14 +81,14 @@ def _rule_values() -> Column:
         "symbols": share("n_symbols", "n_words"),
         "repeats": share("n_repeat_words", "n_words"),
         "copied_lines": share("n_dup_lines", "n_lines"),
-        "capitals": share("n_capitals", "n_letters"),
+        "capitals": share("n_capitals", "word_chars"),
         "short_of_words": 1 - share("n_short_words", "n_words"),
     }
     return F.array(*(F.struct(F.lit(k).alias("rule"), F.floor(values[k] * STEPS).cast("int").alias("step")) for k in RULES))
 
 
 def binomial_tail(k: Column, n: Column, p: float) -> Column:
-    """P(X <= k) for X binomial(n, p) and k below the mean, exact to double precision.
+    """P(X <= k) for X binomial(n, p) and k below the mean, exact to about ten digits.
 
     The largest term comes from Stirling's series; each earlier term follows
     from the one after it. Terms more than ten standard deviations away are
