@@ -8,12 +8,13 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordo.llm.words import words
 from ordo.session import checkpoint_root
 
 #: The classifier is fitted on about this many labelled documents at most.
@@ -29,7 +30,7 @@ def fit_domains(labelled: DataFrame, max_documents: int = FIT_DOCUMENTS) -> Pipe
     ``max_documents`` rows, an even sample of about that many is used,
     chosen by a hash of the text.
     """
-    rows = labelled.select(F.coalesce("text", F.lit("")).alias("text"), "domain").where("domain is not null")
+    rows = labelled.select("text", "domain").where("domain is not null")
     found = rows.groupBy("domain").count().collect()
     n = sum(r["count"] for r in found)
     if len(found) < 2:
@@ -38,15 +39,19 @@ def fit_domains(labelled: DataFrame, max_documents: int = FIT_DOCUMENTS) -> Pipe
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(1_000_000 * max_documents / n))
     return Pipeline(stages=[
         StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc"),
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+|[^\p{L}\s]+", gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 13, binary=True),
         LogisticRegression(maxIter=25, regParam=0.002, family="multinomial"),
-    ]).fit(rows)
+    ]).fit(rows.select("domain", _tokens().alias("words")))
+
+
+def _tokens() -> Column:
+    """Words in lower case, and runs of other characters than full stops and commas as words of their own."""
+    return words(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\s.,]+", " $0 "), ".,")
 
 
 def domain_posteriors(docs: DataFrame, model: PipelineModel) -> tuple[list[str], DataFrame]:
     """The domains in order, and ``doc_id, text_hash, tokens, p``: words of each text and its probability for each domain."""
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _tokens().alias("words"))
     for stage in model.stages[1:]:
         rows = stage.transform(rows)
     tokens = F.size("words").cast("double")
@@ -132,9 +137,8 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, fl
     checkpoint_root(docs.sparkSession)
     model = fit_domains(labelled)
     if model is None:
-        words = F.size(F.split(F.coalesce("text", F.lit("")), r"\s+")).cast("double")
         none = F.create_map().cast("map<string,double>")
-        return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words.alias("tokens"), none.alias("posteriors"), F.lit(1.0).alias("rate"), F.lit(True).alias("taken"))
+        return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(_tokens()).cast("double").alias("tokens"), none.alias("posteriors"), F.lit(1.0).alias("rate"), F.lit(True).alias("taken"))
     domains, table = domain_posteriors(docs, model)
     rated = fit_rates(table, domains, weights)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), F.lit(1 << 40)) / F.lit(float(1 << 40))
