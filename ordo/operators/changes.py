@@ -252,6 +252,10 @@ def _fold_moves(batches):
 
     current, held = None, set()
 
+    def frame(rows):
+        students, ids, accepted, degrees = zip(*rows)
+        return pd.DataFrame({"student": students, "request_id": pd.array(ids, dtype="Int64"), "accepted": accepted, "degree": degrees})
+
     def flush(student, degrees):
         return [(student, None, None, d) for d in sorted(degrees)]
 
@@ -271,9 +275,9 @@ def _fold_moves(batches):
                     held.add(to)
                 out.append((s, int(rid), ok, None))
         if out:
-            yield pd.DataFrame(out, columns=["student", "request_id", "accepted", "degree"]).astype({"request_id": "Int64"})
-    if current is not None:
-        yield pd.DataFrame(flush(current, held), columns=["student", "request_id", "accepted", "degree"]).astype({"request_id": "Int64"})
+            yield frame(out)
+    if held:
+        yield frame(flush(current, held))
 
 
 def fold_moves(pairs: DataFrame, requests: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -288,7 +292,7 @@ def fold_moves(pairs: DataFrame, requests: DataFrame, partitions: int | None = N
     """
     events = pairs.select(
         "student", F.lit(0).alias("kind"), F.lit(None).cast("timestamp").alias("requested_at"),
-        F.lit(None).cast("bigint").alias("request_id"), F.col("degree").alias("from_degree"), F.lit(None).cast("string").alias("to_degree"),
+        F.lit(0).cast("bigint").alias("request_id"), F.col("degree").alias("from_degree"), F.lit(None).cast("string").alias("to_degree"),
     ).unionByName(
         requests.select("student", F.lit(1).alias("kind"), "requested_at", "request_id", "from_degree", "to_degree")
     )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordo.functions.scalar import row_key, violation_message
+from ordo.operators.joins import split_join
 
 VIOLATION_SCHEMA = T.StructType(
     [
@@ -147,45 +148,19 @@ def key_null_rule(key: Sequence[str]) -> RowRule:
     return RowRule("pk_null", ",".join(key), functools.cache(ok), functools.cache(message))
 
 
-HOT_KEY_ROWS_CONF = "ordo.hotKeyRows"
-MAX_HOT_KEYS_CONF = "ordo.maxHotKeys"
-
-
-def join_back_split_hot(rows: DataFrame, counted: DataFrame, cols: Sequence[str], count_col: str = "n_rows") -> DataFrame:
-    """Inner-join ``rows`` with ``counted`` (one row per key of ``cols``), splitting hot keys apart.
-
-    Keys holding more than ``ordo.hotKeyRows`` rows (at most the
-    ``ordo.maxHotKeys`` largest, so the broadcast has a fixed bound) are
-    matched map-side by a broadcast join, and their rows are removed, also
-    map-side, before the shuffle join that handles every other key. No task
-    therefore receives all rows of a key that holds a large share of the
-    table, whatever the adaptive planner can or cannot split.
-    """
-    cols = list(cols)
-    conf = rows.sparkSession.conf
-    hot_rows = int(conf.get(HOT_KEY_ROWS_CONF, "1000000"))
-    max_hot = int(conf.get(MAX_HOT_KEYS_CONF, "10000"))
-    # One hot-key set serves all three joins, so a single broadcast is built and reused.
-    hot = F.broadcast(counted.where(F.col(count_col) > hot_rows).orderBy(F.col(count_col).desc()).limit(max_hot))
-    hot_part = rows.join(hot, cols, "inner")
-    cold_rows = rows.join(hot, cols, "left_anti")
-    cold = counted.join(hot, cols, "left_anti")
-    return hot_part.unionByName(cold_rows.join(cold, cols, "inner"))
-
-
 def repeated_key_violations(df: DataFrame, table: str, key: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
     """Every row whose non-null key equals that of another row (rule ``pk_repeat``).
 
     Keys are counted with a map-side combined aggregation; the rows holding a
-    repeated key are then found by a join back that handles hot keys apart
-    (``join_back_split_hot``), so each input task emits its own violation rows
-    and a key held by a third of the table never lands in one task.
+    repeated key are then found by a join back that can split hot keys
+    (``split_join``), so a key held by a third of the table never lands in
+    one task.
     """
     key = list(key)
     present = df.where(_all_not_null(key))
     counted = present.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
     types = schema or df.schema
-    return join_back_split_hot(present, counted, key).select(
+    return split_join(present, counted, key).select(
         F.lit("pk_repeat").alias("rule"),
         F.lit(table).alias("table_name"),
         F.lit(",".join(key)).alias("column_name"),
@@ -199,7 +174,7 @@ def repeated_value_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     cols = list(cols)
     present = df.where(_all_not_null(cols))
     shared = present.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return join_back_split_hot(present, shared, cols, "_n").drop("_n")
+    return split_join(present, shared, cols).drop("_n")
 
 
 def unique_violations(df: DataFrame, table: str, column: str, key: Sequence[str], rule: str = "unique", schema: T.StructType | None = None) -> DataFrame:

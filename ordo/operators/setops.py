@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordo.operators.joins import split_join
+
 
 def _cols(cols: Sequence[str] | str) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -100,7 +102,7 @@ def set_classes(sets: DataFrame, group: Sequence[str], set_col: str = "items") -
     group = _cols(group)
     member = F.struct(*[F.col(c) for c in group])
     classes = sets.groupBy(set_col).agg(F.min(member).alias("class_key"), F.count(F.lit(1)).alias("class_size"))
-    return sets.join(classes, on=set_col, how="inner")
+    return split_join(sets, classes, [set_col])
 
 
 def equal_set_pairs(sets: DataFrame, group: Sequence[str], set_col: str = "items", suffixes=("_a", "_b")) -> DataFrame:

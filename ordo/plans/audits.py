@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordo.functions.scalar import violation_message
 from ordo.operators import checks
+from ordo.operators.joins import split_join
 from ordo.operators.checks import as_violations, union_all
 from ordo.plans import catalog
 from ordo.session import new_run_dir
@@ -87,7 +88,7 @@ def find_double_bookings(lesson: DataFrame) -> DataFrame:
 
 def double_booking_violations(lesson: DataFrame) -> DataFrame:
     groups = find_double_bookings(lesson).select("room", "building", "day", F.col("slot").alias("slot_key"), "n_lessons")
-    rows = checks.join_back_split_hot(with_slot_key(lesson), groups, ["room", "building", "day", "slot_key"], "n_lessons")
+    rows = split_join(with_slot_key(lesson), groups, ["room", "building", "day", "slot_key"])
     msg = violation_message("room %s of %s is booked twice on %s, slot %s", "room", "building", "day", "slot_key")
     return as_violations(rows, "double_booking", "lesson", "room,building,day,slot", PRIMARY_KEYS["lesson"], msg, SCHEMAS["lesson"])
 

@@ -307,7 +307,7 @@ def enrol_new_students_change(t: Tables, intake: DataFrame) -> Change:
         rows.join(mails, "email", "left_semi").select("tax_code", F.lit("email_taken").alias("reason")),
         rows.join(numbers, "_no", "left_semi").select("tax_code", F.lit("student_no_taken").alias("reason")),
         shared("email").withColumn("reason", F.lit("email_shared")),
-        shared("_no").withColumn("reason", F.lit("student_no_shared")),
+        shared("student_no").withColumn("reason", F.lit("student_no_shared")),
         rows.join(degrees, "degree", "left_anti").select("tax_code", F.lit("unknown_degree").alias("reason")),
         differing.withColumn("reason", F.lit("inconsistent_rows")),
     ]

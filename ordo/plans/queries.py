@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordo.functions import formats
 from ordo.functions.scalar import address_parts, matches_ci, parse_day, slot_interval
 from ordo.operators import setops
+from ordo.operators.joins import split_join
 from ordo.plans.audits import derived_enrolment_counts
 from ordo.session import checkpoint_root
 from ordo.sources.tables import load_tables
@@ -44,8 +45,7 @@ def count_course_students(course: DataFrame, enrolment: DataFrame) -> DataFrame:
     """A course's student count is inherited from its degree's distinct enrolled students."""
     derived = derived_enrolment_counts(enrolment).select("degree", F.col("n_enrolled").alias("_n"))
     return (
-        course.select(F.col("name").alias("course"), "degree").distinct()
-        .join(derived, "degree", "left")
+        split_join(course.select(F.col("name").alias("course"), "degree").distinct(), derived, ["degree"], "left")
         .select("course", "degree", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_students"))
     )
 
@@ -62,25 +62,32 @@ def count_teacher_reach(teacher: DataFrame, course: DataFrame, enrolment: DataFr
 
     Joining teachers to students through degrees would emit every
     (teacher, student) pair of a degree, quadratic in a large degree. Instead
-    students are grouped by their set of degrees (their signature): students
-    with one signature are interchangeable, so a teacher's reach is the sum of
-    the sizes of the signatures that share a degree with the teacher. Only
-    (teacher, signature) pairs are formed, and signatures are as many as the
-    distinct degree combinations students actually hold.
+    the student counts of a teacher's degrees are added up, and students
+    counted more than once are subtracted: one who is in m of the teacher's
+    degrees was counted m - 1 times too often. Those are found by pairs of
+    degrees that a teacher and a student share, and students with the same
+    degrees are taken together.
     """
     known = student.select(F.col("tax_code").alias("student")).where(F.col("student").isNotNull()).distinct()
     pairs = enrolment.select("student", "degree").where(F.col("degree").isNotNull()).join(known, "student", "left_semi").distinct()
-    signature = pairs.groupBy("student").agg(F.sort_array(F.collect_list("degree")).alias("sig"))
-    classes = signature.groupBy("sig").agg(F.count(F.lit(1)).alias("sig_size"))
-    sig_degrees = classes.select("sig", "sig_size", F.explode("sig").alias("degree"))
+    sizes = pairs.groupBy("degree").agg(F.count(F.lit(1)).alias("n"))
     teaches = course.select(F.col("teacher").alias("tax_code"), "degree").where(F.col("tax_code").isNotNull()).distinct()
-    reach = (
-        teaches.join(sig_degrees, "degree", "inner")
-        .select("tax_code", "sig", "sig_size")
-        .dropDuplicates(["tax_code", "sig"])
-        .groupBy("tax_code")
-        .agg(F.sum("sig_size").alias("_n"))
+    counted = teaches.join(sizes, "degree").select("tax_code", "n")
+
+    def two_of(sets: DataFrame, *keep: str) -> DataFrame:
+        many = sets.where(F.size("degrees") > 1).select(*keep, "degrees", F.posexplode("degrees").alias("i", "first"))
+        return many.select(*keep, "first", F.explode(F.expr("slice(degrees, i + 2, size(degrees))")).alias("second"))
+
+    held = pairs.groupBy("student").agg(F.sort_array(F.collect_list("degree")).alias("degrees"))
+    held = held.where(F.size("degrees") > 1).groupBy("degrees").agg(F.count(F.lit(1)).alias("students")).withColumn("together", F.col("degrees"))
+    taught = teaches.groupBy("tax_code").agg(F.sort_array(F.collect_list("degree")).alias("degrees"))
+    twice = (
+        two_of(taught, "tax_code").join(two_of(held, "together", "students"), ["first", "second"])
+        .groupBy("tax_code", "together", "students")
+        .agg((F.count_distinct("first") * F.lit(-1)).alias("extra"))  # all shared degrees but the last come first in a pair
+        .select("tax_code", (F.col("extra") * F.col("students")).alias("n"))
     )
+    reach = counted.unionByName(twice).groupBy("tax_code").agg(F.sum("n").alias("_n"))
     return (
         teacher.select("tax_code").distinct()
         .join(reach, "tax_code", "left")
@@ -188,8 +195,7 @@ def find_room_capacity_shortfall(lesson: DataFrame, room: DataFrame, enrolment:
     seats = room.where(F.col("seats").isNotNull()).groupBy(F.col("name").alias("room"), "building").agg(F.min("seats").alias("seats"))
     students = derived_enrolment_counts(enrolment).select("degree", F.col("n_enrolled").alias("n_students"))
     return (
-        lesson.join(seats, list(ROOM), "inner")
-        .join(students, "degree", "inner")
+        split_join(split_join(lesson, seats, list(ROOM)), students, ["degree"])
         .where(F.col("seats") < F.col("n_students"))
         .select("course", "degree", "day", "slot", "room", "building", "seats", "n_students")
     )

@@ -548,8 +548,8 @@ WITH r AS (SELECT *, TRY_CAST(student_no AS BIGINT) AS no FROM student_intake),
          OR no IN (SELECT student_no FROM student WHERE student_no IS NOT NULL)
        UNION SELECT tax_code FROM r WHERE email IN (
          SELECT email FROM r WHERE email IS NOT NULL AND tax_code IS NOT NULL GROUP BY email HAVING count(DISTINCT tax_code) > 1)
-       UNION SELECT tax_code FROM r WHERE no IN (
-         SELECT no FROM r WHERE no IS NOT NULL AND tax_code IS NOT NULL GROUP BY no HAVING count(DISTINCT tax_code) > 1)
+       UNION SELECT tax_code FROM r WHERE student_no IN (
+         SELECT student_no FROM r WHERE student_no IS NOT NULL AND tax_code IS NOT NULL GROUP BY student_no HAVING count(DISTINCT tax_code) > 1)
        UNION SELECT tax_code FROM r WHERE degree IS NULL OR degree NOT IN (SELECT name FROM degree WHERE name IS NOT NULL)
        UNION SELECT tax_code FROM r GROUP BY tax_code HAVING count(DISTINCT (first_name, last_name, email, student_no)) > 1)
 SELECT intake_id, tax_code IS NOT NULL AND tax_code NOT IN (SELECT tax_code FROM refused WHERE tax_code IS NOT NULL) AS accepted FROM r

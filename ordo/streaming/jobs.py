@@ -115,8 +115,9 @@ def student_intake_stream(spark: SparkSession, source_root: str, out_dir: str, c
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-    valid = spark.read.parquet(f"{out_dir}/valid").select("intake_id", F.lit(True).alias("valid"))
-    bad = spark.read.parquet(f"{out_dir}/quarantine").select("intake_id", F.lit(False).alias("valid"))
+    written = spark.read.schema("intake_id bigint")  # an output without rows has no file to take it from
+    valid = written.parquet(f"{out_dir}/valid").select("intake_id", F.lit(True).alias("valid"))
+    bad = written.parquet(f"{out_dir}/quarantine").select("intake_id", F.lit(False).alias("valid"))
     return valid.unionByName(bad)
 
 

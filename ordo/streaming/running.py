@@ -24,17 +24,17 @@ BATCH_COL = "batch_id"
 
 
 def read_table_stream(spark: SparkSession, root: str, table: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream every file named ``<table>.parquet`` under ``root``, at any depth.
+    """Stream ``<root>/<table>.parquet`` and ``<root>/<arrival>/<table>.parquet``, each a file or a folder of files.
 
-    New files (for instance ``<root>/<arrival>/<table>.parquet``) are picked
-    up by later runs.
+    New arrivals and new files in a folder are picked up by later runs.
 
     The declared schema is imposed, as a stream cannot infer one.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{table}.parquet").option("recursiveFileLookup", "true").parquet(root)
+    # The last letter as a pattern lets the path match nothing yet.
+    return reader.parquet(f"{root.rstrip('/')}/{{,*/}}{table}.parque[t]")
 
 
 def append_batches(out_dir: str):

@@ -171,6 +171,14 @@ def test_enrol_new_students_all_or_nothing_per_applicant(spark, t):
     assert "person_name" in reasons[11] and "missing_value" in reasons[12]
 
 
+def test_registration_numbers_of_applicants_compare_as_typed(spark, t):
+    s = TS(2026, 5, 1)
+    # Made-up applicants: the second typed a space, which only makes its own row invalid.
+    intake = [(1, s, "NEWAAA00A01A001A", "Anna", "Alfa", "anna@uni.example", "905", "Ingegneria"), (2, s, "NEWBBB00A01A001B", "Bruno", "Beta", "bruno@uni.example", " 905", "Ingegneria")]
+    c = plans.enrol_new_students_change(t, spark.createDataFrame(intake, SCHEMAS["student_intake"]))
+    assert dict(rows(c.result)) == {1: True, 2: False}
+
+
 # ---------------------------------------------------------------- transfers against a brute-force fold
 
 def brute_force_transfers(pairs, requests, degrees):
@@ -199,7 +207,7 @@ def test_transfers_match_a_sequential_fold(spark, seed):
     pairs = sorted({(s, rnd.choice(degrees)) for s in students for _ in range(rnd.randint(0, 2))})
     base = TS(2026, 1, 1)
     requests = []
-    for rid in range(1, 121):
+    for rid in range(2**53 + 1, 2**53 + 121):  # ids that a double cannot hold
         s = rnd.choice(students[:10])  # a few busy students give long chains
         frm = rnd.choice(degrees)
         to = rnd.choice(degrees + [None, "Unknown"])

@@ -126,3 +126,13 @@ def test_room_capacity_shortfall(spark, t):
     assert got == [
         ("Analisi", datetime.date(2026, 1, 6), 1, 2), ("Geometria", datetime.date(2026, 1, 10), 1, 2), ("Storia", datetime.date(2026, 1, 6), 1, 2),
     ]
+
+
+def test_teacher_reach_counts_a_student_of_many_degrees_once(spark):
+    # Made up: T1 teaches in four degrees, and S1 is in all of them.
+    course = spark.createDataFrame([(f"C{i}", f"D{i}", "T1") for i in range(4)] + [("C9", "D0", "T2")], "name string, degree string, teacher string")
+    enrolment = spark.createDataFrame([("S1", f"D{i}") for i in range(4)] + [("S2", "D0"), ("S2", "D2"), ("S2", "D9"), ("S3", "D3"), ("S9", "D0")], "student string, degree string")
+    student = spark.createDataFrame([("S1",), ("S2",), ("S3",)], "tax_code string")
+    teacher = spark.createDataFrame([("T1",), ("T2",), ("T3",)], "tax_code string")
+    got = q.count_teacher_reach(teacher, course, enrolment, student)
+    assert {tuple(r) for r in got.collect()} == {("T1", 3), ("T2", 2), ("T3", 0)}

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, duck, sql_rows
+from ordo.operators.joins import split_join
 from ordo.plans import audits
 from ordo.plans import queries as q
 from ordo.plans.reference_sql import BY_QUERY
@@ -23,8 +24,6 @@ SKEW_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "ordo.hotKeyRows": "1000",
-    "ordo.maxHotKeys": "3",
 }
 
 
@@ -67,14 +66,18 @@ JOBS = {
 }
 
 
-def test_hot_key_is_reported_and_joins_are_split(skewed_session, hot_root):
+def test_hot_key_is_reported(skewed_session, hot_root):
     rows = audits.check_primary_keys(skewed_session, hot_root).where("rule = 'pk_repeat'")
     assert rows.groupBy("row_key").count().agg(F.max("count")).first()[0] > 10000
-    # The hot key is matched map-side: its rows never go through the shuffle join.
-    df = audits.check_primary_keys(skewed_session, hot_root)
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+
+
+def test_the_partition_of_a_hot_key_is_split(skewed_session):
+    # Made up: a third of the rows share key 0, and their payloads do not compress.
+    rows = skewed_session.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"), F.sha2(F.col("id").cast("string"), 512).alias("v"))
+    for how in ("inner", "left"):
+        df = split_join(rows, rows.groupBy("k").agg(F.count("*").alias("n")), ["k"], how)
+        assert len(got := df.collect()) == 60_000 and max(r.n for r in got) == 20_000
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

@@ -88,3 +88,18 @@ def test_intake_stream_neither_loses_nor_repeats(spark, sf001, scratch):
     ids = [r[0] for r in got.collect()]
     assert len(ids) == len(set(ids))
     assert diff(got.collect(), sql_rows(duck(sf001), STREAM_STUDENT_INTAKE)) == ([], [])
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, scratch):
+    for table in ("lesson", "enrolment_log", "student_intake"):
+        spark.read.parquet(os.path.join(sf001, f"{table}.parquet")).repartition(3).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    for job in (jobs.stream_double_bookings, jobs.stream_enrolment_counts, jobs.stream_student_intake):
+        got = rows(job(spark, scratch))
+        assert got and got == rows(job(spark, sf001))
+
+
+def test_intake_stream_without_refusals_has_an_empty_quarantine(spark, sf001, scratch):
+    intake = jobs.judge_intake(spark.read.parquet(os.path.join(sf001, "student_intake.parquet"))).where("valid").drop("valid", "rules")
+    intake.write.parquet(os.path.join(scratch, "student_intake.parquet"))
+    got = jobs.student_intake_stream(spark, scratch, scratch + "/out", scratch + "/ckpt")
+    assert got.count() == intake.count() and got.where("not valid").count() == 0
