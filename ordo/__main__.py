@@ -14,10 +14,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from ordo.plans import audits, changes, orders, queries
+from ordo.plans import audits, changes, dumps, orders, planning, queries
 from ordo.streaming import jobs as streams
 
-MODULES = (audits, queries, changes, orders, streams)
+MODULES = (audits, queries, planning, changes, dumps, orders, streams)
 
 JOB_NAMES = (
     "check_not_null", "check_tax_codes", "check_emails", "check_phones", "check_min_values", "check_addresses",
@@ -35,6 +35,7 @@ JOB_NAMES = (
     "stream_enrolment_counts", "stream_double_bookings", "stream_student_intake", "parts_most_suppliers",
     "order_pairs_same_suppliers", "customers_covering_priorities", "suppliers_with_two_part_names",
     "lineitem_key_repeats", "orders_without_lines", "line_nation_mismatch", "supplier_day_clashes",
+    "weekly_calendar", "degree_room_supply", "roll_timetable_forward", "courses_never_held", "load_table_dumps",
 )
 
 

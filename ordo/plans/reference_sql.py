@@ -9,6 +9,8 @@ single-node over small scales only. Regular expressions here are RE2, where
 
 from __future__ import annotations
 
+from ordo.sources.schemas import SCHEMAS, TIMETABLE
+
 # Row keys of the eight tables: key columns joined by '|', null as '', day as yyyy-MM-dd.
 RK = {
     "teacher": "coalesce(tax_code, '')",
@@ -630,6 +632,61 @@ def audit_sql() -> str:
 
 AUDIT_TIMETABLE = audit_sql()
 
+_DAY_LIST = "coalesce(list({{'course': course, 'room': room, 'building': building}} ORDER BY course, room, building) FILTER (WHERE isodow(day) = {i}), [])"
+
+WEEKLY_CALENDAR = f"""
+SELECT degree, CAST(date_trunc('week', day) AS date) AS week_start, slot, {', '.join(_DAY_LIST.format(i=i) for i in range(1, 8))}
+FROM (SELECT DISTINCT course, degree, day, lower(slot) AS slot, room, building FROM lesson)
+WHERE slot IN ('prima', 'seconda', 'terza', 'quarta') GROUP BY ALL
+"""
+
+DEGREE_ROOM_SUPPLY = """
+WITH held AS (
+  SELECT degree, day, lower(slot) AS slot, count(DISTINCT course) AS n FROM lesson
+  WHERE slot IS NULL OR lower(slot) IN ('prima', 'seconda', 'terza', 'quarta') GROUP BY ALL
+), supply AS (
+  SELECT d.name, (SELECT count(*) FROM (SELECT DISTINCT r.name, r.building FROM room r
+                  WHERE EXISTS (SELECT 1 FROM building b WHERE b.name = r.building AND b.degree = d.name))) AS n_rooms
+  FROM (SELECT DISTINCT name FROM degree) d
+)
+SELECT d.name, s.n_rooms, coalesce((SELECT max(n) FROM held h WHERE h.degree = d.name), 0),
+       (SELECT count(*) FROM held h WHERE h.degree = d.name AND h.n > s.n_rooms)
+FROM degree d JOIN supply s ON s.name = d.name
+"""
+
+ROLL_TIMETABLE_FORWARD = """
+WITH c AS (SELECT DISTINCT course, degree, CAST(day + 364 AS date) AS day, slot, room, building FROM lesson),
+a AS (
+  SELECT *, CASE
+    WHEN lower(slot) NOT IN ('prima', 'seconda', 'terza', 'quarta') THEN 'slot'
+    WHEN NOT EXISTS (SELECT 1 FROM course k WHERE k.name = c.course AND k.degree = c.degree) THEN 'course'
+    WHEN NOT EXISTS (SELECT 1 FROM room r WHERE r.name = c.room AND r.building = c.building) THEN 'room'
+    WHEN EXISTS (SELECT 1 FROM building b WHERE b.name = c.building AND (b.degree IS NULL OR b.degree <> c.degree)) THEN 'building'
+  END AS r1 FROM c
+),
+k AS (
+  SELECT *, coalesce(r1, CASE WHEN count(*) FILTER (WHERE r1 IS NULL) OVER (PARTITION BY course, degree, day, slot) > 1
+    OR EXISTS (SELECT 1 FROM lesson l WHERE l.course = a.course AND l.degree = a.degree AND l.day = a.day AND l.slot = a.slot) THEN 'key' END) AS r2 FROM a
+),
+b AS (
+  SELECT *, coalesce(r2, CASE WHEN count(*) FILTER (WHERE r2 IS NULL) OVER (PARTITION BY room, building, day, lower(slot)) > 1
+    OR EXISTS (SELECT 1 FROM lesson l WHERE l.room = k.room AND l.building = k.building AND l.day = k.day AND lower(l.slot) = lower(k.slot)) THEN 'booked' END) AS reason FROM k
+)
+SELECT course, degree, day, slot, room, building, reason FROM b WHERE reason IS NOT NULL
+"""
+
+COURSES_NEVER_HELD = """
+SELECT DISTINCT name, degree FROM course c
+WHERE NOT EXISTS (SELECT 1 FROM lesson l WHERE l.course IS NOT DISTINCT FROM c.name AND l.degree IS NOT DISTINCT FROM c.degree)
+"""
+
+# The dump of degree leaves out n_enrolled, which is then 0 in every row.
+LOAD_TABLE_DUMPS = " UNION ALL ".join(
+    f"SELECT '{table}', '{f.name}', count(*), count(*) - count({value}), count(DISTINCT {value}) FROM {table}"
+    for table in TIMETABLE for f in SCHEMAS[table].fields for value in ["0" if f.name == "n_enrolled" else f.name]
+)
+
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "check_not_null": CHECK_NOT_NULL,
@@ -695,4 +752,9 @@ BY_QUERY = {
     "teacher_double_bookings": TEACHER_DOUBLE_BOOKINGS,
     "room_capacity_shortfall": ROOM_CAPACITY_SHORTFALL,
     "degree_count_history": DEGREE_COUNT_HISTORY,
+    "weekly_calendar": WEEKLY_CALENDAR,
+    "degree_room_supply": DEGREE_ROOM_SUPPLY,
+    "roll_timetable_forward": ROLL_TIMETABLE_FORWARD,
+    "courses_never_held": COURSES_NEVER_HELD,
+    "load_table_dumps": LOAD_TABLE_DUMPS,
 }

@@ -64,6 +64,9 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
 # Columns that may hold null; every other column of the eight tables is required.
 NULLABLE: dict[str, tuple[str, ...]] = {"degree": ("head",), "building": ("degree",)}
 
+# Values of columns that a batch leaves out altogether.
+DEFAULTS: dict[str, dict[str, object]] = {"degree": {"n_enrolled": 0}}
+
 # Single-column unique constraints besides the primary keys.
 UNIQUE: dict[str, tuple[str, ...]] = {
     "teacher": ("email",),
