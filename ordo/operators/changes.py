@@ -90,6 +90,22 @@ def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str], watched: Se
     return o.join(n, on=key, how="inner").where(differs)
 
 
+def changed_keys(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keys whose set of distinct rows differs between two versions of a table, with ``change``.
+
+    ``change`` is 'added' if the old version has no row of the key, 'removed'
+    if the new one has none, else 'changed'. Nulls equal nulls, and copies of
+    an identical row count once. Both steps are plain aggregations, so a key
+    with many rows is combined before any shuffle.
+    """
+    key = _cols(key)
+    sides = old.withColumn("_side", F.lit(1)).unionByName(new.withColumn("_side", F.lit(2)))
+    rows = sides.groupBy(*old.columns).agg(F.bit_or("_side").alias("_side"))
+    keys = rows.groupBy(*key).agg(F.bit_or("_side").alias("_held"), F.bool_or(F.col("_side") != 3).alias("_differs"))
+    change = F.when(F.col("_held") == 2, "added").when(F.col("_held") == 1, "removed").otherwise("changed")
+    return keys.where("_differs").select(*key, change.alias("change"))
+
+
 # ---------------------------------------------------------------- validated inserts
 
 @dataclass

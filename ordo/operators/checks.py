@@ -221,13 +221,18 @@ def as_violations(df: DataFrame, rule: str, table: str, column_name: str, key: S
     )
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Union violation frames, combined pairwise so the plan is a balanced tree.
+def union_frames(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union frames with the same columns, combined pairwise so the plan is a balanced tree.
 
     A left-deep chain of unions is re-checked in full at every step; pairing
     keeps the analysis work near linear in the number of frames.
     """
-    level = [f.select(*VIOLATION_COLUMNS) for f in frames]
+    level = list(frames)
     while len(level) > 1:
         level = [level[i].union(level[i + 1]) if i + 1 < len(level) else level[i] for i in range(0, len(level), 2)]
     return level[0]
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union violation frames."""
+    return union_frames([f.select(*VIOLATION_COLUMNS) for f in frames])

@@ -234,14 +234,12 @@ def maintain_enrolment_counts_change(t: Tables, log: DataFrame) -> Change:
     return Change({"degree": degree}, result)
 
 
-def merge_enrolment_log(enrolment: DataFrame, log: DataFrame) -> DataFrame:
-    """Apply the change feed to the enrolment pairs in (changed_at, change_id) order.
+def enrolment_effects(log: DataFrame) -> DataFrame:
+    """What each change of the feed does to a pair: ``student, degree, present, at``.
 
-    Adding and removing a pair are idempotent, so the final state of a pair is
-    the last effect on it: each change becomes add/remove effects, and one
-    ``max_by`` per (student, degree) picks the last. No sort of the whole feed,
-    no per-student sequence, and a repeated change_id yields the same effect
-    twice, which changes nothing.
+    A change adds a pair (``present``), removes one, or both in turn; ``at``
+    orders the effects by (changed_at, change_id), removal first. A repeated
+    change_id yields the same effect twice, which changes nothing.
     """
     o, n, kind = F.col("old_degree"), F.col("new_degree"), F.col("op")
 
@@ -252,13 +250,22 @@ def merge_enrolment_log(enrolment: DataFrame, log: DataFrame) -> DataFrame:
         F.when(kind.isin("delete", "update") & o.isNotNull(), F.struct(o.alias("degree"), F.lit(False).alias("present"), order(0).alias("at"))),
         F.when(kind.isin("insert", "update") & n.isNotNull(), F.struct(n.alias("degree"), F.lit(True).alias("present"), order(1).alias("at"))),
     )
-    changes = log.select("student", F.inline(F.array_compact(effects)))
+    return log.select("student", F.inline(F.array_compact(effects)))
+
+
+def merge_enrolment_log(enrolment: DataFrame, log: DataFrame) -> DataFrame:
+    """Apply the change feed to the enrolment pairs in (changed_at, change_id) order.
+
+    Adding and removing a pair are idempotent, so the final state of a pair is
+    the last effect on it, picked by one ``max_by`` per (student, degree). No
+    sort of the whole feed and no per-student sequence.
+    """
     start = enrolment.select("student", "degree").distinct().select(
         "student", "degree", F.lit(True).alias("present"),
         F.struct(F.lit(0).alias("phase"), F.lit(None).cast("timestamp").alias("changed_at"),
                  F.lit(None).cast("bigint").alias("change_id"), F.lit(0).alias("seq")).alias("at"),
     )
-    last = start.unionByName(changes).groupBy("student", "degree").agg(F.max_by("present", "at").alias("present"))
+    last = start.unionByName(enrolment_effects(log)).groupBy("student", "degree").agg(F.max_by("present", "at").alias("present"))
     return last.where("present").select("student", "degree")
 
 
@@ -552,26 +559,31 @@ def ingest_timetable(spark: SparkSession, root: str) -> DataFrame:
     return publish_change(spark, "ingest_timetable", ingest_change(_load(spark, root, TIMETABLE)))
 
 
-def nightly_change_batch_change(t: Tables, intake: DataFrame, transfers: DataFrame, moves: DataFrame) -> Change:
-    """Intake, then transfers, then lesson moves, each on the previous step's tables; then the full audit.
+def run_night(t: Tables, intake: DataFrame, transfers: DataFrame, moves: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Intake, then transfers, then lesson moves, each on the previous step's tables.
 
-    Each step's tables are checkpointed to the shared checkpoint folder, which
-    cuts the lineage between steps so a lost executor recomputes one step, not
-    the night.
+    Returns the tables after the last step, and each step's result and refused
+    requests. A step's tables are checkpointed to the shared checkpoint folder,
+    which cuts the lineage between steps so a lost executor recomputes one
+    step, not the night.
     """
     checkpoint_root(intake.sparkSession)
-    state = dict(t)
-    extras: dict[str, DataFrame] = {}
-    for step in ("enrol", "transfer", "move"):
-        if step == "enrol":
-            c = enrol_new_students_change(state, intake)
-        elif step == "transfer":
-            c = transfer_students_change(state, transfers)
-        else:
-            c = reassign_lesson_rooms_change(state, moves)
+    state, extras = dict(t), {}
+    for step, apply, requests in (
+        ("enrol", enrol_new_students_change, intake),
+        ("transfer", transfer_students_change, transfers),
+        ("move", reassign_lesson_rooms_change, moves),
+    ):
+        c = apply(state, requests)
         state.update(checkpoint_tables(c.tables))
         extras.update({k: v for k, v in c.extras.items() if k.startswith("rejected")})
         extras[f"{step}_result"] = c.result
+    return state, extras
+
+
+def nightly_change_batch_change(t: Tables, intake: DataFrame, transfers: DataFrame, moves: DataFrame) -> Change:
+    """The three steps of a night (``run_night``), then the full audit of the resulting tables."""
+    state, extras = run_night(t, intake, transfers, moves)
 
     def violations(w: Mapping[str, DataFrame]) -> DataFrame:
         return audit({n: w[n] for n in TIMETABLE})

@@ -688,6 +688,40 @@ LOAD_TABLE_DUMPS = " UNION ALL ".join(
 
 
 # Query name -> reference SQL.
+
+
+# Periods of presence: the state after each instant, where it differs from the one before.
+ENROLMENT_PERIODS = """
+WITH e AS (
+  SELECT student, old_degree AS degree, false AS present, changed_at, change_id, 0 AS seq FROM enrolment_log
+    WHERE op IN ('delete', 'update') AND old_degree IS NOT NULL
+  UNION ALL
+  SELECT student, new_degree, true, changed_at, change_id, 1 FROM enrolment_log
+    WHERE op IN ('insert', 'update') AND new_degree IS NOT NULL),
+s AS (SELECT student, degree, changed_at, arg_max(present, (change_id, seq)) AS present FROM e GROUP BY ALL
+      UNION ALL SELECT DISTINCT student, degree, NULL, true FROM enrolment),
+w AS (SELECT *, lag(present, 1, false) OVER (PARTITION BY student, degree ORDER BY changed_at NULLS FIRST) AS was FROM s),
+k AS (SELECT *, lead(changed_at) OVER (PARTITION BY student, degree ORDER BY changed_at NULLS FIRST) AS valid_to FROM w WHERE present <> was)
+SELECT student, degree, changed_at AS valid_from, valid_to FROM k WHERE present
+"""
+
+# Lessons that cannot stay, numbered, meet the equally numbered free rooms of their degree.
+RESOLVE_ROOM_CONFLICTS = """
+WITH l AS (SELECT DISTINCT course, degree, day, lower(slot) AS slot, room, building FROM lesson
+           WHERE lower(slot) IN ('prima', 'seconda', 'terza', 'quarta')),
+o AS (SELECT DISTINCT r.name AS room, r.building, b.degree FROM room r JOIN building b ON b.name = r.building WHERE b.degree IS NOT NULL),
+f AS (SELECT l.*, EXISTS (SELECT 1 FROM o WHERE o.room = l.room AND o.building = l.building AND o.degree = l.degree) AS fits FROM l),
+s AS (SELECT *, fits AND row_number() OVER (PARTITION BY fits, room, building, day, slot ORDER BY course) = 1 AS stays FROM f),
+m AS (SELECT *, row_number() OVER (PARTITION BY degree, day, slot ORDER BY course, room, building) AS i FROM s WHERE NOT stays),
+free AS (
+  SELECT d.degree, d.day, d.slot, o.room, o.building, row_number() OVER (PARTITION BY d.degree, d.day, d.slot ORDER BY o.building, o.room) AS i
+  FROM (SELECT DISTINCT degree, day, slot FROM m) d JOIN o ON o.degree = d.degree
+  WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.stays AND s.room = o.room AND s.building = o.building AND s.day = d.day AND s.slot = d.slot))
+SELECT m.course, m.degree, m.day, m.slot, m.room, m.building, free.room IS NOT NULL AS moved, free.room AS new_room, free.building AS new_building
+FROM m LEFT JOIN free ON free.degree = m.degree AND free.day = m.day AND free.slot = m.slot AND free.i = m.i
+"""
+
+
 BY_QUERY = {
     "check_not_null": CHECK_NOT_NULL,
     "check_tax_codes": CHECK_TAX_CODES,
@@ -757,4 +791,6 @@ BY_QUERY = {
     "roll_timetable_forward": ROLL_TIMETABLE_FORWARD,
     "courses_never_held": COURSES_NEVER_HELD,
     "load_table_dumps": LOAD_TABLE_DUMPS,
+    "enrolment_periods": ENROLMENT_PERIODS,
+    "resolve_room_conflicts": RESOLVE_ROOM_CONFLICTS,
 }
