@@ -26,10 +26,10 @@ def _template(text: Column) -> Column:
     """The text's words with numbers, names and units as typed placeholders, lower case, without punctuation.
 
     A word stays one word, so positions agree with ``words(text, PUNCTUATION)``.
-    A name is a capitalised word inside a sentence.
+    Every capitalised word counts as a name, as a question's sentences may begin with one.
     """
     t = F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\x0c\r", "     ")
-    t = F.regexp_replace(t, r"\p{Lu}(?<=[\p{L}\p{N},] .)[\p{L}'’]*\p{Ll}[\p{L}'’]*", "<name>")
+    t = F.regexp_replace(t, r"\p{Lu}(?<![^ \"(\[{«“„].)[\p{L}'’]*\p{Ll}[\p{L}'’]*", "<name>")
     numbers = F.regexp_replace(t, r"(?<![^ ])[^ \p{Nd}]*+\p{Nd}[^ ]*+", "<num>")
     units = F.regexp_replace(numbers, rf"<num> (?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", "<num> <unit>")
     return words(F.lower(F.when(t.rlike(r"\p{Nd}"), units).otherwise(t)), PUNCTUATION)
