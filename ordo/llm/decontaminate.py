@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from ordo.llm.words import window_hashes, words
 
 PUNCTUATION = ".,;:!?\"()[]{}«»“”„…"
 WINDOW = 5
-MIN_COVERAGE = 0.8
+#: A text holds an item if it repeats this share of the item's words, or so many words in a row.
+MIN_COVERAGE, LONG_RUN = 0.8, 13
 #: Benchmarks of at most this many windows (16 bytes each) are sent to every executor; larger ones are joined by a shuffle.
 BROADCAST_WINDOWS = 2_000_000
 
@@ -20,6 +23,9 @@ UNITS = (
     "s sec min h second seconds minute minutes hour hours day days week weeks month months year years "
     "dollar dollars cent cents euro euros percent degree degrees mph kmh"
 ).split()
+SLOTS = ("<name>", "<num>", "<unit>")
+#: A capitalised word inside a sentence: surely a name.
+INSIDE = r"(?<=[\p{L}\p{N},] )\p{Lu}[\p{L}'’]*\p{Ll}[\p{L}'’]*"
 
 
 def _template(text: Column) -> Column:
@@ -35,69 +41,101 @@ def _template(text: Column) -> Column:
     return words(F.lower(F.when(t.rlike(r"\p{Nd}"), units).otherwise(t)), PUNCTUATION)
 
 
-def _windows(df: DataFrame, *ids: str) -> DataFrame:
-    """``pos, h``: a hash of every run of WINDOW words of the text's template; none for shorter texts."""
-    hashed = df.select(*ids, F.transform(_template(F.col("text")), lambda w: F.xxhash64(w)).alias("w"))
-    return hashed.select(*ids, F.posexplode(window_hashes("w", WINDOW)).alias("pos", "h"))
+def _written(text: Column) -> Column:
+    """The text's words as they are, in lower case and without punctuation."""
+    return words(F.lower(text), PUNCTUATION)
+
 
+def _windows(df: DataFrame, size: int, *ids: str) -> DataFrame:
+    """``pos, h``: a hash of every run of ``size`` words of the text's template; none for shorter texts.
 
-def _covered(runs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Texts and items whose ``runs`` (aligned windows) together cover enough of the item."""
+    Runs of under WINDOW words are hashed as written too, and only so if they are all placeholders, which would meet everywhere.
+    """
+    hashes = lambda found: F.transform(found, lambda w: F.xxhash64(w))
+    hashed = df.select(*ids, hashes(_template(F.col("text"))).alias("w"), hashes(_written(F.col("text"))).alias("q"))
+    if size == WINDOW:
+        return hashed.select(*ids, F.posexplode(window_hashes("w", size)).alias("pos", "h"))
+    slots = F.array(*(F.xxhash64(F.lit(x)) for x in SLOTS))
+    empty = lambda i: F.forall(F.slice("w", i + 1, size), lambda x: F.array_contains(slots, x))
+    pairs = F.arrays_zip(window_hashes("w", size).alias("template"), window_hashes("q", size).alias("written"))
+    both = F.transform(pairs, lambda x, i: F.array(x["written"], F.when(empty(i), x["written"]).otherwise(x["template"])))
+    return hashed.select(*ids, F.posexplode(both).alias("pos", "h")).withColumn("h", F.explode(F.array_distinct("h")))
+
+
+def _found(runs: DataFrame) -> DataFrame:
+    """Texts and items whose ``runs`` (alignments) hold enough of the item's ``n`` words, or many in a row."""
     return (
-        runs.groupBy("text_hash", "item").agg(F.collect_list(F.struct("shift", "at", "n_changed")).alias("runs"))
-        .join(sizes, "item")
-        .withColumn("coverage", F.size(F.array_distinct(F.flatten("runs.at"))) / F.col("n_windows"))
-        .where(F.col("coverage") >= MIN_COVERAGE)
+        runs.groupBy("text_hash", "item", "n").agg(F.collect_list(F.struct("shift", "at", "near", "n_changed")).alias("runs"))
+        .withColumn("coverage", F.size(F.array_distinct(F.flatten("runs.near"))) / F.col("n"))
+        .where((F.col("coverage") >= MIN_COVERAGE) | F.exists("runs", lambda r: _in_a_row(r["at"])))
     )
 
 
+def _in_a_row(at: Column) -> Column:
+    """Whether sorted window positions hold LONG_RUN words without a gap."""
+    more = LONG_RUN - WINDOW
+    return F.exists(F.sequence(F.lit(0), F.size(at)), lambda i: F.coalesce(F.get(at, i + more) == F.get(at, i) + more, F.lit(False)))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Texts that repeat a benchmark item: ``text_hash, item_id, coverage, n_changed``.
 
     Both sides become templates (numbers, names and units are placeholders),
     and equal windows of five words meet by hash. Windows at one distance
-    between text and item form an alignment, which counts only if its slots
-    are filled consistently: equal values of the item are equal in the text.
-    An item is found if consistent alignments cover at least 0.8 of its
-    windows. ``n_changed`` counts slot values that differ: 0 for a verbatim
-    copy, more for a re-parameterised one.
+    between text and item form an alignment. Equal words up to five words
+    away from such a window belong to it, so a changed word does not break it.
+    An alignment counts only if its slots are filled consistently: equal
+    values of the item are equal in the text. Words capitalised only where
+    sentences begin may be ordinary ones and are not held to this. More than
+    two changed values for each ordinary word are a list, not a question.
+
+    An item is found if consistent alignments hold at least 0.8 of its words
+    (``coverage``), or if one holds 13 words in a row. ``n_changed`` counts slot
+    values that differ: 0 for a verbatim copy, more for a re-parameterised one.
 
     ``text_hash`` is ``xxhash64(text)``, so repeated texts count once. Null
-    and blank texts hold nothing. Items of fewer than five words have no
-    window and are never found; items repeated with id and text count once.
+    and blank texts hold nothing. Items of fewer than five words are found
+    wherever their whole template stands; items repeated with id and text
+    count once.
     """
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
-    items = items.select(F.struct("item_id", F.xxhash64("text").alias("h")).alias("item"), "text")
-    wanted = _windows(items, "item")
-    sizes = wanted.groupBy("item").agg(F.count("*").alias("n_windows"))
-    wanted = wanted.select("item", F.col("pos").alias("at"), "h")
+    items = items.select(F.struct("item_id", F.xxhash64("text").alias("h")).alias("item"), "text", F.size(_written(F.col("text"))).alias("n"))
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
+    short = sorted(r.n for r in items.where(F.col("n").between(1, WINDOW - 1)).select("n").distinct().collect())
+    wanted = reduce(DataFrame.union, [_windows(items, WINDOW, "item", "n"), *(_windows(items.where(F.col("n") == k), k, "item", "n") for k in short)])
+    wanted = wanted.select("item", "n", F.col("pos").alias("at"), "h")
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
-    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
 
     aligned = (
-        _windows(texts, "text_hash").join(wanted, "h")
-        .groupBy("text_hash", "item", (F.col("pos") - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("at"))
+        reduce(DataFrame.union, [_windows(texts, k, "text_hash") for k in (WINDOW, *short)]).join(wanted, "h")
+        .groupBy("text_hash", "item", "n", (F.col("pos") - F.col("at")).alias("shift")).agg(F.sort_array(F.collect_set("at")).alias("at"))
+        .withColumn("near", F.expr(f"array_distinct(flatten(transform(at, p -> sequence(greatest(p - {WINDOW}, 0), least(p + {2 * WINDOW - 1}, n - 1)))))"))
     )
-    likely = _covered(aligned.withColumn("n_changed", F.lit(0)), sizes).select("text_hash", "item", F.explode("runs").alias("run"))
+    likely = _found(aligned.withColumn("n_changed", F.lit(0))).select("text_hash", "item", "n", F.explode("runs").alias("run"))
 
-    # Few texts get this far. Only their words are read again, to compare what fills the slots.
+    # Few texts get this far. Only their words are read again, to compare them with the item's.
     read = texts.join(likely.select("text_hash").distinct(), "text_hash", "left_semi").dropDuplicates(["text_hash"])
+    names = F.transform(F.regexp_extract_all("text", F.lit(INSIDE), F.lit(0)), F.lower).alias("names")
     placed = (
-        likely.select("text_hash", "item", "run.shift", "run.at")
-        .join(read.select("text_hash", words(F.col("text"), PUNCTUATION).alias("d")), "text_hash")
-        .join(items.select("item", words(F.col("text"), PUNCTUATION).alias("q"), _template(F.col("text")).alias("w")), "item")
-        .withColumn("places", F.array_distinct(F.flatten(F.transform("at", lambda p: F.sequence(p, p + (WINDOW - 1))))))
+        likely.select("text_hash", "item", "n", "run.shift", "run.at", "run.near")
+        .join(read.select("text_hash", _written(F.col("text")).alias("d"), _template(F.col("text")).alias("v")), "text_hash")
+        .join(items.select("item", _written(F.col("text")).alias("q"), _template(F.col("text")).alias("w"), names), "item")
+        .withColumn("near", F.expr("filter(near, p -> get(w, p) = get(v, p + shift) or get(q, p) = get(d, p + shift))"))
     )
     bare = lambda x: F.regexp_replace(x, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
     filled = placed.select(
-        "text_hash", "item", "shift", "at",
-        F.expr("filter(transform(places, p -> struct(get(w, p) as kind, get(q, p) as item, get(d, p + shift) as text)), x -> x.kind in ('<num>', '<name>', '<unit>'))").alias("s"),
-    ).withColumn("s", F.array_distinct(F.transform("s", lambda x: F.struct(x["kind"].alias("kind"), bare(x["item"]).alias("item"), bare(x["text"]).alias("text")))))
-    consistent = F.size("s") == F.size(F.array_distinct(F.transform("s", lambda x: F.struct(x["kind"], x["item"]))))
-    changed = F.size(F.filter("s", lambda x: x["item"] != x["text"])).alias("n_changed")
-    sure = _covered(filled.where(consistent).select("text_hash", "item", "shift", "at", changed), sizes)
-    return sure.select("text_hash", F.col("item.item_id").alias("item_id"), "coverage", F.array_max("runs.n_changed").alias("n_changed"))
+        "text_hash", "item", "n", "shift", "at", "near", "names",
+        F.expr(f"filter(transform(near, p -> struct(get(w, p) as kind, get(q, p) as item, get(d, p + shift) as text)), x -> x.kind in {SLOTS})").alias("s"),
+    )
+    filled = filled.withColumn("ordinary", F.size("near") - F.size("s")).withColumn(
+        "s", F.array_distinct(F.transform("s", lambda x: F.struct(x["kind"].alias("kind"), bare(x["item"]).alias("item"), bare(x["text"]).alias("text"))))
+    )
+    sure = F.filter("s", lambda x: (x["kind"] != "<name>") | F.array_contains("names", x["item"]))
+    consistent = F.size(sure) == F.size(F.array_distinct(F.transform(sure, lambda x: F.struct(x["kind"], x["item"]))))
+    changed = F.size(F.filter("s", lambda x: x["item"] != x["text"]))
+    kept = filled.where(consistent).withColumn("n_changed", changed).where(F.col("n_changed") <= 2 * F.col("ordinary"))
+    return _found(kept).select("text_hash", F.col("item.item_id").alias("item_id"), "coverage", F.array_max("runs.n_changed").alias("n_changed"))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
