@@ -32,7 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Thin out toxic and low-quality documents until the domains' tokens meet their target weights."""
+    """Thin out toxic and low-quality documents that hold more than their target share of tokens; clean ones all stay."""
     return mixing.draw_mix(docs, jobs.labelled_domains(spark, root, docs), jobs.DOMAIN_WEIGHTS)
 
 

@@ -76,7 +76,7 @@ def labelled_domains(spark: SparkSession, root: str, docs: DataFrame) -> DataFra
 def mix_rates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's domain posteriors, its rate, and whether the mix takes it."""
     docs = _read(spark, root, "documents")
-    return mixing.mix_documents(docs, labelled_domains(spark, root, docs), DOMAIN_WEIGHTS).drop("text_hash")
+    return mixing.mix_documents(docs, labelled_domains(spark, root, docs), DOMAIN_WEIGHTS, repeat=True).drop("text_hash")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

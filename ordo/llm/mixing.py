@@ -66,12 +66,12 @@ def _rates(p: np.ndarray, steps: list[np.ndarray], max_rate: float) -> np.ndarra
     return rate
 
 
-def fit_rates(posteriors: DataFrame, domains: list[str], weights: Mapping[str, float], max_rate: float = 1.0, steps: int = STEPS) -> DataFrame:
+def fit_rates(posteriors: DataFrame, domains: list[str], weights: Mapping[str, float], repeat: bool = False, steps: int = STEPS) -> DataFrame:
     """Add ``rate``: how often to take each document so that domain tokens meet the targets.
 
     A document adds its tokens to each domain by its posterior. The rates
     minimise the squared distance between those totals and the targets by
-    projected gradient from rate 1; the bounds 0 and ``max_rate`` are the
+    projected gradient from rate 1; the bounds of the rates are the
     projection. A step sends one small vector to the documents and sums one
     vector from them, so nothing but totals per domain reaches the driver.
     The gradient is scaled by 1 / tokens, so a long text is not moved more,
@@ -80,7 +80,9 @@ def fit_rates(posteriors: DataFrame, domains: list[str], weights: Mapping[str, f
     with which a full step is always safe.
 
     ``weights`` are the wanted shares of tokens; a domain not named gets 0.
-    The total is the largest that needs no document more than once.
+    The domain of the largest weight is kept whole and fixes the total. Domains
+    that hold less than their share are kept whole too, or, with ``repeat``,
+    get rates above 1 so that all shares are met.
     """
     k = len(domains)
     share = np.array([float(weights.get(d, 0)) for d in domains])
@@ -89,6 +91,7 @@ def fit_rates(posteriors: DataFrame, domains: list[str], weights: Mapping[str, f
     share /= share.sum()
     table = posteriors.checkpoint()
     taken: list[np.ndarray] = []
+    max_rate = 1.0
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, spread = np.zeros(k), np.zeros((k, k))
@@ -109,7 +112,11 @@ def fit_rates(posteriors: DataFrame, domains: list[str], weights: Mapping[str, f
 
     totals, spread = sums()
     if totals.sum() > 0:
-        target = share * min(h / s for h, s in zip(totals, share) if s > 0)
+        target = share * totals[share.argmax()] / share.max()
+        if not repeat:
+            target = np.minimum(target, totals)
+        elif (target > totals).any():
+            max_rate = np.inf
         everyone, best = spread, np.inf
         while (error := np.abs(totals - target).sum()) > TOLERANCE * target.sum() and len(taken) < steps:
             scale = spread if error < best else everyone
@@ -125,12 +132,13 @@ def fit_rates(posteriors: DataFrame, domains: list[str], weights: Mapping[str, f
     return table.mapInPandas(add_rate, kind)
 
 
-def mix_documents(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], seed: int = 0) -> DataFrame:
+def mix_documents(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], seed: int = 0, repeat: bool = False) -> DataFrame:
     """``doc_id, text_hash, tokens, posteriors, rate, taken`` for every document.
 
     A document is ``taken`` if a number from 0 to 1, drawn by a hash of seed,
     doc_id and text, lies below its rate; expected tokens per domain then
-    meet the targets. Null and empty texts have no tokens and the posteriors
+    meet the targets. Rates above 1, which only ``repeat`` allows, say how
+    often to take a document (see ``fit_rates``). Null and empty texts have no tokens and the posteriors
     of an empty text. Repeated rows are taken together. If ``labelled``
     (``text, domain``) holds fewer than two domains, every document is taken.
     """
@@ -140,13 +148,13 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, fl
         none = F.create_map().cast("map<string,double>")
         return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(_tokens()).cast("double").alias("tokens"), none.alias("posteriors"), F.lit(1.0).alias("rate"), F.lit(True).alias("taken"))
     domains, table = domain_posteriors(docs, model)
-    rated = fit_rates(table, domains, weights)
+    rated = fit_rates(table, domains, weights, repeat)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     posteriors = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("p")).alias("posteriors")
     return rated.select("doc_id", "text_hash", "tokens", posteriors, "rate", (draw < F.col("rate")).alias("taken"))
 
 
 def draw_mix(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], seed: int = 0) -> DataFrame:
-    """The documents that the mix takes, with all their columns."""
+    """The documents that the mix takes, with all their columns; none is repeated, so scarce domains stay below their share."""
     left = mix_documents(docs, labelled, weights, seed).where("not taken").select(F.struct("doc_id", "text_hash").alias("_left")).distinct()
     return docs.join(left, F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash")) == left["_left"], "left_anti")
