@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordo.session import checkpoint_root
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|head)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<(script|style|noscript|template|svg|textarea|iframe|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 SPACE = re.compile(r"\s+")
 
@@ -30,6 +30,14 @@ CHROME_WORDS = frozenset(
     "banner cookie cookies consent notice notices alert popup modal newsletter subscribe share sharing social related recommended "
     "comment comments disqus replies login signup search contentinfo complementary".split()
 )
+#: Parts of a class or id that speak of a page's layout, as in has-sidebar, not of what the element holds.
+LAYOUT_WORDS = frozenset("has with without no layout page content wrapper container main body".split())
+
+
+def _names_chrome(names: str) -> bool:
+    """Whether one of the names in a class, id or role marks its element as no main text."""
+    parts = (set(re.split(r"[^a-z]+", name)) for name in names.lower().strip("\"'").split())
+    return any(p & CHROME_WORDS and not p & LAYOUT_WORDS for p in parts)
 
 
 def page_lines(html: str | None) -> list[tuple[str, bool, bool]]:
@@ -37,18 +45,19 @@ def page_lines(html: str | None) -> list[tuple[str, bool, bool]]:
 
     References are decoded and white space inside a block is one space. Open
     elements end with the element around them, so missing end tags do no harm.
+    The class of a wrapper does not count against an article or main element in it.
     """
     lines: list[tuple[str, bool, bool]] = []
-    stack: list[tuple[str, bool, bool]] = []
+    stack: list[tuple[str, bool, bool, bool]] = []
     held: list[str] = []
-    article = chrome = False
+    article = chrome = named = False  # named: no main text by its class, id or role only
 
     def flush() -> None:
         if held:
             text = SPACE.sub(" ", unescape("".join(held))).strip()
             held.clear()
             if text:
-                lines.append((text, article, chrome))
+                lines.append((text, article, chrome or named))
 
     at = 0
     html = html or ""
@@ -67,14 +76,16 @@ def page_lines(html: str | None) -> list[tuple[str, bool, bool]]:
                 if stack[i][0] == tag:
                     if tag not in BLOCKS and any(x[0] in BLOCKS for x in stack[i:]):
                         break  # an inline end tag does not end blocks
-                    _, article, chrome = stack[i]
+                    _, article, chrome, named = stack[i]
                     del stack[i:]
                     break
         elif tag not in VOID and not m[4].endswith("/"):
-            stack.append((tag, article, chrome))
-            named = {w for _, v in ATTRIBUTE.findall(m[4]) for w in re.split(r"[^a-z]+", v.lower())} if m[4] else set()
-            chrome = chrome or tag in CHROME or tag == "header" and not article or bool(named & CHROME_WORDS) and tag not in ("html", "body")
-            article = article or tag in ("article", "main") or "main" in named
+            stack.append((tag, article, chrome, named))
+            outermost = tag in ("article", "main") and all(x[0] != "article" for x in stack[:-1])
+            names = [v for _, v in ATTRIBUTE.findall(m[4])] if m[4] else []
+            chrome = chrome or tag in CHROME or tag == "header" and not article
+            named = named and not outermost or tag not in ("html", "body", "head") and any(map(_names_chrome, names))
+            article = article or tag in ("article", "main") or any("main" in re.split(r"[^a-z]+", v.lower()) for v in names)
     held.append(html[at:])
     flush()
     return lines
