@@ -68,9 +68,9 @@ def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelled_domains(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
-    """``text, domain`` of the labelled documents: toxic, low_quality or clean."""
+    """``doc_id, text, domain`` of the labelled documents: toxic, low_quality or clean."""
     domain = F.expr("case when toxic = 1 then 'toxic' when quality = 0 then 'low_quality' when quality = 1 then 'clean' end")
-    return docs.select("doc_id", "text").join(_read(spark, root, "labels").select("doc_id", domain.alias("domain")).distinct(), "doc_id").select("text", "domain")
+    return docs.select("doc_id", "text").join(_read(spark, root, "labels").select("doc_id", domain.alias("domain")).distinct(), "doc_id").select("doc_id", "text", "domain")
 
 
 def mix_rates(spark: SparkSession, root: str) -> DataFrame:

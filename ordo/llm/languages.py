@@ -55,16 +55,17 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, max_documents: int = FIT_DOCUMENTS) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of rows where both are given.
+    """Learn from ``doc_id``, ``text`` and ``lang`` of rows where both are given.
 
     If there are more than ``max_documents`` rows, an even sample of about
-    that many is counted, chosen by a hash of the text. Only counts by
+    that many is counted, chosen by a hash of id and text. Only counts by
     language and n-gram bucket, or by language and script, reach the driver.
     """
-    rows = labelled.select("text", F.col("lang").cast("string").alias("label")).where("text is not null and label is not null")
+    rows = labelled.select("doc_id", "text", F.col("lang").cast("string").alias("label")).where("text is not null and label is not null")
     n = rows.count()
     if n > max_documents:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(1_000_000 * max_documents / n))
+        rows = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < round(1_000_000 * max_documents / n))
+    rows = rows.drop("doc_id")
     counts = ngrams.count_by_class(rows, _words).toPandas()
     if counts.empty:
         return LanguageModel([UNDETERMINED], np.zeros((ngrams.BUCKETS, 1), np.float32), np.ones((len(SCRIPT_NAMES), 1), bool))

@@ -24,19 +24,19 @@ TOLERANCE, STEPS = 0.005, 25
 
 
 def fit_domains(labelled: DataFrame, max_documents: int = FIT_DOCUMENTS) -> PipelineModel | None:
-    """A classifier of texts learned from ``text`` and ``domain``; None if there are fewer than two domains.
+    """A classifier of texts learned from ``doc_id``, ``text`` and ``domain``; None if there are fewer than two domains.
 
     Texts are bags of hashed words and runs of other characters. Beyond
     ``max_documents`` rows, an even sample of about that many is used,
-    chosen by a hash of the text.
+    chosen by a hash of id and text, so copies are thinned like other rows.
     """
-    rows = labelled.select("text", "domain").where("domain is not null")
+    rows = labelled.select("doc_id", "text", "domain").where("domain is not null")
     found = rows.groupBy("domain").count().collect()
     n = sum(r["count"] for r in found)
     if len(found) < 2:
         return None
     if n > max_documents:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(1_000_000 * max_documents / n))
+        rows = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < round(1_000_000 * max_documents / n))
     return Pipeline(stages=[
         StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 13, binary=True),
@@ -140,7 +140,7 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, fl
     meet the targets. Rates above 1, which only ``repeat`` allows, say how
     often to take a document (see ``fit_rates``). Null and empty texts have no tokens and the posteriors
     of an empty text. Repeated rows are taken together. If ``labelled``
-    (``text, domain``) holds fewer than two domains, every document is taken.
+    (``doc_id, text, domain``) holds fewer than two domains, every document is taken.
     """
     checkpoint_root(docs.sparkSession)
     model = fit_domains(labelled)

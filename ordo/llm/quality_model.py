@@ -126,22 +126,22 @@ def fit_additive(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
 
 
 def fit_quality(labelled: DataFrame, max_documents: int = FIT_DOCUMENTS) -> AdditiveModel:
-    """Learn from ``text`` and ``quality`` (1 or 0) of ``labelled``; rows with a null label are ignored.
+    """Learn from ``doc_id``, ``text`` and ``quality`` (1 or 0) of ``labelled``; rows with a null label are ignored.
 
     Beyond ``max_documents`` rows, an even sample of about that many is used,
-    chosen by a hash of the text. Only their features reach the driver.
+    chosen by a hash of id and text, so copies are thinned like other rows. Only their features reach the driver.
     Without labels, or with one kind only, every text gets the same score.
     """
-    rows = labelled.select("text", F.col("quality").cast("double").alias("y")).where("quality is not null")
+    rows = labelled.select("doc_id", "text", F.col("quality").cast("double").alias("y")).where("quality is not null")
     n = rows.count()
     if n > max_documents:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(1_000_000 * max_documents / n))
+        rows = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < round(1_000_000 * max_documents / n))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield pd.DataFrame({"y": b["y"], "x": [text_features(t) for t in b["text"]]})
 
-    found = rows.mapInPandas(run, "y double, x array<double>").toPandas()
+    found = rows.select("text", "y").mapInPandas(run, "y double, x array<double>").toPandas()
     found = found.assign(key=found["x"].map(tuple)).sort_values(["key", "y"])  # the same sums whatever order rows arrive in
     x = np.array(found["x"].tolist(), dtype=float).reshape(-1, len(FEATURES))
     return fit_additive(x, found["y"].to_numpy(float))

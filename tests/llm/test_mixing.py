@@ -11,7 +11,7 @@ from ordo.llm import mixing
 def test_scarce_domains_do_not_shrink_the_mix(spark):
     rows = [(i, f"river stone {i % 7} under light {i % 11} garden" + (" blorp blorp" if i % 40 == 0 else "")) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    labelled = docs.select("text", F.when(F.col("doc_id") % 40 == 0, "rude").otherwise("plain").alias("domain"))
+    labelled = docs.select("doc_id", "text", F.when(F.col("doc_id") % 40 == 0, "rude").otherwise("plain").alias("domain"))
     weights = {"plain": 0.8, "rude": 0.2}
     assert mixing.draw_mix(docs, labelled, weights).count() > 390
     got = mixing.mix_documents(docs, labelled, weights, repeat=True).collect()
