@@ -6,10 +6,12 @@ parameters used in production, and returns one row per record.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordo.llm import decontaminate, languages, licenses, mixing, pages, personal_data, quality_model, quality_rules, shards, simhash
+from ordo.llm import collocations, decontaminate, languages, licenses, mixing, pages, personal_data, quality_model, quality_rules, shards, simhash, tokens
 from ordo.session import new_run_dir
 from ordo.sources.tables import table_path
 
@@ -106,3 +108,17 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = _read(spark, root, "documents")
     found = languages.detect_languages(docs, languages.fit_languages(docs.where(_part(4) != 2)), spans=True)
     return found.select("doc_id", (_part(4) == 2).alias("held_out"), "lang_pred", "score", "spans")
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all texts as token ids to compressed shards; returns each document's place and checksum as read back.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return tokens.read_token_spans(tokens.write_token_shards(_read(spark, root, "documents"), new_run_dir(spark, "token_shards"), vocabulary))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.best_phrases(_read(spark, root, "documents"))
