@@ -26,12 +26,12 @@ class Repair(NamedTuple):
     turns: DataFrame
 
 
-def _marks(turns: list, known: frozenset) -> tuple[str, str]:
+def _marks(turns: list) -> tuple[str, str]:
     """Role initials and faults of consecutive turns: ``b`` blank, ``d`` repeats an earlier turn, ``t`` ends too early, ``.`` fine."""
     seen, faults = set(), []
-    for i, (role, text) in enumerate(turns):
+    for role, text in turns:
         said = text.strip(BLANK)
-        again = i in known or (role, text) in seen
+        again = (role, text) in seen
         seen.add((role, text))
         faults.append("b" if not said else "d" if again else "." if said[-1] in ".!?" else "t")
     return "".join(role[:1] or " " for role, _ in turns), "".join(faults)
@@ -39,12 +39,17 @@ def _marks(turns: list, known: frozenset) -> tuple[str, str]:
 
 def _report(pieces: list) -> dict:
     """Counts, cost and edits of one conversation from the marks of its pieces, in order."""
-    initials, faults = "".join(p["initials"] for p in pieces), "".join(p["faults"] for p in pieces)
+    marks = [list(p["faults"]) for p in pieces]
+    for p, faults in zip(pieces, marks):
+        for i in () if p["again"] is None else p["again"]:  # a blank turn stays one
+            faults[i] = "b" if faults[i] == "b" else "d"
+    marks = ["".join(x) for x in marks]
+    initials, faults = "".join(p["initials"] for p in pieces), "".join(marks)
     numbered = [p for p in pieces if p["n_numbers"]]
     joined = sum(a["last"] == b["first"] for a, b in zip(numbered, numbered[1:]))
     gaps = numbered[-1]["last"] - numbered[0]["first"] + 1 - sum(p["n_numbers"] for p in numbered) + joined if numbered else 0
     signs = str.maketrans("bdt", "!!~")
-    cost, edits = repair_roles([(p["initials"], p["faults"].translate(signs)) for p in pieces])
+    cost, edits = repair_roles([(p["initials"], x.translate(signs)) for p, x in zip(pieces, marks)])
     return {
         "gaps": gaps, "blank": faults.count("b"), "duplicate": faults.count("d"), "truncated": faults.count("t"),
         "illegal": sum(a + b not in LEGAL for a, b in zip(initials, initials[1:])), "cost": cost, "audit": "".join(e for _, e in edits),
@@ -91,16 +96,15 @@ def repair_conversations(turns: DataFrame) -> Repair:
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
-            for conv_id, piece, turns, again in zip(b["conv_id"], b["piece"], b["turns"], b["again"]):
+            for conv_id, piece, turns in zip(b["conv_id"], b["piece"], b["turns"]):
                 numbers = [int(x["turn"]) for x in turns if not pd.isna(x["turn"])]
-                initials, faults = _marks([(x["role"], x["text"]) for x in turns], frozenset(() if again is None else again))
+                initials, faults = _marks([(x["role"], x["text"]) for x in turns])
                 out.append((conv_id, piece, initials, faults, len(set(numbers)), numbers[0] if numbers else None, numbers[-1] if numbers else None))
             yield pd.DataFrame(out, columns=["conv_id", "piece", "initials", "faults", "n_numbers", "first", "last"], dtype=object)
 
-    marked = pieces.join(earlier, "at", "left").select("conv_id", "piece", "turns", "again").mapInPandas(
-        mark, f"conv_id {key}, piece int, initials string, faults string, n_numbers bigint, first bigint, last bigint"
-    )
-    whole = marked.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("piece", "initials", "faults", "n_numbers", "first", "last"))).alias("pieces"))
+    marked = pieces.select("conv_id", "piece", "turns").mapInPandas(mark, f"conv_id {key}, piece int, initials string, faults string, n_numbers bigint, first bigint, last bigint")
+    marked = marked.withColumn("at", F.struct("conv_id", "piece")).join(earlier, "at", "left")
+    whole = marked.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("piece", "initials", "faults", "n_numbers", "first", "last", "again"))).alias("pieces"))
 
     def repair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
