@@ -18,8 +18,8 @@ from ordo.llm.wavelet import WaveletMatrix
 END = 0
 #: A shard is written once it holds this many ids, so a task needs memory for about one.
 SHARD_TOKENS = 4_000_000
-#: Words whose ids a process keeps at hand.
-KNOWN_WORDS = 1_000_000
+#: A process keeps the ids of words at hand whose characters add up to this.
+KNOWN_CHARACTERS = 10_000_000
 WORD_START = re.compile(r" (?=\S)")
 
 
@@ -38,6 +38,8 @@ class TextEncoder:
         self.by_word = self.tokenizer.normalizer is None and type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel"
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}  # the ids of a space and a word
+        self.openings: dict[str, bytes] = {}  # the ids of words that begin a text
+        self.held = 0
         self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # one character of a byte-level token is one byte
         for token, i in self.tokenizer.get_vocab().items():
             self.lengths[i] = len(token)
@@ -45,9 +47,18 @@ class TextEncoder:
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _learn(self, words: list[str]) -> None:
+    def _make_room(self, characters: int) -> None:
+        self.held += characters
+        if self.held > KNOWN_CHARACTERS:
+            self.known.clear()
+            self.openings.clear()
+            self.held = characters
+
+    def _learn(self, words: set[str]) -> None:
         """Encode new words in one go, and cut the ids where the words end."""
-        ids = self._whole("".join(" " + w for w in words))
+        joined = "".join(" " + w for w in words)
+        self._make_room(len(joined))
+        ids = self._whole(joined)
         ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(w.encode()) + 1 for w in words])) + 1
         data = ids.tobytes()
         self.known.update((w, data[4 * i : 4 * j]) for w, i, j in zip(words, [0, *ends.tolist()], ends.tolist()))
@@ -57,16 +68,18 @@ class TextEncoder:
         if not self.by_word or any(x in text for x in self.special):
             return self._whole(text)
         first, *words = text.split(" ")
-        new = set(words).difference(self.known)
-        if any(not w or w[0].isspace() for w in new):  # white space before a space belongs to the word before
-            first, *words = WORD_START.split(text)
-            new = set(words).difference(self.known)
-        if new:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-                new = set(words)
-            self._learn(list(new))
-        return np.concatenate([self._whole(first), np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)])
+        found = list(map(self.known.get, words))
+        if None in found:
+            if any(not w or w[0].isspace() for w, x in zip(words, found) if x is None):  # white space before a space belongs to the word before
+                first, *words = WORD_START.split(text)
+            self._learn(set(words).difference(self.known))
+            found = list(map(self.known.get, words))
+            if None in found:  # known words made room for new ones
+                return self._whole(text)
+        if first not in self.openings:
+            self._make_room(len(first))
+            self.openings[first] = self._whole(first).tobytes()
+        return np.frombuffer(self.openings[first] + b"".join(found), np.uint32)
 
 
 _encoders: dict[str, TextEncoder] = {}

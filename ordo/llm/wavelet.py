@@ -31,13 +31,14 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         n = len(ids)
+        width = max(1, int(ids.max()).bit_length()) if n else 1
+        ids = ids.astype(np.uint16 if width <= 16 else np.uint32)
         planes = []
-        for level in reversed(range(max(1, int(ids.max()).bit_length()) if n else 1)):
-            bits = (ids >> level & 1).astype(bool)
-            padded = np.zeros(-(-n // BLOCK) * BLOCK, bool)
-            padded[:n] = bits
-            planes.append(np.packbits(padded, bitorder="little"))
-            ids = np.concatenate([ids[~bits], ids[bits]])
+        for level in reversed(range(width)):
+            bits = np.zeros(-(-n // BLOCK) * BLOCK, bool)
+            bits[:n] = ids & ids.dtype.type(1 << level)
+            planes.append(np.packbits(bits, bitorder="little"))
+            ids = np.concatenate([ids.take(np.flatnonzero(~bits[:n])), ids.take(np.flatnonzero(bits))])
         return cls(n, planes)
 
     def to_bytes(self) -> bytes:
