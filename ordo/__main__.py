@@ -14,10 +14,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from ordo.plans import audits, changes, dumps, history, orders, planning, queries, repairs
+from ordo.plans import audits, changes, dumps, exams, history, orders, planning, profiling, queries, repairs
 from ordo.streaming import jobs as streams
 
-MODULES = (audits, queries, planning, changes, history, repairs, dumps, orders, streams)
+MODULES = (audits, queries, planning, exams, profiling, changes, history, repairs, dumps, orders, streams)
 
 JOB_NAMES = (
     "check_not_null", "check_tax_codes", "check_emails", "check_phones", "check_min_values", "check_addresses",
@@ -37,6 +37,7 @@ JOB_NAMES = (
     "lineitem_key_repeats", "orders_without_lines", "line_nation_mismatch", "supplier_day_clashes",
     "weekly_calendar", "degree_room_supply", "roll_timetable_forward", "courses_never_held", "load_table_dumps",
     "enrolment_periods", "nightly_change_set", "consistent_timetable", "resolve_room_conflicts",
+    "insert_enrolments", "audit_after_changes", "exam_days", "find_candidate_keys", "find_references",
 )
 
 

@@ -37,6 +37,18 @@ def keys_of(df: DataFrame, cols: Sequence[str], as_cols: Sequence[str] | None =
     return df.select(*[F.col(c).alias(a) for c, a in zip(cols, as_cols)]).where(_all_not_null(as_cols)).distinct()
 
 
+def found_keys(table: DataFrame, cols: Sequence[str], batch: DataFrame, as_cols: Sequence[str] | None = None) -> DataFrame:
+    """Those distinct keys of ``table`` that ``batch`` names, under the names that it has there.
+
+    The table is filtered by the batch before anything is aggregated, so for a
+    batch small enough to be broadcast the table is only read, not shuffled.
+    """
+    cols = _cols(cols)
+    as_cols = _cols(as_cols) if as_cols is not None else cols
+    keys = table.select(*[F.col(c).alias(a) for c, a in zip(cols, as_cols)])
+    return keys.join(batch.select(*as_cols).distinct(), as_cols, "left_semi").distinct()
+
+
 def delete_keys(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows of ``table`` not matching ``keys`` on ``on`` (rows with a null key part never match)."""
     return table.join(keys, on=_cols(on), how="left_anti")
@@ -46,17 +58,6 @@ def matching_rows(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataF
     return table.join(keys, on=_cols(on), how="left_semi")
 
 
-def set_null_where(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """Null ``column`` where its value is among ``keys`` (one column named like ``column``).
-
-    The ON DELETE SET NULL action; the row itself stays.
-    """
-    hit = keys.select(F.col(keys.columns[0]).alias(column)).distinct().withColumn("_hit", F.lit(True))
-    cols = [F.when(F.col("_hit"), F.lit(None).cast(table.schema[column].dataType)).otherwise(F.col(column)).alias(column)
-            if c == column else F.col(c) for c in table.columns]
-    return table.join(hit, on=column, how="left").select(*cols)
-
-
 def rename_values(table: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     """Replace values of ``column`` found in ``mapping`` (columns ``old``, ``new``); others stay.
 
@@ -74,22 +75,6 @@ def orphaned_parents(touched: DataFrame, remaining_children: DataFrame, fk: str,
     return touched.select(F.col(touched.columns[0]).alias(parent_key)).distinct().join(left, parent_key, "left_anti")
 
 
-def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str], watched: Sequence[str]) -> DataFrame:
-    """Keys whose watched columns differ between two versions of a table (``IS DISTINCT FROM``).
-
-    Returns the key with ``old_<c>`` and ``new_<c>`` for each watched column;
-    nulls compare equal, so null to null is no change. Keys present on one side
-    only are not changes of a row and are left out.
-    """
-    key, watched = _cols(key), _cols(watched)
-    o = old.select(*key, *[F.col(c).alias(f"old_{c}") for c in watched])
-    n = new.select(*key, *[F.col(c).alias(f"new_{c}") for c in watched])
-    differs = F.lit(False)
-    for c in watched:
-        differs = differs | ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
-    return o.join(n, on=key, how="inner").where(differs)
-
-
 def changed_keys(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys whose set of distinct rows differs between two versions of a table, with ``change``.
 
@@ -137,16 +122,16 @@ def batch_rejects(table: DataFrame, batch: DataFrame, rules: BatchRules, unit: S
     if rules.row_rules:
         frames.append(batch.select(*unit, F.explode(failing_rules(rules.row_rules)).alias("reason")))
     frames.append(batch.where(~_all_not_null(key)).select(*unit, F.lit("key_null").alias("reason")))
-    frames.append(batch.join(keys_of(table, key), key, "left_semi").select(*unit, F.lit("key_exists").alias("reason")))
+    frames.append(batch.join(found_keys(table, key, batch), key, "left_semi").select(*unit, F.lit("key_exists").alias("reason")))
     repeated = batch.where(_all_not_null(key)).groupBy(*key).count().where("count > 1").drop("count")
     frames.append(batch.join(repeated, key, "left_semi").select(*unit, F.lit("key_repeated").alias("reason")))
     for c in rules.unique:
-        frames.append(batch.join(keys_of(table, [c]), [c], "left_semi").select(*unit, F.lit(f"{c}_exists").alias("reason")))
+        frames.append(batch.join(found_keys(table, [c], batch), [c], "left_semi").select(*unit, F.lit(f"{c}_exists").alias("reason")))
         rep = batch.where(F.col(c).isNotNull()).groupBy(c).count().where("count > 1").drop("count")
         frames.append(batch.join(rep, [c], "left_semi").select(*unit, F.lit(f"{c}_repeated").alias("reason")))
     for cols, parent, pcols in rules.references:
         cols = _cols(cols)
-        dangling = batch.where(_all_not_null(cols)).join(keys_of(parent, pcols, cols), cols, "left_anti")
+        dangling = batch.where(_all_not_null(cols)).join(found_keys(parent, pcols, batch, cols), cols, "left_anti")
         frames.append(dangling.select(*unit, F.lit(",".join(cols) + "_unknown").alias("reason")))
     out = frames[0]
     for f in frames[1:]:
@@ -312,7 +297,9 @@ def fold_moves(pairs: DataFrame, requests: DataFrame, partitions: int | None = N
     ).unionByName(
         requests.select("student", F.lit(1).alias("kind"), "requested_at", "request_id", "from_degree", "to_degree")
     )
-    spread = events.repartition(partitions, "student") if partitions else events.repartition("student")
+    # On a struct, so that this shuffle is not left out as done by joins before it: they may have dealt the two parts differently.
+    key = F.struct("student")
+    spread = events.repartition(partitions, key) if partitions else events.repartition(key)
     ordered = spread.sortWithinPartitions("student", "kind", "requested_at", "request_id")
     return ordered.mapInPandas(_fold_moves, FOLD_SCHEMA)
 
@@ -367,7 +354,8 @@ def delete_cascade(tables: Mapping[str, DataFrame], references: Sequence[Referen
     a doomed row blocks that row's roots, and a blocked root is withdrawn
     whole: none of its dependants change. Each step is a join of a table with
     the distinct doomed keys of its parent, which the planner broadcasts when
-    they are few; nothing is collected to the driver.
+    they are few; nothing is collected to the driver. Doomed and blocked keys
+    are checkpointed, so every output starts from them.
 
     Restrictions are judged on the tables before the delete: a referencing
     row blocks even if another cascade path in the same delete would remove
@@ -386,7 +374,7 @@ def delete_cascade(tables: Mapping[str, DataFrame], references: Sequence[Referen
             if parent != table:
                 continue
             cols, pcols = list(cols), list(pcols)
-            keys = rows.select(*[F.col(p).alias(c) for p, c in zip(pcols, cols)], "_root").where(_all_not_null(cols)).distinct()
+            keys = rows.select(*[F.col(p).alias(c) for p, c in zip(pcols, cols)], "_root").where(_all_not_null(cols)).distinct().checkpoint()
             if action == "restrict":
                 blocked_parts.append(tables[child].join(keys, cols, "inner").select("_root"))
                 continue
@@ -400,7 +388,7 @@ def delete_cascade(tables: Mapping[str, DataFrame], references: Sequence[Referen
         blocked = blocked_parts[0]
         for b in blocked_parts[1:]:
             blocked = blocked.unionByName(b)
-        blocked = blocked.distinct()
+        blocked = blocked.distinct().checkpoint()
     else:
         blocked = spark.createDataFrame([], root_keys.select(tag).schema)
 

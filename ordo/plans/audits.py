@@ -182,12 +182,18 @@ def find_stale_enrolment_counts(degree: DataFrame, enrolment: DataFrame) -> Data
 
 # ---------------------------------------------------------------- the full audit
 
+#: Rules that look at one row at a time.
+ROW_FAMILIES = ("not_null", "tax_code", "email", "phone", "min_values", "address", "slot", "person_name", "max_length", "pk_null")
+
+
 def audit(tables: Tables) -> DataFrame:
     """Every integrity rule of the timetable as one violation table (repeats stay)."""
-    row_families = [
-        "not_null", "tax_code", "email", "phone", "min_values", "address", "slot", "person_name", "max_length", "pk_null",
-    ]
-    frames = [value_violations(tables, row_families)]
+    return union_all([value_violations(tables, ROW_FAMILIES), relation_violations(tables)])
+
+
+def relation_violations(tables: Tables) -> DataFrame:
+    """The rules that compare rows with each other or with other tables."""
+    frames = []
     for t in TIMETABLE:
         frames.append(checks.repeated_key_violations(tables[t], t, PRIMARY_KEYS[t], SCHEMAS[t]))
     frames.append(unique_value_violations(tables))

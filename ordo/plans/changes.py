@@ -20,6 +20,7 @@ from ordo.functions import formats
 from ordo.functions.scalar import parse_day
 from ordo.operators import changes as ch
 from ordo.operators.checks import any_rule_fails, failing_rules, value_rule
+from ordo.operators.joins import split_join
 from ordo.plans import catalog
 from ordo.plans.audits import audit, find_double_bookings
 from ordo.operators.checks import foreign_key_violations
@@ -210,12 +211,15 @@ def rekey_students_change(t: Tables) -> Change:
     """Upper-case student tax codes that only fail their format by case, in student and enrolment.
 
     A mapping is withdrawn when its new code is already a student's or a
-    teacher's tax code.
+    teacher's tax code, or when another code would become the same one.
     """
     codes = ch.keys_of(t["student"], ["tax_code"])
     fixable = codes.where(~formats.is_tax_code("tax_code") & formats.is_tax_code(F.upper("tax_code")))
     mapping = fixable.select(F.col("tax_code").alias("old"), F.upper("tax_code").alias("new"))
-    taken = ch.keys_of(t["student"], ["tax_code"], ["new"]).unionByName(ch.keys_of(t["teacher"], ["tax_code"], ["new"])).distinct()
+    taken = (
+        ch.found_keys(t["student"], ["tax_code"], mapping, ["new"]).union(ch.found_keys(t["teacher"], ["tax_code"], mapping, ["new"]))
+        .union(mapping.groupBy("new").count().where("count > 1").select("new")).distinct()
+    )
     flagged = mapping.join(taken.withColumn("_taken", F.lit(True)), "new", "left").select(
         F.col("old").alias("old_tax_code"), F.col("new").alias("new_tax_code"), F.col("_taken").isNull().alias("applied")
     )
@@ -289,13 +293,15 @@ def enrol_new_students_change(t: Tables, intake: DataFrame) -> Change:
     row_rules = [value_rule("missing_value", c, lambda v: F.lit(True), "is missing", null_passes=False) for c in required]
     row_rules += catalog.rules_for("student", ["tax_code", "email", "person_name"])
     row_rules.append(value_rule("student_no_format", "student_no", lambda v: formats.is_digits(v) & v.try_cast("bigint").isNotNull(), "is not a registration number"))
-    rows = intake.withColumn("_no", F.col("student_no").try_cast("bigint"))
+    # Numbers compare as numbers ('0105' is '105'), other text as typed.
+    same_no = F.when(formats.is_digits("student_no"), F.regexp_replace("student_no", "^0+(?=[0-9])", "")).otherwise(F.col("student_no"))
+    rows = intake.withColumn("_no", F.col("student_no").try_cast("bigint")).withColumn("_typed", same_no)
 
     per_row = rows.select("tax_code", F.explode(failing_rules(row_rules)).alias("reason"))
-    people = ch.keys_of(t["student"], ["tax_code"]).unionByName(ch.keys_of(t["teacher"], ["tax_code"]))
-    mails = ch.keys_of(t["student"], ["email"]).unionByName(ch.keys_of(t["teacher"], ["email"]))
-    numbers = ch.keys_of(t["student"], ["student_no"], ["_no"])
-    degrees = ch.keys_of(t["degree"], ["name"], ["degree"])
+    people = ch.found_keys(t["student"], ["tax_code"], rows).union(ch.found_keys(t["teacher"], ["tax_code"], rows))
+    mails = ch.found_keys(t["student"], ["email"], rows).union(ch.found_keys(t["teacher"], ["email"], rows))
+    numbers = ch.found_keys(t["student"], ["student_no"], rows, ["_no"])
+    degrees = ch.found_keys(t["degree"], ["name"], rows, ["degree"])
 
     def shared(col: str) -> DataFrame:
         owners = rows.where(F.col(col).isNotNull() & F.col("tax_code").isNotNull()).select(col, "tax_code").distinct()
@@ -304,7 +310,7 @@ def enrol_new_students_change(t: Tables, intake: DataFrame) -> Change:
 
     differing = (
         rows.groupBy("tax_code")
-        .agg(F.count_distinct(F.struct("first_name", "last_name", "email", "student_no")).alias("_variants"))
+        .agg(F.count_distinct(F.struct("first_name", "last_name", "email", "_typed")).alias("_variants"))
         .where("_variants > 1")
         .select("tax_code")
     )
@@ -314,7 +320,7 @@ def enrol_new_students_change(t: Tables, intake: DataFrame) -> Change:
         rows.join(mails, "email", "left_semi").select("tax_code", F.lit("email_taken").alias("reason")),
         rows.join(numbers, "_no", "left_semi").select("tax_code", F.lit("student_no_taken").alias("reason")),
         shared("email").withColumn("reason", F.lit("email_shared")),
-        shared("student_no").withColumn("reason", F.lit("student_no_shared")),
+        shared("_typed").withColumn("reason", F.lit("student_no_shared")),
         rows.join(degrees, "degree", "left_anti").select("tax_code", F.lit("unknown_degree").alias("reason")),
         differing.withColumn("reason", F.lit("inconsistent_rows")),
     ]
@@ -345,15 +351,54 @@ def enrol_new_students_change(t: Tables, intake: DataFrame) -> Change:
     return Change(tables, decided.select("intake_id", "accepted"), {"rejected_intake": rejected})
 
 
+# ---------------------------------------------------------------- new enrolments
+
+def insert_enrolments_change(t: Tables, log: DataFrame) -> Change:
+    """Add the pairs that the feed's inserts ask for, in order of time; refuse those that break a rule of the table.
+
+    Outcomes, the first that applies: 'null' (no degree), 'format' (of the
+    tax code or the degree's name), 'student' or 'degree' (unknown), 'exists'
+    (enrolled already, or by an earlier change), else 'added'. A repeated
+    change counts once. The tables are filtered by the batch before they are
+    joined, and of equal pairs only the first change is looked for, so a pair
+    asked for a million times is no more work than another.
+    """
+    checkpoint_root(log.sparkSession)
+    batch = log.where("op = 'insert'").dropDuplicates(["change_id"]).select("change_id", "changed_at", "student", F.col("new_degree").alias("degree"))
+    known = lambda table, key, col, flag: ch.found_keys(t[table], [key], batch, [col]).withColumn(flag, F.lit(True))
+    judged = split_join(batch, known("student", "tax_code", "student", "_student"), ["student"], "left")
+    judged = split_join(judged, known("degree", "name", "degree", "_degree"), ["degree"], "left")
+    bad_format = ~formats.passes(formats.is_tax_code("student")) | ~formats.within_length("degree")
+    fault = (
+        F.when(F.col("degree").isNull(), "null").when(bad_format, "format")
+        .when(F.col("_student").isNull(), "student").when(F.col("_degree").isNull(), "degree")
+    )
+    judged = judged.select("change_id", "changed_at", "student", "degree", fault.alias("outcome"))
+    pair = ["student", "degree"]
+    first = judged.where("outcome is null").groupBy(*pair).agg(F.min(F.struct("changed_at", "change_id")).alias("_first"))
+    first = first.join(ch.found_keys(t["enrolment"], pair, batch), pair, "left_anti")
+    added = F.col("_first.change_id") == F.col("change_id")
+    judged = split_join(judged, first, pair, "left").select(
+        "change_id", *pair, F.coalesce("outcome", F.when(added, F.lit("added")), F.lit("exists")).alias("outcome")
+    ).checkpoint()
+    new = judged.where("outcome = 'added'").select(*pair)
+    tables = {
+        "enrolment": t["enrolment"].unionByName(new),
+        "degree": ch.apply_deltas(t["degree"], new.select("degree", F.lit(1).alias("delta")), "name", "n_enrolled"),
+    }
+    return Change(tables, judged, {"rejected_enrolments": judged.where("outcome <> 'added'")})
+
+
 # ---------------------------------------------------------------- transfers
 
 def transfer_students_change(t: Tables, transfers: DataFrame) -> Change:
     """Move enrolments between degrees in request order, refusing moves that cannot apply.
 
     Checks that do not depend on earlier moves (target missing, equal to the
-    source, or no degree) are joins. The rest depend on each student's state,
-    so the student's pairs and remaining requests are folded in order; this
-    runs in parallel across students. Accepted moves lower the source count
+    source, or no degree) are joins, and so are all checks of students with one
+    request left. Where several are left, they depend on each other, so the
+    student's pairs and requests are folded in order; this runs in parallel
+    across students. Accepted moves lower the source count
     and raise the target count by one.
     """
     checkpoint_root(transfers.sparkSession)
@@ -364,11 +409,24 @@ def transfer_students_change(t: Tables, transfers: DataFrame) -> Change:
     live = req.where(statically_ok).drop("_known")
     dead = req.where(~F.coalesce(statically_ok, F.lit(False))).select("request_id", F.lit(False).alias("accepted"))
 
-    movers = live.select("student").where(F.col("student").isNotNull()).distinct()
-    folded = ch.fold_moves(pairs.join(movers, "student", "left_semi"), live).checkpoint()
-    decisions = folded.where(F.col("request_id").isNotNull()).select("request_id", "accepted").unionByName(dead)
-    enrolment = pairs.join(movers, "student", "left_anti").unionByName(
-        folded.where(F.col("degree").isNotNull()).select("student", "degree")
+    counts = live.where(F.col("student").isNotNull()).groupBy("student").count()
+    movers = counts.where("count > 1").select("student")
+    folded = ch.fold_moves(pairs.join(movers, "student", "left_semi"), live.join(movers, "student", "left_semi")).checkpoint()
+
+    # A student's only request depends on no other one: it applies if the student is in the one degree and not in the other.
+    single = live.join(counts.where("count = 1").select("student"), "student", "left_semi")
+    held = ch.found_keys(pairs, ["student", "degree"], single.select("student", F.col("from_degree").alias("degree")).union(single.select("student", "to_degree")))
+    source = held.select("student", F.col("degree").alias("from_degree"), F.lit(True).alias("_in"))
+    target = held.select("student", F.col("degree").alias("to_degree"), F.lit(True).alias("_there"))
+    single = single.join(source, ["student", "from_degree"], "left").join(target, ["student", "to_degree"], "left").withColumn("accepted", F.col("_in").isNotNull() & F.col("_there").isNull()).checkpoint()
+    gone = single.where("accepted").select("student", F.col("from_degree").alias("degree"))
+
+    decisions = folded.where(F.col("request_id").isNotNull()).select("request_id", "accepted").unionByName(single.select("request_id", "accepted")).unionByName(dead)
+    decisions = decisions.unionByName(live.where(F.col("student").isNull()).select("request_id", F.lit(False).alias("accepted")))
+    enrolment = (
+        pairs.join(movers, "student", "left_anti").join(gone, ["student", "degree"], "left_anti")
+        .unionByName(single.where("accepted").select("student", F.col("to_degree").alias("degree")))
+        .unionByName(folded.where(F.col("degree").isNotNull()).select("student", "degree"))
     )
     moved = live.join(decisions.where("accepted"), "request_id", "left_semi")
     deltas = moved.select(F.col("from_degree").alias("degree"), F.lit(-1).alias("delta")).unionByName(
@@ -544,6 +602,11 @@ def enrol_new_students(spark: SparkSession, root: str) -> DataFrame:
     return publish_change(spark, "enrol_new_students", enrol_new_students_change(t, t["student_intake"]))
 
 
+def insert_enrolments(spark: SparkSession, root: str) -> DataFrame:
+    t = _load(spark, root, ("enrolment_log", "enrolment", "student", "degree"))
+    return publish_change(spark, "insert_enrolments", insert_enrolments_change(t, t["enrolment_log"]))
+
+
 def transfer_students(spark: SparkSession, root: str) -> DataFrame:
     t = _load(spark, root, ("transfers", "enrolment", "degree"))
     return publish_change(spark, "transfer_students", transfer_students_change(t, t["transfers"]))

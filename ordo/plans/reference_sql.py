@@ -401,7 +401,8 @@ WHERE EXISTS (SELECT 1 FROM enrolment e WHERE e.student = s.tax_code AND e.degre
 REKEY_STUDENTS = f"""
 SELECT DISTINCT tax_code AS old_tax_code, upper(tax_code) AS new_tax_code,
        NOT (upper(tax_code) IN (SELECT tax_code FROM student WHERE tax_code IS NOT NULL)
-            OR upper(tax_code) IN (SELECT tax_code FROM teacher WHERE tax_code IS NOT NULL)) AS applied
+            OR upper(tax_code) IN (SELECT tax_code FROM teacher WHERE tax_code IS NOT NULL)
+            OR upper(tax_code) IN (SELECT upper(tax_code) FROM student WHERE tax_code <> upper(tax_code) GROUP BY 1 HAVING count(DISTINCT tax_code) > 1)) AS applied
 FROM student
 WHERE tax_code IS NOT NULL AND NOT regexp_full_match(tax_code, '{TAX_CODE_RE}') AND regexp_full_match(upper(tax_code), '{TAX_CODE_RE}')
 """
@@ -539,7 +540,8 @@ INGEST_TIMETABLE = _union([_ingest(t) for t in REQUIRED])
 
 # New students: applicants are refused whole when any of their rows breaks a rule.
 ENROL_NEW_STUDENTS = f"""
-WITH r AS (SELECT *, TRY_CAST(student_no AS BIGINT) AS no FROM student_intake),
+WITH r AS (SELECT *, TRY_CAST(student_no AS BIGINT) AS no,
+       CASE WHEN regexp_full_match(student_no, '[0-9]+') THEN regexp_replace(student_no, '^0+([0-9])', '\\1') ELSE student_no END AS typed FROM student_intake),
      refused AS (
        SELECT tax_code FROM r WHERE tax_code IS NULL OR first_name IS NULL OR last_name IS NULL OR email IS NULL OR student_no IS NULL
          OR {_bad_tax('tax_code')} OR {_bad_email('email')} OR {_bad_name('first_name')} OR {_bad_name('last_name')}
@@ -550,13 +552,25 @@ WITH r AS (SELECT *, TRY_CAST(student_no AS BIGINT) AS no FROM student_intake),
          OR no IN (SELECT student_no FROM student WHERE student_no IS NOT NULL)
        UNION SELECT tax_code FROM r WHERE email IN (
          SELECT email FROM r WHERE email IS NOT NULL AND tax_code IS NOT NULL GROUP BY email HAVING count(DISTINCT tax_code) > 1)
-       UNION SELECT tax_code FROM r WHERE student_no IN (
-         SELECT student_no FROM r WHERE student_no IS NOT NULL AND tax_code IS NOT NULL GROUP BY student_no HAVING count(DISTINCT tax_code) > 1)
+       UNION SELECT tax_code FROM r WHERE typed IN (
+         SELECT typed FROM r WHERE typed IS NOT NULL AND tax_code IS NOT NULL GROUP BY typed HAVING count(DISTINCT tax_code) > 1)
        UNION SELECT tax_code FROM r WHERE degree IS NULL OR degree NOT IN (SELECT name FROM degree WHERE name IS NOT NULL)
-       UNION SELECT tax_code FROM r GROUP BY tax_code HAVING count(DISTINCT (first_name, last_name, email, student_no)) > 1)
+       UNION SELECT tax_code FROM r GROUP BY tax_code HAVING count(DISTINCT (first_name, last_name, email, typed)) > 1)
 SELECT intake_id, tax_code IS NOT NULL AND tax_code NOT IN (SELECT tax_code FROM refused WHERE tax_code IS NOT NULL) AS accepted FROM r
 """
 
+# New enrolments from the feed's inserts: the first rule that one breaks, else the first change of its pair adds it.
+INSERT_ENROLMENTS = f"""
+WITH b AS (SELECT DISTINCT ON (change_id) change_id, changed_at, student, new_degree AS degree FROM enrolment_log WHERE op = 'insert'),
+     f AS (SELECT *, CASE WHEN degree IS NULL THEN 'null' WHEN {_bad_tax('student')} OR length(degree) > 100 THEN 'format'
+             WHEN student NOT IN (SELECT tax_code FROM student WHERE tax_code IS NOT NULL) THEN 'student'
+             WHEN degree NOT IN (SELECT name FROM degree WHERE name IS NOT NULL) THEN 'degree'
+             WHEN (student, degree) IN (SELECT (student, degree) FROM enrolment) THEN 'exists' END AS fault FROM b)
+SELECT change_id, student, degree, coalesce(fault,
+         CASE WHEN row_number() OVER (PARTITION BY student, degree, fault ORDER BY changed_at, change_id) = 1 THEN 'added' ELSE 'exists' END) AS outcome
+FROM f
+"""
+
 # Lesson moves: the first outcome that applies, judged against the lessons before any move.
 REASSIGN_LESSON_ROOMS = """
 WITH m AS (
@@ -723,6 +737,7 @@ FROM m LEFT JOIN free ON free.degree = m.degree AND free.day = m.day AND free.sl
 
 
 BY_QUERY = {
+    "insert_enrolments": INSERT_ENROLMENTS,
     "check_not_null": CHECK_NOT_NULL,
     "check_tax_codes": CHECK_TAX_CODES,
     "check_emails": CHECK_EMAILS,

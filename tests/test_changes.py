@@ -104,11 +104,6 @@ def test_rename_degree_everywhere_or_nowhere(t):
     assert set(dict(rows(withdrawn.result)).values()) == {0}
 
 
-def test_set_null_frees_buildings(spark, t):
-    freed = ch.set_null_where(t["building"], "degree", spark.createDataFrame([("Lettere",)], "degree string"))
-    assert rows(freed.select("name", "degree")) == [("Edificio A", "Ingegneria"), ("Edificio B", None), ("Edificio C", None)]
-
-
 # ---------------------------------------------------------------- lesson moves
 
 MOVES = [
@@ -171,12 +166,36 @@ def test_enrol_new_students_all_or_nothing_per_applicant(spark, t):
     assert "person_name" in reasons[11] and "missing_value" in reasons[12]
 
 
-def test_registration_numbers_of_applicants_compare_as_typed(spark, t):
+def test_registration_numbers_of_applicants_compare_as_numbers(spark, t):
     s = TS(2026, 5, 1)
-    # Made-up applicants: the second typed a space, which only makes its own row invalid.
-    intake = [(1, s, "NEWAAA00A01A001A", "Anna", "Alfa", "anna@uni.example", "905", "Ingegneria"), (2, s, "NEWBBB00A01A001B", "Bruno", "Beta", "bruno@uni.example", " 905", "Ingegneria")]
+    # Made-up applicants: 0905 is 905, for two people as for one; a space only spoils the row that has it.
+    person = lambda i, code, name, no, degree="Ingegneria": (i, s, code, name, "Alfa", f"{name.lower()}@uni.example", no, degree)
+    intake = [
+        person(1, "NEWAAA00A01A001A", "Anna", "905"), person(2, "NEWBBB00A01A001B", "Bruno", "0905"),
+        person(3, "NEWCCC00A01A001C", "Cesare", "0907"), person(4, "NEWCCC00A01A001C", "Cesare", "907", "Lettere"),
+        person(5, "NEWDDD00A01A001D", "Dario", "908"), person(6, "NEWEEE00A01A001E", "Elisa", " 908"),
+    ]
     c = plans.enrol_new_students_change(t, spark.createDataFrame(intake, SCHEMAS["student_intake"]))
-    assert dict(rows(c.result)) == {1: True, 2: False}
+    assert dict(rows(c.result)) == {1: False, 2: False, 3: True, 4: True, 5: True, 6: False}
+
+
+def test_codes_that_would_become_one_are_left_alone(spark, t):
+    # Made-up students, two of them with spellings of one code.
+    added = [("newaaa00a01a001a", "A", "A", "a", 21), ("NEWaaa00a01a001a", "B", "B", "b", 22), ("newbbb00a01a001b", "C", "C", "c", 23)]
+    tables = {**t, "student": t["student"].union(spark.createDataFrame(added, SCHEMAS["student"]))}
+    got = {r.old_tax_code: r.applied for r in plans.rekey_students_change(tables).result.collect()}
+    assert got == {"newaaa00a01a001a": False, "NEWaaa00a01a001a": False, "newbbb00a01a001b": True}
+
+
+def test_adding_enrolments_again_adds_nothing(spark, t):
+    at = TS(2026, 5, 1)
+    log = [(i, at, "insert", "STDEEE00A01A001E", None, d) for i, d in enumerate(["Fisica", "Fisica", "Storia", None])] + [(9, at, "delete", "STDAAA00A01A001A", "Ingegneria", None)]
+    feed = spark.createDataFrame(log + log[:1], SCHEMAS["enrolment_log"])
+    c = plans.insert_enrolments_change(t, feed)
+    assert dict((r.change_id, r.outcome) for r in c.result.collect()) == {0: "added", 1: "exists", 2: "degree", 3: "null"}
+    assert c.tables["enrolment"].count() == t["enrolment"].count() + 1
+    again = plans.insert_enrolments_change({**t, **c.tables}, feed)
+    assert again.result.where("outcome = 'added'").count() == 0
 
 
 # ---------------------------------------------------------------- transfers against a brute-force fold
@@ -305,13 +324,6 @@ def test_ingest_laws(spark, sf001):
     assert lesson_back.exceptAll(t["lesson"]).count() == 0 and t["lesson"].exceptAll(lesson_back).count() == 0
 
 
-def test_changed_rows_treat_null_as_a_value(spark):
-    old = spark.createDataFrame([("a", "x"), ("b", None), ("c", "y"), ("d", None)], "k string, v string")
-    new = spark.createDataFrame([("a", "x"), ("b", None), ("c", None), ("d", "z"), ("e", "w")], "k string, v string")
-    got = sorted(tuple(r) for r in ch.changed_rows(old, new, ["k"], ["v"]).collect())
-    assert got == [("c", "y", None), ("d", None, "z")]
-
-
 def test_except_distinct_is_set_difference(spark):
     from ordo.operators.setops import except_distinct
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import fixture as fx
 from ordo.operators.changes import changed_keys
@@ -85,6 +87,18 @@ def test_a_night_and_its_change_set(spark, t):
     assert [r.room for r in listed.extras["new_rows_lesson"].collect()] == ["Aula 1"]
 
 
+def test_violations_that_a_night_adds_or_removes(spark, t):
+    dirty = {**t, "student": t["student"].union(t["student"].limit(1))}  # a repeated row is no violation here
+    after, _ = changes.run_night(dirty, *requests(spark))
+    bad = [("bruno", "Fisica"), (BRUNO, "Storia")]  # a code in another format, an unknown degree; one student has no enrolment left
+    after["enrolment"] = after["enrolment"].where(F.col("student") != CARLA).union(spark.createDataFrame(bad, SCHEMAS["enrolment"]))
+    count = lambda tables: Counter(tuple(r)[:4] for r in audit({n: df.distinct() for n, df in tables.items()}).collect())
+    before, now = count(dirty), count(after)
+    want = {(*k, before[k], now[k]) for k in before.keys() | now.keys() if before[k] != now[k]}
+    assert want and {tuple(r) for r in history.compare_violations(dirty, after).collect()} == want
+    assert history.compare_violations(t, t).count() == 0
+
+
 def test_consistent_rows_count_under_the_first_rule_they_break(spark, t):
     teachers = [(*r[:4], "12") if r[0] == fx.T4 else r for r in fx.TEACHERS]  # a bad phone: two courses lose their teacher
     mail = {CARLA: fx.TEACHERS[1][3], BRUNO: fx.TEACHERS[3][3]}  # only the first teacher is still there to collide with

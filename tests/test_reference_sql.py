@@ -9,7 +9,7 @@ import pytest
 from compare import diff, duck, sql_rows
 from ordo.plans.reference_sql import BY_QUERY
 
-MODULES = ("ordo.plans.audits", "ordo.plans.queries", "ordo.plans.orders", "ordo.plans.changes", "ordo.plans.planning", "ordo.plans.dumps", "ordo.plans.history", "ordo.plans.repairs", "ordo.streaming.jobs")
+MODULES = ("ordo.plans.audits", "ordo.plans.queries", "ordo.plans.orders", "ordo.plans.changes", "ordo.plans.planning", "ordo.plans.profiling", "ordo.plans.exams", "ordo.plans.dumps", "ordo.plans.history", "ordo.plans.repairs", "ordo.streaming.jobs")
 
 
 def job(name: str):
