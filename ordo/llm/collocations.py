@@ -93,7 +93,8 @@ def _count_portion(lang: str, texts: list[str], sizes: tuple[int, ...], chosen:
     if sizes == (1,):
         phrases.append("")
         counts.append([inside.sum()])
-    return pd.DataFrame({"lang": lang, "phrase": phrases, "n": np.concatenate(counts) if counts else np.array([], np.int64)})
+    n = np.concatenate(counts) if counts else np.array([], np.int64)
+    return pd.DataFrame({"lang": np.full(len(n), lang, dtype=object), "phrase": np.array(phrases, dtype=object), "n": n}, dtype=object).astype({"n": np.int64})
 
 
 def count_phrases(docs: DataFrame, sizes: tuple[int, ...], chosen: Chosen | None = None, least: int = MIN_COUNT) -> DataFrame:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import struct
+from itertools import product
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordo.llm.words import window_hashes, words
+from ordo.operators.joins import split_join
 
 PUNCTUATION = ".,;:!?\"()[]{}«»“”„…"
 WINDOW = 5
+#: No line of fewer than WINDOW ordinary words is as long as this.
+SHORT_CHARACTERS = 1000
 #: A text holds an item if it repeats this share of the item's words, or so many words in a row.
 MIN_COVERAGE, LONG_RUN = 0.8, 13
 #: Benchmarks of at most this many windows (16 bytes each) are sent to every executor; larger ones are joined by a shuffle.
@@ -46,20 +51,36 @@ def _written(text: Column) -> Column:
     return words(F.lower(text), PUNCTUATION)
 
 
-def _windows(df: DataFrame, size: int, *ids: str) -> DataFrame:
-    """``pos, h``: a hash of every run of ``size`` words of the text's template; none for shorter texts.
+def _hash_of(words: tuple[str, ...]) -> int:
+    """What ``xxhash64`` gives for the hashes of some words."""
+    signed = lambda h: h - (1 << 64) if h >> 63 else h
+    seed = 42
+    for w in words:
+        seed = xxhash.xxh64_intdigest(struct.pack("<q", signed(xxhash.xxh64_intdigest(w.encode(), 42))), seed)
+    return signed(seed)
 
-    Runs of under WINDOW words are hashed as written too, and only so if they are all placeholders, which would meet everywhere.
+
+#: Hashes of windows that hold nothing but placeholders and would meet everywhere.
+EMPTY = [_hash_of(words) for words in product(SLOTS, repeat=WINDOW)]
+
+
+def _windows(df: DataFrame, *ids: str) -> DataFrame:
+    """``pos, h``: a hash of every run of WINDOW words of the text's template; none for shorter texts.
+
+    Runs of placeholders alone are hashed as written.
     """
-    hashes = lambda found: F.transform(found, lambda w: F.xxhash64(w))
-    hashed = df.select(*ids, hashes(_template(F.col("text"))).alias("w"), hashes(_written(F.col("text"))).alias("q"))
-    if size == WINDOW:
-        return hashed.select(*ids, F.posexplode(window_hashes("w", size)).alias("pos", "h"))
-    slots = F.array(*(F.xxhash64(F.lit(x)) for x in SLOTS))
-    empty = lambda i: F.forall(F.slice("w", i + 1, size), lambda x: F.array_contains(slots, x))
-    pairs = F.arrays_zip(window_hashes("w", size).alias("template"), window_hashes("q", size).alias("written"))
-    both = F.transform(pairs, lambda x, i: F.array(x["written"], F.when(empty(i), x["written"]).otherwise(x["template"])))
-    return hashed.select(*ids, F.posexplode(both).alias("pos", "h")).withColumn("h", F.explode(F.array_distinct("h")))
+    hashed = df.select(*ids, "text", F.transform(_template(F.col("text")), lambda w: F.xxhash64(w)).alias("w")).withColumn("h", window_hashes("w", WINDOW))
+    bare = F.exists("h", lambda h: h.isin(EMPTY))
+    hashed = hashed.withColumn("w", F.when(bare, F.transform(_written(F.col("text")), lambda w: F.xxhash64(w)))).withColumn("w", F.when(F.col("w").isNotNull(), window_hashes("w", WINDOW)))
+    told = F.when(F.col("w").isNull(), F.col("h")).otherwise(F.zip_with("h", "w", lambda h, w: F.when(h.isin(EMPTY), w).otherwise(h)))
+    return hashed.select(*ids, F.posexplode(told).alias("pos", "h"))
+
+
+def _short_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Items of fewer than WINDOW words that fill a line of a text: ``text_hash, item, coverage, n_changed``."""
+    written = F.array_join(_written(F.col("text")), " ")
+    lines = texts.select("text_hash", F.explode(F.split("text", "[\n\r]+")).alias("text")).where(F.length("text") < SHORT_CHARACTERS)
+    return lines.select("text_hash", written.alias("line")).join(items.select("item", written.alias("line")), "line").select("text_hash", "item", F.lit(1.0).alias("coverage"), F.lit(0).alias("n_changed")).distinct()
 
 
 def _found(runs: DataFrame) -> DataFrame:
@@ -94,28 +115,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     values that differ: 0 for a verbatim copy, more for a re-parameterised one.
 
     ``text_hash`` is ``xxhash64(text)``, so repeated texts count once. Null
-    and blank texts hold nothing. Items of fewer than five words are found
-    wherever their whole template stands; items repeated with id and text
-    count once.
+    and blank texts hold nothing. Items of fewer than five words are ordinary
+    phrases in most texts; they are found only as written, and where they fill
+    a line. Items repeated with id and text count once.
     """
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
     items = items.select(F.struct("item_id", F.xxhash64("text").alias("h")).alias("item"), "text", F.size(_written(F.col("text"))).alias("n"))
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
-    short = sorted(r.n for r in items.where(F.col("n").between(1, WINDOW - 1)).select("n").distinct().collect())
-    wanted = reduce(DataFrame.union, [_windows(items, WINDOW, "item", "n"), *(_windows(items.where(F.col("n") == k), k, "item", "n") for k in short)])
-    wanted = wanted.select("item", "n", F.col("pos").alias("at"), "h")
+    short = items.where(F.col("n").between(1, WINDOW - 1))
+    wanted = _windows(items, "item", "n").select("item", "n", F.col("pos").alias("at"), "h")
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
 
     aligned = (
-        reduce(DataFrame.union, [_windows(texts, k, "text_hash") for k in (WINDOW, *short)]).join(wanted, "h")
+        _windows(texts, "text_hash").join(wanted, "h")
         .groupBy("text_hash", "item", "n", (F.col("pos") - F.col("at")).alias("shift")).agg(F.sort_array(F.collect_set("at")).alias("at"))
         .withColumn("near", F.expr(f"array_distinct(flatten(transform(at, p -> sequence(greatest(p - {WINDOW}, 0), least(p + {2 * WINDOW - 1}, n - 1)))))"))
     )
     likely = _found(aligned.withColumn("n_changed", F.lit(0))).select("text_hash", "item", "n", F.explode("runs").alias("run"))
 
     # Few texts get this far. Only their words are read again, to compare them with the item's.
-    read = texts.join(likely.select("text_hash").distinct(), "text_hash", "left_semi").dropDuplicates(["text_hash"])
+    read = split_join(texts, likely.select("text_hash").distinct(), ["text_hash"]).dropDuplicates(["text_hash"])
     names = F.transform(F.regexp_extract_all("text", F.lit(INSIDE), F.lit(0)), F.lower).alias("names")
     placed = (
         likely.select("text_hash", "item", "n", "run.shift", "run.at", "run.near")
@@ -135,7 +155,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     consistent = F.size(sure) == F.size(F.array_distinct(F.transform(sure, lambda x: F.struct(x["kind"], x["item"]))))
     changed = F.size(F.filter("s", lambda x: x["item"] != x["text"]))
     kept = filled.where(consistent).withColumn("n_changed", changed).where(F.col("n_changed") <= 2 * F.col("ordinary"))
-    return _found(kept).select("text_hash", F.col("item.item_id").alias("item_id"), "coverage", F.array_max("runs.n_changed").alias("n_changed"))
+    found = _found(kept).select("text_hash", "item", "coverage", F.array_max("runs.n_changed").alias("n_changed"))
+    if not short.isEmpty():
+        found = found.union(_short_leaks(texts, short))
+    return found.select("text_hash", F.col("item.item_id").alias("item_id"), "coverage", "n_changed")
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -143,13 +166,16 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Rows that share a doc_id are one document.
     """
-    leaks = find_leaks(docs, benchmark)
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash")).join(leaks, "text_hash").groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("coverage").alias("coverage"), F.max("n_changed").alias("n_changed")
+    leaks = find_leaks(docs, benchmark).groupBy("text_hash").agg(
+        F.collect_set("item_id").alias("item_ids"), F.max("coverage").alias("coverage"), F.max("n_changed").alias("n_changed")
+    )
+    return split_join(docs.select("doc_id", F.xxhash64("text").alias("text_hash")), leaks, ["text_hash"]).groupBy("doc_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"), F.max("coverage").alias("coverage"), F.max("n_changed").alias("n_changed")
     )
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that repeat no benchmark item, with all their columns; null texts stay."""
-    leaks = find_leaks(docs, benchmark).select(F.col("text_hash").alias("_leak")).distinct()
-    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["_leak"], "left_anti")
+    leaks = find_leaks(docs, benchmark).select(F.struct("text_hash").alias("_leak")).distinct()
+    # On a struct, so that Spark may split the copies of one text, or the many without text, over tasks.
+    return docs.join(leaks, F.struct(F.xxhash64(docs["text"]).alias("text_hash")) == leaks["_leak"], "left_anti")

@@ -7,6 +7,7 @@ from collections.abc import Collection, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ FIT_DOCUMENTS = 20_000
 SWITCH = 12.0
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
+#: Texts scored at a time.
+ROWS = 500
 
 #: First code points of script ranges and the script that starts there.
 SCRIPTS = (
@@ -117,17 +120,21 @@ def _tokens(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     return [w for w, _ in found], [s for _, s in found]
 
 
-def _main_languages(m: LanguageModel, texts: list[str | None], spans: bool) -> Iterator[tuple[str, float, list]]:
-    """Main language, its share of letters and, if asked for, the spans of each text."""
+def _main_languages(m: LanguageModel, texts: list[str | None], spans: bool, known_scripts: bool = False) -> Iterator[tuple[str, float, list]]:
+    """Main language, its share of letters and, if asked for, the spans of each text.
+
+    With ``known_scripts``, a text has no language if most of its letters are of scripts that no learned language uses.
+    """
     split = [_tokens(t or "") if spans else (_words(t or ""), None) for t in texts]
     codes, distinct = pd.factorize(np.array([w for words, _ in split for w in words], dtype=object))
     table = m.scores(list(distinct)) if len(distinct) else None
     letters = np.array([sum(map(str.isalpha, w)) for w in distinct])
+    strange = letters * ~m.uses[_scripts(list(distinct))].any(axis=1) if known_scripts and len(distinct) else np.zeros(len(distinct))
     at = 0
     for words, places in split:
         own = codes[at : at + len(words)]
         at += len(words)
-        if not len(own) or not (size := letters[own]).any():
+        if not len(own) or not (size := letters[own]).any() or 2 * strange[own].sum() > size.sum():
             yield UNDETERMINED, 0.0, []
             continue
         path = best_path(table[own])
@@ -140,9 +147,9 @@ def _main_languages(m: LanguageModel, texts: list[str | None], spans: bool) -> I
         yield m.languages[top], float(share[top] / share.sum()), runs
 
 
-def _pieces(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        yield from (b.iloc[at : at + rows].reset_index(drop=True) for at in range(0, len(b), rows))
+        yield from (b.iloc[at : at + ROWS].reset_index(drop=True) for at in range(0, len(b), ROWS))
 
 
 def detect_languages(docs: DataFrame, model: LanguageModel, spans: bool = True) -> DataFrame:
@@ -168,12 +175,19 @@ def detect_languages(docs: DataFrame, model: LanguageModel, spans: bool = True)
 
 
 def keep_languages(docs: DataFrame, model: LanguageModel, accepted: Collection[str] | None = None) -> DataFrame:
-    """The documents, with all their columns, whose main language is accepted: by default any that the model knows."""
+    """The documents, with all their columns, whose main language is accepted: by default any that the model knows.
+
+    Texts that are null or have no letter go, and so do those written mostly
+    in scripts that no learned language uses. Repeated rows are judged alike.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     wanted = frozenset(model.languages if accepted is None else accepted) - {UNDETERMINED}
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in _pieces(batches):
-            yield b[[lang in wanted for lang, _, _ in _main_languages(shared.value, list(b["text"]), False)]]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:  # Arrow keeps every value of the other columns as it is
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):
+                b = batch.slice(at, ROWS)
+                texts = b.column(b.schema.get_field_index("text")).to_pylist()
+                yield b.filter(pa.array([lang in wanted for lang, _, _ in _main_languages(shared.value, texts, False, known_scripts=True)], pa.bool_()))
 
-    return docs.mapInPandas(run, docs.schema)
+    return docs.mapInArrow(run, docs.schema)

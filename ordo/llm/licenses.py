@@ -11,6 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 _GNU = "is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License"
+_KINDS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 #: License and wording of its usual notices, file headers and own text; more can be passed to the operator.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -26,12 +27,6 @@ NOTICES = (
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("CC0-1.0", "Released under CC0 1.0"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("ISC", "Licensed under the ISC License"),
@@ -48,8 +43,16 @@ NOTICES = (
     ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    *((f"{kind}GPL-{v}.0", f"Licensed under the {kind}GPLv{v}") for kind, v in (("", 2), ("", 3), ("L", 3), ("A", 3))),
+    *((f"EPL-{v}", f"Eclipse Public License {sign}{v}") for v in ("1.0", "2.0") for sign in ("", "v")),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Unlicense", "Released under the Unlicense"),
+    *((f"CC-{kind}-{v}", f"Licensed under CC {kind} {v}") for kind in _KINDS for v in ("2.0", "2.5", "3.0", "4.0")),
+    *((f"CC-{kind}-{v}", f"This work is licensed under a Creative Commons {name} {v} License") for kind, name in _KINDS.items() for v in ("3.0", "4.0")),
 )
-CUE = re.compile(r"licen[cs]ed?\b|copyright|creative commons|\bspdx|\bcc0|permission (?:is hereby granted|to use)|redistribution and use in source", re.I)
+CUE = re.compile(r"licen[cs]ed?\b|\bunlicense\b|public domain|\b[al]?gplv[23]\b|copyright|creative commons|\bspdx|\bcc0|permission (?:is hereby granted|to use)|redistribution and use in source", re.I)
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 #: Words of templates that tell no license from another.
 PLAIN = frozenset(

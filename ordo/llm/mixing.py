@@ -19,8 +19,8 @@ from ordo.session import checkpoint_root
 
 #: The classifier is fitted on about this many labelled documents at most.
 FIT_DOCUMENTS = 20_000
-#: Steps end when the totals are this close to the targets, as a share of them, or after STEPS.
-TOLERANCE, STEPS = 0.005, 25
+#: Steps end when the totals are this close to the targets, as a share of them, or when so many in a row bring them no closer.
+TOLERANCE, PATIENCE = 0.005, 8
 
 
 def fit_domains(labelled: DataFrame, max_documents: int = FIT_DOCUMENTS) -> PipelineModel | None:
@@ -66,7 +66,7 @@ def _rates(p: np.ndarray, steps: list[np.ndarray], max_rate: float) -> np.ndarra
     return rate
 
 
-def fit_rates(posteriors: DataFrame, domains: list[str], weights: Mapping[str, float], repeat: bool = False, steps: int = STEPS) -> DataFrame:
+def fit_rates(posteriors: DataFrame, domains: list[str], weights: Mapping[str, float], repeat: bool = False) -> DataFrame:
     """Add ``rate``: how often to take each document so that domain tokens meet the targets.
 
     A document adds its tokens to each domain by its posterior. The rates
@@ -80,9 +80,10 @@ def fit_rates(posteriors: DataFrame, domains: list[str], weights: Mapping[str, f
     with which a full step is always safe.
 
     ``weights`` are the wanted shares of tokens; a domain not named gets 0.
-    The domain of the largest weight is kept whole and fixes the total. Domains
-    that hold less than their share are kept whole too, or, with ``repeat``,
-    get rates above 1 so that all shares are met.
+    The domain of the largest weight is kept whole and fixes the total. With
+    ``repeat`` rates may exceed 1, so that all shares are met. Without it no
+    document counts more than once, and domains that hold less than their
+    share are kept whole. Steps go on until the targets are met or come no closer.
     """
     k = len(domains)
     share = np.array([float(weights.get(d, 0)) for d in domains])
@@ -91,7 +92,7 @@ def fit_rates(posteriors: DataFrame, domains: list[str], weights: Mapping[str, f
     share /= share.sum()
     table = posteriors.checkpoint()
     taken: list[np.ndarray] = []
-    max_rate = 1.0
+    max_rate = np.inf if repeat else 1.0
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, spread = np.zeros(k), np.zeros((k, k))
@@ -115,11 +116,10 @@ def fit_rates(posteriors: DataFrame, domains: list[str], weights: Mapping[str, f
         target = share * totals[share.argmax()] / share.max()
         if not repeat:
             target = np.minimum(target, totals)
-        elif (target > totals).any():
-            max_rate = np.inf
-        everyone, best = spread, np.inf
-        while (error := np.abs(totals - target).sum()) > TOLERANCE * target.sum() and len(taken) < steps:
+        everyone, best, idle = spread, np.inf, 0
+        while (error := np.abs(totals - target).sum()) > TOLERANCE * target.sum() and idle < PATIENCE:
             scale = spread if error < best else everyone
+            idle = 0 if error < 0.99 * best else idle + 1
             best = min(best, error)
             taken.append(np.linalg.pinv(scale + 1e-3 * everyone) @ (totals - target))
             totals, spread = sums()

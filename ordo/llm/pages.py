@@ -8,14 +8,17 @@ from html import unescape
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordo.operators.joins import split_join
 from ordo.session import checkpoint_root
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<(script|style|noscript|template|svg|textarea|iframe|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 SPACE = re.compile(r"\s+")
+#: A line that so many different pages of a host have may be the site's, not the page's.
+SITE_PAGES = 3
 
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
@@ -30,8 +33,8 @@ CHROME_WORDS = frozenset(
     "banner cookie cookies consent notice notices alert popup modal newsletter subscribe share sharing social related recommended "
     "comment comments disqus replies login signup search contentinfo complementary".split()
 )
-#: Parts of a class or id that speak of a page's layout, as in has-sidebar, not of what the element holds.
-LAYOUT_WORDS = frozenset("has with without no layout page content wrapper container main body".split())
+#: Parts of a class or id that say what a page has, as in has-sidebar, not what the element is.
+LAYOUT_WORDS = frozenset("has with without no".split())
 
 
 def _names_chrome(names: str) -> bool:
@@ -126,6 +129,11 @@ def _signature(line: str) -> int:
     return xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
+def _place(url: Column) -> Column:
+    """Host and path of a URL."""
+    return F.regexp_replace(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", "")
+
+
 def nearest_urls(pages: DataFrame) -> DataFrame:
     """``page, nearest``: for each URL the one beside it in URL order on its host that shares the longer start.
 
@@ -133,8 +141,7 @@ def nearest_urls(pages: DataFrame) -> DataFrame:
     so a host with a third of all pages spans many tasks. Only the first and
     last URL of each piece are looked at together.
     """
-    url = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", "")
-    pieces = pages.select(F.struct(url.alias("u"), "page_id").alias("page")).distinct().repartitionByRange("page").withColumn("piece", F.spark_partition_id()).checkpoint()
+    pieces = pages.select(F.struct(_place(F.col("url")).alias("u"), "page_id").alias("page")).distinct().repartitionByRange("page").withColumn("piece", F.spark_partition_id()).checkpoint()
     inside = Window.partitionBy("piece").orderBy("page")
     beside = pieces.select("*", F.lag("page").over(inside).alias("before"), F.lead("page").over(inside).alias("after"))
     ends = Window.orderBy("piece")
@@ -146,42 +153,54 @@ def nearest_urls(pages: DataFrame) -> DataFrame:
     return near.select(F.col("page.page_id").alias("page_id"), F.when(both("after") > both("before"), F.col("after")).otherwise(F.coalesce("before", "after"))["page_id"].alias("nearest"))
 
 
+def _site_lines(lines: DataFrame) -> DataFrame:
+    """``page_id, common``: the lines of each page that at least three different pages of its host have.
+
+    ``lines`` has ``page_id, host, theirs``. Copies of a page count once, so what they repeat is not taken for the site's.
+    """
+    told = lines.groupBy("host", F.xxhash64("theirs").alias("copy")).agg(F.first("theirs").alias("theirs"))
+    often = told.select("host", F.explode(F.array_distinct("theirs")).alias("line")).groupBy("host", "line").count().where(F.col("count") >= SITE_PAGES).drop("count")
+    each = lines.select("page_id", "host", F.explode(F.array_distinct("theirs")).alias("line"))
+    return split_join(each, often, ["host", "line"]).groupBy("page_id").agg(F.collect_list("line").alias("common"))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_shared``: the main text of every page, its blocks joined by line ends.
 
-    Each page is compared with the page of the nearest URL on its host: lines
+    Each page is compared with the page of the nearest URL on its host. Lines
     on a longest common subsequence of both are what the site repeats, and
-    go. The markup then settles what a comparison of texts cannot. Lines
-    inside an article or main element are kept though a neighbour has them
+    go if a third page has them too; two pages may just tell the same story.
+    The markup then settles what a comparison of texts cannot. Lines inside an article or main element are kept though other pages have them
     too, as copied articles do; lines that markup names as menu, footer,
     advert, form, notice or comments go though their text differs from page
     to page. ``n_shared`` counts the lines found on both pages.
 
     Null, empty or textless pages give an empty text. A page alone on its
-    host has nothing to be compared with. If almost all of a page without an
-    article is shared (a copy), nothing of it is. Rows repeated under one
-    page_id are compared with the same neighbour and each return a row. Only
-    ``page_id``, ``url`` and ``html`` are read.
+    host has nothing to be compared with. Copies of a page count as one. Rows
+    repeated under one page_id are compared with the same neighbour and each
+    return a row. Only ``page_id``, ``url`` and ``html`` are read.
     """
     checkpoint_root(pages.sparkSession)
     key = pages.schema["page_id"].dataType.simpleString()
 
     def signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"nearest": b["page_id"], "theirs": [[_signature(x) for x, _, _ in page_lines(h)] for h in b["html"]]})
+            yield pd.DataFrame({"page_id": b["page_id"], "host": b["host"], "theirs": [[_signature(x) for x, _, _ in page_lines(h)] for h in b["html"]]})
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             texts, counts = [], []
-            for html, theirs in zip(b["html"], b["theirs"]):
+            for html, theirs, common in zip(b["html"], b["theirs"], b["common"]):
                 lines = page_lines(html)
-                shared = shared_lines([_signature(x) for x, _, _ in lines], [] if theirs is None else theirs.tolist())
-                body = [(len(x), s) for (x, _, chrome), s in zip(lines, shared) if not chrome]
-                copy = sum(n for n, s in body if s) > 0.9 * sum(n for n, _ in body)
-                texts.append("\n".join(x for (x, article, chrome), s in zip(lines, shared) if not chrome and (article or copy or not s)))
+                signed = [_signature(x) for x, _, _ in lines]
+                shared = shared_lines(signed, [] if theirs is None else theirs.tolist())
+                site = set() if common is None else set(common.tolist())
+                texts.append("\n".join(x for (x, article, chrome), s, sign in zip(lines, shared, signed) if not chrome and (article or not (s and sign in site))))
                 counts.append(sum(shared))
             yield pd.DataFrame({"page_id": b["page_id"], "url": b["url"], "text": texts, "n_shared": counts})
 
-    lines = pages.select("page_id", "html").mapInPandas(signatures, f"nearest {key}, theirs array<bigint>").dropDuplicates(["nearest"])
-    theirs = nearest_urls(pages).join(lines, "nearest").select("page_id", "theirs").dropDuplicates(["page_id"])
-    return pages.select("page_id", "url", "html").join(theirs, "page_id", "left").mapInPandas(extract, f"page_id {key}, url string, text string, n_shared int")
+    host = F.substring_index(_place(F.col("url")), "/", 1).alias("host")
+    lines = pages.select("page_id", host, "html").mapInPandas(signatures, f"page_id {key}, host string, theirs array<bigint>").dropDuplicates(["page_id"]).checkpoint()
+    theirs = nearest_urls(pages).join(lines.select(F.col("page_id").alias("nearest"), "theirs"), "nearest").select("page_id", "theirs").dropDuplicates(["page_id"])
+    compared = theirs.join(_site_lines(lines), "page_id")  # a page with neither loses no line
+    return pages.select("page_id", "url", "html").join(compared, "page_id", "left").mapInPandas(extract, f"page_id {key}, url string, text string, n_shared int")

@@ -19,11 +19,10 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
-#: What may be an identifier: a token with a digit or an at sign.
-CANDIDATE = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*[0-9@][^\x20\x09-\x0D]*")
+#: What may be an identifier: a token with a digit or an at sign, and groups of digits that follow it.
+CANDIDATE = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*[0-9@][^\x20\x09-\x0D]*(?:\x20[0-9][0-9().-]+(?![^\x20\x09-\x0D.,;:!?]))*")
 EDGE = re.compile(r"^[^\w+@]+|[^\w]+$")
 
-ROUNDS = 3
 #: A pattern is trusted if it holds at least this many different known instances ...
 MIN_INSTANCES = 5
 #: ... and they make up this share of all that it holds.
@@ -65,6 +64,16 @@ def find_formats(text: str | None) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
+def _words_before(text: str, at: int) -> list[str]:
+    """The two words before a place, in lower case; fewer at the start of a text."""
+    reach = 40
+    while True:
+        found = TOKEN.findall(text[max(0, at - reach) : at])
+        if len(found) > 2 or reach >= at:  # the first of them may be cut
+            return [w.lower() for w in found[-2:]]
+        reach *= 2
+
+
 def _contexts(text: str, known: list[tuple[int, int, str]]) -> Iterator[dict]:
     """Each known or possible identifier with the two words before it."""
     covered = [(a, b) for a, b, _ in known]
@@ -77,16 +86,16 @@ def _contexts(text: str, known: list[tuple[int, int, str]]) -> Iterator[dict]:
         if k < len(covered) and covered[k][0] < b:
             continue
         core = EDGE.sub("", m.group())
-        if len(core) > 3 and len(core) <= 100:
+        if len(core) > 3:
             a += m.group().index(core)
             places.append((a, a + len(core), None))
     for a, b, kind in places:
-        before = TOKEN.findall(text[max(0, a - 80) : a].lower())[-2:]
+        before = _words_before(text, a)
         if len(before) == 2:
             yield {"start": a, "end": b, "kind": kind, "pattern": " ".join(before), "instance": text[a:b]}
 
 
-def learn_patterns(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def learn_patterns(edges: DataFrame) -> DataFrame:
     """``pattern, kind``: contexts that announce one kind of identifier.
 
     ``edges`` has one row per place: the ``pattern`` (words before it), the
@@ -94,20 +103,22 @@ def learn_patterns(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     Instances of known kind are the seeds. A pattern's precision is the share
     of its different instances known to be of a kind; an instance becomes
     known through a trusted pattern, which lets others be trusted in the next
-    round. Patterns and instances are counted once for each pair, so copies
+    round, until a round trusts no new one. Patterns and instances are counted once for each pair, so copies
     of a document prove nothing.
     """
     graph = edges.groupBy("pattern", "instance").agg(F.max("kind").alias("kind")).checkpoint()
     seeds = graph.where("kind is not null").select("instance", "kind").distinct()
-    known, trusted = seeds, None
-    for _ in range(rounds):
+    known, count = seeds, -1
+    while True:
         linked = graph.select("pattern", F.struct("instance").alias("k")).join(known.select(F.struct("instance").alias("k"), "kind"), "k", "left")
         sizes = linked.groupBy("pattern").agg(F.count_distinct("k").alias("all"))
         by_kind = linked.where("kind is not null").groupBy("pattern", "kind").agg(F.count_distinct("k").alias("n")).where(F.col("n") >= MIN_INSTANCES)
         trusted = by_kind.join(sizes, "pattern").where(F.col("n") >= MIN_PRECISION * F.col("all")).select("pattern", "kind").checkpoint()
+        if (now := trusted.count()) <= count or not now:
+            return trusted
+        count = now
         new = graph.where("kind is null").select("pattern", "instance").join(trusted, "pattern").select("instance", "kind")
         known = seeds.union(new).distinct()
-    return trusted
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -150,18 +150,21 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **l
     ``base_failed``: fewer than 50 words, or over half of them repeated.
     Others are kept unless they reach a cutoff fitted (``fit_cutoffs``) on
     the documents that ``labels`` (``doc_id``, ``quality`` 1 or 0) covers.
+    Copies of a text prove nothing more: each text counts once in a stratum,
+    and the limit on false rejection holds for different texts.
 
     Null texts fail the base rule. A null stratum is a stratum of its own.
     Labels without document, or null, are ignored; a doc_id labelled both
     ways counts as both. Repeated rows are judged alike.
     """
     checkpoint_root(docs.sparkSession)
-    rows = docs.select("doc_id", "text", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"))
-    stats = text_statistics(rows, "doc_id", "stratum").withColumn("base_failed", _fails_base()).checkpoint()
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"))
+    stats = text_statistics(rows, "doc_id", "text_hash", "stratum").withColumn("base_failed", _fails_base()).checkpoint()
     good = labels.where("quality is not null").select("doc_id", (F.col("quality") == 1).alias("good")).distinct()
-    cutoffs = fit_cutoffs(stats.join(good, "doc_id"), **limits).groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")).checkpoint()
+    proof = stats.join(good, "doc_id").dropDuplicates(["stratum", "text_hash", "good"])
+    cutoffs = fit_cutoffs(proof, **limits).groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")).checkpoint()
     if cutoffs.count() <= BROADCAST_STRATA:
         cutoffs = F.broadcast(cutoffs)
-    judged = stats.join(F.broadcast(cutoffs), "stratum", "left").withColumn("v", _rule_values())
+    judged = stats.join(cutoffs, "stratum", "left").withColumn("v", _rule_values())
     fails = F.expr("exists(v, x -> coalesce(x.step >= cutoffs[x.rule], false))")
-    return judged.withColumn("kept", ~F.col("base_failed") & ~fails).drop("stratum", "cutoffs", "v")
+    return judged.withColumn("kept", ~F.col("base_failed") & ~fails).drop("stratum", "text_hash", "cutoffs", "v")

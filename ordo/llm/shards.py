@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,21 +39,21 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 0, bucket_
     schema = T.StructType([*docs.schema.fields, T.StructField("shard", T.IntegerType()), T.StructField("slot", T.LongType())])
     names = docs.columns
 
-    def deal(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("_key", kind="stable", ignore_index=True)
-        number, start, n = int(rows["_bucket"][0]), int(rows["_start"][0]), int(rows["_rows"][0])
-        order = np.arange(len(rows))
+    def deal(rows: pa.Table) -> pa.Table:  # Arrow keeps every value as it is
+        number, start, n = (rows[c][0].as_py() for c in ("_bucket", "_start", "_rows"))
+        order = np.argsort(rows["_key"].to_numpy(), kind="stable")
         np.random.default_rng([seed & 0xFFFFFFFF, number]).shuffle(order)
         place = start + np.arange(len(rows), dtype=np.int64)
         shard = ((place + 1) * shards - 1) // n
-        out = rows[names].take(order).reset_index(drop=True)
-        return out.assign(shard=shard.astype(np.int32), slot=place - shard * n // shards)
+        out = rows.select(names).take(pa.array(order))
+        return out.append_column("shard", pa.array(shard.astype(np.int32))).append_column("slot", pa.array(place - shard * n // shards))
 
     scattered = docs.select("*", key.alias("_key"), bucket).join(starts, "_bucket")
-    return scattered.groupBy("_bucket").applyInPandas(deal, schema)
+    return scattered.groupBy("_bucket").applyInArrow(deal, schema)
 
 
 def write_shards(docs: DataFrame, path: str, **options) -> DataFrame:
     """Write the shuffled ``docs`` as Parquet with a folder for each shard, and read them back."""
-    shuffle_into_shards(docs, **options).write.mode("errorifexists").partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    dealt = shuffle_into_shards(docs, **options)
+    dealt.write.mode("errorifexists").partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(dealt.schema).parquet(path)  # given, as an empty table leaves no file to tell it

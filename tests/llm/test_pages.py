@@ -18,3 +18,17 @@ def test_classes_of_wrappers_do_not_discard_what_they_hold():
     assert text("<div class='content has-sidebar'><p>Story</p><div class='sidebar left'>no</div><div id='site-nav'>no</div></div>") == ["Story"]
     assert text("<div class='promo'><article><p>Story</p><div class='related'><article>no</article></div></article>no</div><p>End</p>") == ["Story", "End"]
     assert text("<aside><article>no</article></aside>") == []
+
+
+def test_class_names_of_page_parts_are_no_story():
+    parts = "comment-body ad-container sidebar-content menu-wrapper cookie-wrapper page-footer".split()
+    assert text("<div class='content has-sidebar'><p>Story</p>" + "".join(f"<div class='{c}'>no</div>" for c in parts) + "</div>") == ["Story"]
+
+
+def test_lines_go_only_if_a_third_page_has_them(spark):
+    told = "".join(f"<p>Part {i} of a long story</p>" for i in range(9))
+    page = lambda own, story="": f"<div>Our site</div><div>{own}</div>{story}"
+    html = [page("One", told), page("Two", told), page("Three"), page("Three"), page("Four")]
+    rows = [(i, f"https://b.example/{i}", h) for i, h in enumerate(html)]
+    got = {r.page_id: r.text.split("\n") for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert len(got[0]) == len(got[1]) == 10 and got[0][0] == "One" and got[2] == got[3] == ["Three"] and got[4] == ["Four"]
