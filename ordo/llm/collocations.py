@@ -20,7 +20,7 @@ HELD_FIFTHS = 4
 #: Bits of a filter; its size never grows, and a wrong hit only costs a count.
 FILTER_BITS = 1 << 26
 #: Texts are counted in portions of about this many bytes.
-PORTION = 4 << 20
+PORTION = 1 << 20
 
 BREAK = b"\xff"  # no text holds this byte; it stands where phrases may not cross
 _LOWER = bytes(range(256)).translate(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + BREAK * 10))
