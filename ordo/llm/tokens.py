@@ -18,7 +18,7 @@ from ordo.llm.wavelet import WaveletMatrix
 END = 0
 #: A shard is written once it holds this many ids, so a task needs memory for about one.
 SHARD_TOKENS = 4_000_000
-#: A process keeps the ids of words at hand whose characters add up to this.
+#: A process keeps the ids of words at hand whose characters add up to this, and as many older ones.
 KNOWN_CHARACTERS = 10_000_000
 WORD_START = re.compile(r" (?=\S)")
 
@@ -38,6 +38,7 @@ class TextEncoder:
         self.by_word = self.tokenizer.normalizer is None and type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel"
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}  # the ids of a space and a word
+        self.older: dict[str, bytes] = {}
         self.openings: dict[str, bytes] = {}  # the ids of words that begin a text
         self.held = 0
         self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # one character of a byte-level token is one byte
@@ -49,13 +50,19 @@ class TextEncoder:
 
     def _make_room(self, characters: int) -> None:
         self.held += characters
-        if self.held > KNOWN_CHARACTERS:
-            self.known.clear()
+        if self.held > KNOWN_CHARACTERS:  # words in use come back from the older ones
+            self.older, self.known = self.known, {}
             self.openings.clear()
             self.held = characters
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words in one go, and cut the ids where the words end."""
+        back = [w for w in words if w in self.older]
+        self.known.update((w, self.older[w]) for w in back)
+        self.held += sum(map(len, back))
+        words = words.difference(back)
+        if not words:
+            return
         joined = "".join(" " + w for w in words)
         self._make_room(len(joined))
         ids = self._whole(joined)
