@@ -19,7 +19,7 @@ END = 0
 #: A shard is written once it holds this many ids, so a task needs memory for about one.
 SHARD_TOKENS = 4_000_000
 #: A process keeps the ids of words at hand whose characters add up to this, and as many older ones.
-KNOWN_CHARACTERS = 10_000_000
+KNOWN_CHARACTERS = 15_000_000
 WORD_START = re.compile(r" (?=\S)")
 
 
@@ -77,9 +77,11 @@ class TextEncoder:
         first, *words = text.split(" ")
         found = list(map(self.known.get, words))
         if None in found:
-            if any(not w or w[0].isspace() for w, x in zip(words, found) if x is None):  # white space before a space belongs to the word before
+            new = set(words).difference(self.known)
+            if any(not w or w[0].isspace() for w in new):  # white space before a space belongs to the word before
                 first, *words = WORD_START.split(text)
-            self._learn(set(words).difference(self.known))
+                new = set(words).difference(self.known)
+            self._learn(new)
             found = list(map(self.known.get, words))
             if None in found:  # known words made room for new ones
                 return self._whole(text)

@@ -111,11 +111,12 @@ class WaveletMatrix:
 
     def to_array(self) -> np.ndarray:
         """All ids in order, put together from the lowest plane up."""
-        ids = np.zeros(self.n, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        ids = np.zeros(self.n, kind)
         for level in reversed(range(len(self.planes))):
             bits = np.unpackbits(self.planes[level], count=self.n, bitorder="little").astype(bool)
             merged = np.empty_like(ids)
             merged[~bits] = ids[: self.zeros[level]]
-            merged[bits] = ids[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            merged[bits] = ids[self.zeros[level] :] | kind(1 << (len(self.planes) - 1 - level))
             ids = merged
-        return ids
+        return ids.astype(np.uint32)
