@@ -20,7 +20,7 @@ from ordo.session import checkpoint_root
 #: The classifier is fitted on about this many labelled documents at most.
 FIT_DOCUMENTS = 20_000
 #: Steps end when the totals are this close to the targets, as a share of them, or when so many in a row bring them no closer.
-TOLERANCE, PATIENCE = 0.005, 8
+TOLERANCE, PATIENCE = 0.002, 8
 
 
 def fit_domains(labelled: DataFrame, max_documents: int = FIT_DOCUMENTS) -> PipelineModel | None:
