@@ -49,11 +49,12 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     found = personal_data.find_personal_data(_read(spark, root, "documents"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     of_kind = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-    rank = F.create_map(*(F.lit(x) for i, kind in enumerate(personal_data.KINDS) for x in (kind, i)))
+    rank = F.create_map(*(F.lit(x) for i, kind in enumerate((*personal_data.KINDS, personal_data.SECRET)) for x in (kind, i)))
     both = F.transform(F.concat("base", "found"), lambda x: F.struct(x["start"].alias("start"), rank[x["kind"]].alias("rank"), x["end"].alias("end"), x["kind"].alias("kind")))
     return found.select(
         "doc_id", *map(of_kind, personal_data.KINDS), F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
         listed(F.when(F.size("found") == 0, F.col("base")).otherwise(F.transform(F.sort_array(both), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))).alias("spans"),
+        (F.size("base") + F.size("found")).cast("bigint").alias("n_spans"),
     )
 
 

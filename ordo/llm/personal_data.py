@@ -1,4 +1,4 @@
-"""Personal data in texts: fixed formats, and identifiers found by the words they stand between."""
+"""Personal data and credentials in texts: fixed formats, and identifiers found by what stands before them."""
 
 from __future__ import annotations
 
@@ -22,11 +22,33 @@ TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
 #: What may be an identifier: a token with a digit or an at sign, and groups of digits that follow it.
 CANDIDATE = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*[0-9@][^\x20\x09-\x0D]*(?:\x20[0-9][0-9().-]+(?![^\x20\x09-\x0D.,;:!?]))*")
 EDGE = re.compile(r"^[^\w+@]+|[^\w]+$")
+#: A name that a value is given to, as in ``phone: ...`` or ``"token" = "..."``.
+NAME_BEFORE = re.compile(r"([A-Za-z][\w-]*)[\"']?\x20{0,3}[:=]\x20{0,3}[\"']?$")
+NAME_INSIDE = re.compile(r"[^\w]*[A-Za-z][\w-]*[\"']?[:=](?!//)[\"']?")
+
+SECRET = "secret"
+#: Published formats of credentials: cloud access keys, code host and chat tokens, signed web tokens.
+SECRET_FORMATS = re.compile(
+    r"(?<![\w-])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[oprsu]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]{10,}|AIza[\w-]{35}|eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+)(?![\w-])"
+)
+#: What is given to a name that ends so is a credential, if it has 8 characters or more.
+SECRET_NAMES = ("password", "passwd", "pwd", "secret", "token", "api_key", "api-key", "apikey", "access_key", "access-key")
+
+#: What an identifier of a kind looks like when it lacks the kind's format: a phone number without a prefix, an obscured address.
+LOOKS = {
+    "email": r"^[^ ]*[A-Za-z0-9][@._#-]+[A-Za-z0-9][^ ]*$",
+    "ip": r"^[0-9A-Fa-f]*([.:]+[0-9A-Fa-f]+){2,}$",
+    "card": r"^([ -]?[0-9]){12,19}$",
+    "phone": r"^([ ().+/-]*[0-9]){7,15}$",
+    SECRET: r"^(?=[^ ]*[0-9])(?=[^ ]*[A-Za-z])[^ ]{8,}$",
+}
 
 #: A pattern is trusted if it holds at least this many different known instances ...
 MIN_INSTANCES = 5
-#: ... and they make up this share of all that it holds.
+#: ... they make up this share of those that are known or cannot be of their kind ...
 MIN_PRECISION = 0.8
+#: ... and this share of all.
+MIN_KNOWN = 0.5
 
 
 def _luhn(digits: str) -> bool:
@@ -74,10 +96,16 @@ def _words_before(text: str, at: int) -> list[str]:
         reach *= 2
 
 
-def _contexts(text: str, known: list[tuple[int, int, str]]) -> Iterator[dict]:
-    """Each known or possible identifier with the two words before it."""
-    covered = [(a, b) for a, b, _ in known]
-    places = [(a, b, kind) for a, b, kind in known]
+def _secrets(text: str, base: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Credentials of a published format that overlap no span of ``base``."""
+    spans = [m.span() for m in SECRET_FORMATS.finditer(text)]
+    return [(a, b, SECRET) for a, b in spans if not any(x < b and a < y for x, y, _ in base)]
+
+
+def _contexts(text: str, base: list[tuple[int, int, str]]) -> Iterator[dict]:
+    """Each known or possible identifier with its pattern: the name it is given to, else the two words before it."""
+    places = sorted(base + _secrets(text, base))
+    covered = [(a, b) for a, b, _ in places]
     k = 0
     for m in CANDIDATE.finditer(text):
         a, b = m.span()
@@ -85,48 +113,62 @@ def _contexts(text: str, known: list[tuple[int, int, str]]) -> Iterator[dict]:
             k += 1
         if k < len(covered) and covered[k][0] < b:
             continue
-        core = EDGE.sub("", m.group())
+        name = NAME_INSIDE.match(text, a, b)
+        if name:
+            a = name.end()
+        core = EDGE.sub("", text[a:b])
         if len(core) > 3:
-            a += m.group().index(core)
+            a = text.index(core, a)
             places.append((a, a + len(core), None))
     for a, b, kind in places:
-        before = _words_before(text, a)
-        if len(before) == 2:
+        name = NAME_BEFORE.search(text, max(0, a - 60), a)
+        before = [name[1].lower() + "="] if name else _words_before(text, a)
+        if name and not kind and b - a >= 8 and before[0][:-1].endswith(SECRET_NAMES):
+            kind = SECRET
+        if name or len(before) == 2 or kind == SECRET:
             yield {"start": a, "end": b, "kind": kind, "pattern": " ".join(before), "instance": text[a:b]}
 
 
 def learn_patterns(edges: DataFrame) -> DataFrame:
     """``pattern, kind``: contexts that announce one kind of identifier.
 
-    ``edges`` has one row per place: the ``pattern`` (words before it), the
-    ``instance`` found there, and its ``kind`` if the format settles it.
-    Instances of known kind are the seeds. A pattern's precision is the share
-    of its different instances known to be of a kind; an instance becomes
-    known through a trusted pattern, which lets others be trusted in the next
-    round, until a round trusts no new one. Patterns and instances are counted once for each pair, so copies
-    of a document prove nothing.
+    ``edges`` has one row per place: the ``pattern`` (what stands before it),
+    the ``instance`` found there, and its ``kind`` if the format settles it.
+    Instances of known kind are the seeds. A pattern is trusted with a kind if
+    enough of its different instances are known to be of it. Those that only
+    may be of it (``LOOKS``) are what the pattern is to discover, so they are
+    no errors; those of other kinds or looks are. An instance becomes known
+    through a trusted pattern, which lets others be trusted in the next round,
+    until a round trusts no new one. Patterns and instances are counted once
+    for each pair, so copies of a document prove nothing.
     """
-    graph = edges.groupBy("pattern", "instance").agg(F.max("kind").alias("kind")).checkpoint()
+    graph = edges.groupBy("pattern", "instance").agg(F.max("kind").alias("kind"))
+    looks = F.array_compact(F.array(*(F.when(F.col("instance").rlike(p), F.lit(kind)) for kind, p in LOOKS.items())))
+    graph = graph.withColumn("looks", looks).checkpoint()
     seeds = graph.where("kind is not null").select("instance", "kind").distinct()
+    open_ends = graph.where("kind is null").select("pattern", "instance", F.explode("looks").alias("kind"))
     known, count = seeds, -1
     while True:
-        linked = graph.select("pattern", F.struct("instance").alias("k")).join(known.select(F.struct("instance").alias("k"), "kind"), "k", "left")
-        sizes = linked.groupBy("pattern").agg(F.count_distinct("k").alias("all"))
-        by_kind = linked.where("kind is not null").groupBy("pattern", "kind").agg(F.count_distinct("k").alias("n")).where(F.col("n") >= MIN_INSTANCES)
-        trusted = by_kind.join(sizes, "pattern").where(F.col("n") >= MIN_PRECISION * F.col("all")).select("pattern", "kind").checkpoint()
+        kinds = known.groupBy(F.struct("instance").alias("k")).agg(F.collect_set("kind").alias("kinds"))
+        linked = graph.select("pattern", "looks", F.struct("instance").alias("k")).join(kinds, "k", "left")
+        sizes = linked.groupBy("pattern").agg(F.count("*").alias("all"))
+        votes = linked.select("pattern", F.col("kinds").isNotNull().alias("sure"), F.explode(F.coalesce("kinds", "looks")).alias("kind"))
+        votes = votes.groupBy("pattern", "kind").agg(F.count_if("sure").alias("n"), F.count_if(~F.col("sure")).alias("open")).where(F.col("n") >= MIN_INSTANCES)
+        enough = (F.col("n") >= MIN_PRECISION * (F.col("all") - F.col("open"))) & (F.col("n") >= MIN_KNOWN * F.col("all"))
+        trusted = votes.join(sizes, "pattern").where(enough).select("pattern", "kind").checkpoint()
         if (now := trusted.count()) <= count or not now:
             return trusted
         count = now
-        new = graph.where("kind is null").select("pattern", "instance").join(trusted, "pattern").select("instance", "kind")
-        known = seeds.union(new).distinct()
+        known = seeds.union(open_ends.join(trusted, ["pattern", "kind"]).select("instance", "kind")).distinct()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, base, found`` for every row: spans by format, and spans that only their context gives away.
 
     Spans are structs of start, end (code points, end exclusive) and kind, in
-    order. Identifiers of unknown format are found where trusted patterns
-    (``learn_patterns``) announce them, and never overlap ``base``.
+    order. ``found`` has credentials (kind ``secret``), and identifiers of
+    unknown format where trusted patterns (``learn_patterns``) announce them
+    and they look like their kind. It never overlaps ``base``.
 
     Null and empty texts have no spans. Repeated rows each return a row, and
     texts that share a doc_id keep their own spans. Only ``doc_id`` and
@@ -149,6 +191,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text").mapInPandas(run, f"doc_id {key}, base array<{span}>, places array<{place}>").withColumn("row", F.monotonically_increasing_id()).checkpoint()
     places = rows.select("row", F.explode("places").alias("x")).select("row", "x.*")
     trusted = learn_patterns(places.select("pattern", "instance", "kind"))
-    found = places.where("kind is null").drop("kind").join(trusted, "pattern").groupBy("row", "start", "end").agg(F.min("kind").alias("kind"))
+    unseen = places.where("kind is null").drop("kind").join(trusted, "pattern")
+    alike = F.coalesce(*(F.when(F.col("kind") == kind, F.col("instance").rlike(p)) for kind, p in LOOKS.items()))
+    span_columns = ["row", "start", "end", "kind"]
+    found = places.where(F.col("kind") == SECRET).select(span_columns).union(unseen.where(alike).select(span_columns))
+    found = found.groupBy("row", "start", "end").agg(F.min("kind").alias("kind"))
     found = found.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("found"))
     return rows.select("row", "doc_id", "base").join(found, "row", "left").select("doc_id", "base", F.coalesce("found", F.array().cast(f"array<{span}>")).alias("found"))
