@@ -19,7 +19,7 @@ END = 0
 #: A shard is written once it holds this many ids, so a task needs memory for about one.
 SHARD_TOKENS = 4_000_000
 #: A process keeps the ids of words at hand whose characters add up to this, and as many older ones.
-KNOWN_CHARACTERS = 15_000_000
+KNOWN_CHARACTERS = 4_000_000
 WORD_START = re.compile(r" (?=\S)")
 
 
