@@ -38,6 +38,7 @@ JOB_NAMES = (
     "weekly_calendar", "degree_room_supply", "roll_timetable_forward", "courses_never_held", "load_table_dumps",
     "enrolment_periods", "nightly_change_set", "consistent_timetable", "resolve_room_conflicts",
     "insert_enrolments", "audit_after_changes", "exam_days", "find_candidate_keys", "find_references",
+    "similar_room_sets", "student_twins",
 )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordo.functions import formats
 from ordo.functions.scalar import address_parts, matches_ci, parse_day, slot_interval
-from ordo.operators import setops
+from ordo.operators import setops, similarity
 from ordo.operators.joins import split_join
 from ordo.plans.audits import derived_enrolment_counts
 from ordo.session import checkpoint_root
@@ -148,6 +148,24 @@ def find_course_pairs_same_rooms(lesson: DataFrame) -> DataFrame:
     return setops.equal_set_pairs(course_rooms(lesson), COURSE, "rooms")
 
 
+def find_similar_room_sets(lesson: DataFrame, percent: int = 80) -> DataFrame:
+    """Pairs of different room sets of which at least ``percent`` is common to both, each named by the smallest course that uses it."""
+    return similarity.similar_set_pairs(course_rooms(lesson), COURSE, "rooms", percent)
+
+
+def find_student_twins(student: DataFrame) -> DataFrame:
+    """Pairs of students who are probably one person: a typing error apart in tax code, and at most one letter in name.
+
+    Capitals do not count. Codes that differ only in them are one code.
+    """
+    code, name = F.upper("tax_code"), F.lower(F.concat_ws(" ", "first_name", "last_name"))
+    people = student.select(code.alias("tax_code"), name.alias("name")).distinct()
+    pairs = similarity.one_edit_apart(people, "tax_code")
+    for x in ("_a", "_b"):
+        pairs = pairs.join(people.select(*(F.col(c).alias(c + x) for c in people.columns)), "tax_code" + x)
+    return pairs.where(F.levenshtein("name_a", "name_b") <= 1).select("tax_code_a", "name_a", "tax_code_b", "name_b")
+
+
 def classify_room_sets(lesson: DataFrame) -> DataFrame:
     """Each course with the smallest member and the size of its class of equal room sets."""
     return setops.set_classes(course_rooms(lesson), COURSE, "rooms").select(
@@ -310,6 +328,14 @@ def course_pairs_same_rooms(spark: SparkSession, root: str) -> DataFrame:
     return find_course_pairs_same_rooms(load_tables(spark, root, ("lesson",))["lesson"])
 
 
+def similar_room_sets(spark: SparkSession, root: str) -> DataFrame:
+    return find_similar_room_sets(load_tables(spark, root, ("lesson",))["lesson"])
+
+
+def student_twins(spark: SparkSession, root: str) -> DataFrame:
+    return find_student_twins(load_tables(spark, root, ("student",))["student"])
+
+
 def course_room_sets(spark: SparkSession, root: str) -> DataFrame:
     sets = course_rooms(load_tables(spark, root, ("lesson",))["lesson"])
     return sets.select("course", "degree", "rooms", F.size("rooms").cast("bigint").alias("n_rooms"))

@@ -270,6 +270,15 @@ FROM shared s JOIN n na ON na.course = s.ca AND na.degree = s.da JOIN n nb ON nb
 WHERE s.k = na.k AND s.k = nb.k
 """
 
+SIMILAR_ROOM_SETS = """
+WITH s AS (SELECT course, degree, list_sort(list(DISTINCT {'room': room, 'building': building})) AS rooms FROM lesson GROUP BY course, degree),
+     k AS (SELECT rooms, min({'course': course, 'degree': degree}) AS m FROM s GROUP BY rooms),
+     r AS (SELECT m, len(rooms) AS n, unnest(rooms) AS room FROM k),
+     p AS (SELECT a.m AS a, b.m AS b, a.n AS na, b.n AS nb, count(*) AS shared FROM r a JOIN r b ON a.room = b.room AND a.m < b.m GROUP BY 1, 2, 3, 4)
+SELECT a.course AS course_a, a.degree AS degree_a, b.course AS course_b, b.degree AS degree_b, na AS n_items_a, nb AS n_items_b, shared AS n_shared
+FROM p WHERE 5 * shared >= 4 * (na + nb - shared)
+"""
+
 COURSE_ROOM_SETS = """
 SELECT course, degree, list_sort(list(DISTINCT {'room': room, 'building': building})) AS rooms,
        count(DISTINCT (room, building)) AS n_rooms
@@ -768,6 +777,7 @@ BY_QUERY = {
     "students_reached_by_teacher": STUDENTS_REACHED_BY_TEACHER,
     "course_pairs_same_rooms": COURSE_PAIRS_SAME_ROOMS,
     "course_room_sets": COURSE_ROOM_SETS,
+    "similar_room_sets": SIMILAR_ROOM_SETS,
     "room_set_classes": ROOM_SET_CLASSES,
     "lesson_intervals": LESSON_INTERVALS,
     "building_address_parts": BUILDING_ADDRESS_PARTS,
