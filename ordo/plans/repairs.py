@@ -14,7 +14,7 @@ from ordo.plans import catalog
 from ordo.plans.changes import Change, Tables, publish_change
 from ordo.session import checkpoint_root
 from ordo.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, TIMETABLE, UNIQUE
-from ordo.sources.tables import checkpoint_tables, load_tables
+from ordo.sources.tables import checkpoint_table, checkpoint_tables, load_tables
 
 REASONS = ("bad_values", "collisions", "unsupported")
 
@@ -34,21 +34,22 @@ def _sound(rows: DataFrame) -> DataFrame:
 
 
 def _mark_collisions(judged: Tables) -> dict[str, DataFrame]:
-    """Mark sound rows that share a key or unique value, lessons that share a place, and students who are teachers."""
-    out = {}
-    for name in TIMETABLE:
-        rows = judged[name].withColumn("_slot", F.lower("slot")) if name == "lesson" else judged[name]
-        sound = _sound(rows)
-        alone = [PRIMARY_KEYS[name], *((c,) for c in UNIQUE.get(name, ()))]
-        if name == "lesson":
-            alone.append(("room", "building", "day", "_slot"))
-        for cols in alone:
-            rows = _mark(rows, sound.groupBy(*cols).count().where("count > 1"), cols, "collisions")
-        if name == "student":
-            for c in ("tax_code", "email"):
-                rows = _mark(rows, _sound(judged["teacher"]), (c,), "collisions")
-        out[name] = rows.drop("_slot")
-    return out
+    """Mark sound rows that share a key or unique value, lessons that share a place, and students who are teachers.
+
+    The shared values are written first: they are few as a rule, and tables
+    are then joined with them without being shuffled.
+    """
+    rows = {name: df.withColumn("_slot", F.lower("slot")) if name == "lesson" else df for name, df in judged.items()}
+    alone = {name: [PRIMARY_KEYS[name], *((c,) for c in UNIQUE.get(name, ()))] for name in TIMETABLE}
+    alone["lesson"].append(("room", "building", "day", "_slot"))
+    shared = checkpoint_tables({
+        (name, tuple(cols)): _sound(rows[name]).groupBy(*cols).count().where("count > 1") for name in TIMETABLE for cols in alone[name]
+    })
+    for (name, cols), keys in shared.items():
+        rows[name] = _mark(rows[name], keys, cols, "collisions")
+    for c in ("tax_code", "email"):
+        rows["student"] = _mark(rows["student"], _sound(judged["teacher"]), (c,), "collisions")
+    return {name: df.drop("_slot") for name, df in rows.items()}
 
 
 def _mark_unsupported(judged: Tables) -> dict[str, DataFrame]:
@@ -67,7 +68,7 @@ def _mark_unsupported(judged: Tables) -> dict[str, DataFrame]:
         if name == "student":
             enrolled = _sound(out["enrolment"]).select(F.col("student").alias("tax_code"))
             rows = _mark(rows, enrolled, ("tax_code",), "unsupported", matching=False)
-        out[name] = rows.checkpoint()
+        out[name] = checkpoint_table(rows)
     return out
 
 
