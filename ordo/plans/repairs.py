@@ -125,10 +125,13 @@ def find_free_rooms(t: Tables) -> Change:
     owned = t["room"].select(F.col("name").alias("room"), "building").join(owners, "building").distinct()
 
     held = lesson.where(formats.is_slot("slot")).select("course", "degree", "day", F.col("_slot").alias("slot"), *place).distinct()
-    held = split_join(held, owned.withColumn("_fits", F.lit(True)), ["degree", *place], "left")
-    first = held.where("_fits").groupBy(*place, "day", "slot").agg(F.min("course").alias("_first"))
-    stays = F.coalesce(F.col("_fits") & (F.col("course") == F.col("_first")), F.lit(False))
-    held = split_join(held, first, [*place, "day", "slot"], "left").select("course", *when, *place, stays.alias("_stays")).checkpoint()
+    held = checkpoint_table(split_join(held, owned.withColumn("_fits", F.lit(True)), ["degree", *place], "left"))
+    # Only where courses compete does it matter which is first. Written first, these places are joined without a shuffle if they are few.
+    first = held.where("_fits").groupBy(*place, "day", "slot").agg(F.min("course").alias("_first"), F.max("course").alias("_last"))
+    first = checkpoint_table(first.where("_first <> _last").drop("_last"))
+    stays = F.col("_fits") & F.col("course").isNotNull() & F.col("day").isNotNull() & (F.col("course") == F.coalesce("_first", "course"))
+    held = split_join(held, first, [*place, "day", "slot"], "left")
+    held = checkpoint_table(held.select("course", *when, *place, F.coalesce(stays, F.lit(False)).alias("_stays")))
 
     leaving = held.where("not _stays").withColumn("_i", F.row_number().over(Window.partitionBy(*when).orderBy("course", *place)))
     free = leaving.select(*when).distinct().join(owned, "degree").join(held.where("_stays"), [*when, *place], "left_anti")
@@ -136,9 +139,9 @@ def find_free_rooms(t: Tables) -> Change:
         *when, F.row_number().over(Window.partitionBy(*when).orderBy("building", "room")).alias("_i"),
         F.col("room").alias("new_room"), F.col("building").alias("new_building"),
     )
-    moves = leaving.join(free, [*when, "_i"], "left").select(
+    moves = checkpoint_table(leaving.join(free, [*when, "_i"], "left").select(
         "course", *when, *place, F.col("new_room").isNotNull().alias("moved"), "new_room", "new_building"
-    ).checkpoint()
+    ))
 
     to = moves.where("moved").drop("moved").withColumnRenamed("slot", "_slot")
     settled = split_join(lesson, to, ["course", "degree", "day", "_slot", *place], "left")
