@@ -10,7 +10,7 @@ from ordo.operators import setops
 from ordo.operators.joins import split_join
 from ordo.plans.changes import Change, Tables, publish_change
 from ordo.session import checkpoint_root
-from ordo.sources.tables import load_tables
+from ordo.sources.tables import checkpoint_table, load_tables
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 #: A year of whole weeks, so that a lesson keeps its weekday.
@@ -50,9 +50,15 @@ def count_room_supply(degree: DataFrame, building: DataFrame, room: DataFrame, l
 
 
 def _taken(existing: DataFrame, copies: DataFrame, cols: list[str]) -> DataFrame:
-    """Values of ``cols`` that a copy may not have: an existing row has them, or two copies do."""
-    claims = existing.select(*cols, F.lit(2).alias("_n")).union(copies.select(*cols, F.lit(1)))
-    return claims.groupBy(*cols).agg(F.sum("_n").alias("_n")).where("_n > 1").select(*cols, F.lit(True).alias("_taken"))
+    """Values of ``cols`` that copies have but may not: an existing row has them too, or another copy.
+
+    Only lessons on a day that has copies can be in the way, so the others are
+    left out before anything is shuffled; a timetable has few different days.
+    """
+    near = existing.join(F.broadcast(copies.select("day").distinct()), "day", "left_semi")
+    claims = near.select(*cols, F.lit(0).alias("_copy")).union(copies.select(*cols, F.lit(1)))
+    counted = claims.groupBy(*cols).agg(F.count("*").alias("_n"), F.max("_copy").alias("_copy"))
+    return checkpoint_table(counted.where("_n > 1 and _copy = 1").select(*cols, F.lit(True).alias("_taken")))
 
 
 def copy_lessons_forward(t: Tables, days: int = YEAR_DAYS) -> Change:
@@ -79,16 +85,16 @@ def copy_lessons_forward(t: Tables, days: int = YEAR_DAYS) -> Change:
         F.when(~formats.passes(formats.is_slot("slot")), "slot").when(F.col("_course").isNull(), "course")
         .when(F.col("_room").isNull(), "room").when(outside, "building")
     )
-    judged = copies.select(*columns, reason.alias("reason")).checkpoint()
+    judged = checkpoint_table(copies.select(*columns, reason.alias("reason")))
 
     key = ["course", "degree", "day", "slot"]
     judged = split_join(judged, _taken(lesson, judged.where("reason is null"), key), key, "left")
-    judged = judged.select(*columns, F.coalesce("reason", F.when(F.col("_taken"), "key")).alias("reason")).checkpoint()
+    judged = checkpoint_table(judged.select(*columns, F.coalesce("reason", F.when(F.col("_taken"), "key")).alias("reason")))
 
     place = ["room", "building", "day", "_slot"]
     folded = lambda df: df.withColumn("_slot", F.lower("slot"))
     judged = split_join(folded(judged), _taken(folded(lesson), folded(judged.where("reason is null")), place), place, "left")
-    judged = judged.select(*columns, F.coalesce("reason", F.when(F.col("_taken"), "booked")).alias("reason")).checkpoint()
+    judged = checkpoint_table(judged.select(*columns, F.coalesce("reason", F.when(F.col("_taken"), "booked")).alias("reason")))
     return Change({"lesson": lesson.union(judged.where("reason is null").select(*columns))}, judged.where("reason is not null"))
 
 

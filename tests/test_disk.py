@@ -7,12 +7,13 @@ import time
 
 import pytest
 
-from ordo.plans import repairs
+from ordo.plans import planning, repairs
 from ordo.sources.tables import FREE_SHUFFLES, checkpoint_table
 
 JOBS = {
     "consistent_timetable": repairs.consistent_timetable,
     "resolve_room_conflicts": repairs.resolve_room_conflicts,
+    "roll_timetable_forward": planning.roll_timetable_forward,
 }
 
 
