@@ -7,10 +7,11 @@ import time
 
 import pytest
 
-from ordo.plans import planning, repairs
+from ordo.plans import history, planning, repairs
 from ordo.sources.tables import FREE_SHUFFLES, checkpoint_table
 
 JOBS = {
+    "audit_after_changes": history.audit_after_changes,
     "consistent_timetable": repairs.consistent_timetable,
     "resolve_room_conflicts": repairs.resolve_room_conflicts,
     "roll_timetable_forward": planning.roll_timetable_forward,
