@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordo.session import bound_scans
 from ordo.sources.schemas import SCHEMAS
 
 BATCH_COL = "batch_id"
@@ -30,6 +31,7 @@ def read_table_stream(spark: SparkSession, root: str, table: str, *, max_files_p
 
     The declared schema is imposed, as a stream cannot infer one.
     """
+    bound_scans(spark)
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
