@@ -16,7 +16,7 @@ from ordo.operators import setops, similarity
 from ordo.operators.joins import split_join
 from ordo.plans.audits import derived_enrolment_counts
 from ordo.session import checkpoint_root
-from ordo.sources.tables import load_tables
+from ordo.sources.tables import checkpoint_table, load_tables
 
 ROOM = ("room", "building")
 COURSE = ("course", "degree")
@@ -208,15 +208,14 @@ def find_room_capacity_shortfall(lesson: DataFrame, room: DataFrame, enrolment:
     """Lesson rows whose room has fewer seats than the students enrolled in the lesson's degree.
 
     The student count is the one a course inherits from its degree; rooms
-    with unknown seats are not judged.
+    with unknown seats are not judged. Each room is judged once per degree
+    that uses it; lessons are joined only to the pairs that fall short.
     """
     seats = room.where(F.col("seats").isNotNull()).groupBy(F.col("name").alias("room"), "building").agg(F.min("seats").alias("seats"))
     students = derived_enrolment_counts(enrolment).select("degree", F.col("n_enrolled").alias("n_students"))
-    return (
-        split_join(split_join(lesson, seats, list(ROOM)), students, ["degree"])
-        .where(F.col("seats") < F.col("n_students"))
-        .select("course", "degree", "day", "slot", "room", "building", "seats", "n_students")
-    )
+    used = lesson.select(*ROOM, "degree").distinct()
+    short = checkpoint_table(split_join(split_join(used, seats, list(ROOM)), students, ["degree"]).where(F.col("seats") < F.col("n_students")))
+    return split_join(lesson, short, [*ROOM, "degree"]).select("course", "degree", "day", "slot", "room", "building", "seats", "n_students")
 
 
 # ---------------------------------------------------------------- count history

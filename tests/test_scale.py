@@ -2,7 +2,45 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
+from ordo.plans import queries
 from ordo.session import SCAN_BYTES, SCAN_BYTES_CONF, bound_scans
+from ordo.sources.tables import load_tables
+
+
+@pytest.fixture()
+def small_broadcasts(spark):
+    """Broadcast only what takes 10 kB, so that a few thousand rows count as a large table."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "10k")
+    yield
+    spark.conf.set(name, before)
+
+
+def shuffled_lessons(df) -> list[str]:
+    """Shuffles in the plan of ``df`` that carry lessons row by row, not combined before."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    steps = r"(?:[^\n]*(?:Project|Filter|ColumnarToRow)[^\n]*\n)*"
+    return re.findall(r"Exchange hashpartitioning\([^\n]*\n" + steps + r"[^\n]*FileScan parquet \[[^\]]*day#", plan)
+
+
+@pytest.fixture()
+def large(spark, scratch):
+    """3,000 rooms and courses of 10 students each, made up for the test; one lesson has an unknown room, and one room has too few seats."""
+    name = "md5(cast(id as string))"
+    rows = {
+        "room": f"{name} as name, 'A' as building, 1 as floor, if(id = 7, 5, 50) as seats",
+        "course": f"{name} as name, 'D' as degree, 'T' as teacher",
+        "lesson": f"{name} as course, 'D' as degree, date'2026-01-07' as day, 'prima' as slot, if(id = 9, 'none', {name}) as room, 'A' as building",
+        "enrolment": "concat('S', id % 10) as student, 'D' as degree",
+    }
+    for table, columns in rows.items():
+        spark.sql(f"select {columns} from range(3000)").coalesce(1).write.parquet(f"{scratch}/{table}.parquet")
+    return load_tables(spark, scratch, rows)
 
 
 def test_a_scan_is_bounded_unless_the_session_says_otherwise(spark):
@@ -14,3 +52,9 @@ def test_a_scan_is_bounded_unless_the_session_says_otherwise(spark):
     bound_scans(spark)
     assert spark.conf.get(SCAN_BYTES_CONF) == "5m"
     spark.conf.set(SCAN_BYTES_CONF, before)
+
+
+def test_rooms_too_small_are_found_without_a_shuffle_of_lessons(large, small_broadcasts):
+    found = queries.find_room_capacity_shortfall(large["lesson"], large["room"], large["enrolment"])
+    assert not shuffled_lessons(found)
+    assert [(r.seats, r.n_students) for r in found.collect()] == [(5, 10)]
