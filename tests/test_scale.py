@@ -6,8 +6,10 @@ import re
 
 import pytest
 
-from ordo.plans import queries
+from ordo.operators.joins import key_hashes, rows_by_hash
+from ordo.plans import changes, history, queries
 from ordo.session import SCAN_BYTES, SCAN_BYTES_CONF, bound_scans
+from ordo.sources.schemas import TIMETABLE
 from ordo.sources.tables import load_tables
 
 
@@ -58,3 +60,20 @@ def test_rooms_too_small_are_found_without_a_shuffle_of_lessons(large, small_bro
     found = queries.find_room_capacity_shortfall(large["lesson"], large["room"], large["enrolment"])
     assert not shuffled_lessons(found)
     assert [(r.seats, r.n_students) for r in found.collect()] == [(5, 10)]
+
+
+def test_rows_by_hash_splits_a_table(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("a", 4)], "k string, n int")
+    hashes = key_hashes(spark.createDataFrame([("a",), ("a",), ("z",)], "k string"), ["k"])
+    assert sorted(r.n for r in rows_by_hash(rows, hashes, ["k"]).collect()) == [1, 4]
+    assert sorted(r.n for r in rows_by_hash(rows, hashes, ["k"], asked=False).collect()) == [2, 3]
+
+
+def test_a_change_set_compares_only_what_was_asked_for(spark, sf001):
+    t = load_tables(spark, sf001, (*TIMETABLE, "student_intake", "transfers", "lesson_moves"))
+    requests = (t["student_intake"], t["transfers"], t["lesson_moves"])
+    after, _ = changes.run_night(t, *requests)
+    narrow = history.narrow_to_requests((t, after), *requests)
+    assert narrow[0]["lesson"].count() * 10 < t["lesson"].count()
+    whole, part = (sorted(tuple(r) for r in history.list_changes(*states).result.collect()) for states in ((t, after), narrow))
+    assert whole and part == whole
