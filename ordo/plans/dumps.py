@@ -68,5 +68,5 @@ def load_table_dumps(spark: SparkSession, root: str) -> DataFrame:
     paths = {}
     for name, table in load_tables(spark, root, TIMETABLE).items():
         paths[name] = f"{out}/{name}"
-        to_text(table, NOT_DUMPED.get(name, ())).write.mode("errorifexists").text(paths[name])
+        to_text(table, NOT_DUMPED.get(name, ())).write.mode("errorifexists").text(paths[name], compression="gzip")
     return publish_change(spark, "load_table_dumps", load_dumps(spark, paths))

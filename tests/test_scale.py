@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import re
 
 import pytest
 
 from ordo.operators.joins import key_hashes, rows_by_hash
-from ordo.plans import changes, history, queries
+from ordo.plans import changes, dumps, history, queries
 from ordo.session import SCAN_BYTES, SCAN_BYTES_CONF, bound_scans
 from ordo.sources.schemas import TIMETABLE
 from ordo.sources.tables import load_tables
@@ -77,3 +78,9 @@ def test_a_change_set_compares_only_what_was_asked_for(spark, sf001):
     assert narrow[0]["lesson"].count() * 10 < t["lesson"].count()
     whole, part = (sorted(tuple(r) for r in history.list_changes(*states).result.collect()) for states in ((t, after), narrow))
     assert whole and part == whole
+
+
+def test_dumps_are_compressed(spark, sf001):
+    dumps.load_table_dumps(spark, sf001)
+    files = glob.glob(re.sub("^file:", "", dumps.new_run_dir(spark, "table_dumps")).rsplit("/", 1)[0] + "/*/lesson/part-*")
+    assert files and all(f.endswith(".gz") for f in files)
