@@ -8,9 +8,9 @@ import re
 import pytest
 
 from ordo.operators.joins import key_hashes, rows_by_hash
-from ordo.plans import changes, dumps, history, queries
+from ordo.plans import audits, changes, dumps, history, queries
 from ordo.session import SCAN_BYTES, SCAN_BYTES_CONF, bound_scans
-from ordo.sources.schemas import TIMETABLE
+from ordo.sources.schemas import SCHEMAS, TIMETABLE
 from ordo.sources.tables import load_tables
 
 
@@ -63,6 +63,13 @@ def test_rooms_too_small_are_found_without_a_shuffle_of_lessons(large, small_bro
     assert [(r.seats, r.n_students) for r in found.collect()] == [(5, 10)]
 
 
+def test_unknown_rooms_are_found_without_a_shuffle_of_lessons(spark, large, small_broadcasts):
+    others = {n: spark.createDataFrame([], SCHEMAS[n]) for n in TIMETABLE if n not in large}
+    found = audits.reference_violations(large | others).where("table_name = 'lesson'")
+    assert not shuffled_lessons(found)
+    assert [r.column_name for r in found.collect()] == ["room,building"]
+
+
 def test_rows_by_hash_splits_a_table(spark):
     rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("a", 4)], "k string, n int")
     hashes = key_hashes(spark.createDataFrame([("a",), ("a",), ("z",)], "k string"), ["k"])
