@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordo.operators.joins import split_join
 from ordo.session import checkpoint_root
 
+#: Columns of 64 bits each that tell sets apart.
+BITS = ("_b0", "_b1", "_b2", "_b3")
+
 
 def similar_set_pairs(sets: DataFrame, group: Sequence[str], set_col: str = "items", percent: int = 80, suffixes=("_a", "_b")) -> DataFrame:
     """Pairs of different sets that share at least ``percent`` of all items in either.
@@ -17,29 +20,41 @@ def similar_set_pairs(sets: DataFrame, group: Sequence[str], set_col: str = "ite
     ``sets`` has one row per group with its distinct items. Equal sets are one
     set, named by its smallest group, so a set held by a million groups adds
     no pairs. Items are numbered from the rarest on, and each set lists them in
-    this order; two similar sets
-    then share one of the first few, so only these are joined, and only sets
-    of similar size. A pair is kept where its first such item meets, hence
-    once. Returns the group columns of both, ``n_items`` of both and
-    ``n_shared``. Empty and null sets are similar to none.
+    this order; two similar sets then share one of the first few, so only
+    these are joined. Sets meet there as their size and 256 bits, each telling
+    whether an odd number of items fall on it: bits that differ need as many
+    items that differ, so hardly any but similar sets are compared in full.
+    Returns the group columns of both, ``n_items`` of both and ``n_shared``.
+    Empty and null sets are similar to none.
     """
     checkpoint_root(sets.sparkSession)
     different = sets.groupBy(set_col).agg(F.min(F.struct(*group)).alias("_m"))
     items = different.select("_m", F.explode(set_col).alias("_x"))
     numbers = items.groupBy(F.struct("_x").alias("_x")).count().orderBy("count", "_x").select("_x", F.monotonically_increasing_id().alias("_i"))
-    numbered = split_join(items.withColumn("_x", F.struct("_x")), numbers.checkpoint(), ["_x"])
-    listed = numbered.groupBy("_m").agg(F.sort_array(F.collect_list("_i")).alias("_s")).checkpoint()
-    size = F.size("_s")
-    needed = F.floor((size * percent + 99) / 100).cast("int")  # of its items, shared with any similar set
-    first = listed.withColumn("_p", F.slice("_s", 1, size - needed + 1)).withColumn("_t", F.explode("_p"))
-
-    a, b = (first.select("_t", *(F.col(c).alias(c + x) for c in ("_m", "_s", "_p"))) for x in suffixes)
-    m, s, p = ([F.col(c + x) for x in suffixes] for c in ("_m", "_s", "_p"))
-    sizes = [F.size(c) for c in s]
-    met = a.join(b, "_t").where((m[0] < m[1]) & (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (F.array_intersect(*p)[0] == F.col("_t")))
-    shared = met.withColumn("n_shared", F.size(F.array_intersect(*s)))
-    return shared.where(F.col("n_shared") * 100 >= (sizes[0] + sizes[1] - F.col("n_shared")) * percent).select(
-        *(m[i][c].alias(c + x) for i, x in enumerate(suffixes) for c in group), *(n.alias("n_items" + x) for n, x in zip(sizes, suffixes)), "n_shared"
+    numbered = split_join(items.withColumn("_x", F.struct("_x")), numbers.checkpoint(), ["_x"]).withColumn("_at", F.pmod(F.xxhash64("_i"), F.lit(64 * len(BITS))))
+    odd = [F.bit_xor(F.expr(f"if(_at div 64 = {k}, shiftleft(1L, int(_at % 64)), 0L)")).alias(c) for k, c in enumerate(BITS)]
+    listed = numbered.groupBy("_m").agg(F.sort_array(F.collect_list("_i")).alias("_s"), *odd)
+    listed = listed.select(F.monotonically_increasing_id().alias("_n"), "*", F.size("_s").alias("_size")).checkpoint()
+
+    def first(x: str, shared: Column) -> DataFrame:
+        """The first items of each set, one of which it shares with any set that has ``shared`` items in common with it."""
+        few = F.slice("_s", 1, F.col("_size") - F.ceil(shared).cast("int") + 1)
+        return listed.select(F.explode(few).alias("_t"), *(F.col(c).alias(c + x) for c in ("_n", "_size", *BITS)))
+
+    size, sizes = F.col("_size"), F.col("_size_l") + F.col("_size_s")
+    large, small = first("_l", size * percent / 100), first("_s", size * (2 * percent) / (100 + percent))
+    differ = sum((F.bit_count(F.col(c + "_l").bitwiseXOR(F.col(c + "_s"))) for c in BITS), F.lit(0))
+    in_order = F.struct("_size_l", "_n_l") > F.struct(F.col("_size_s").alias("_size_l"), F.col("_n_s").alias("_n_l"))
+    alike = (F.col("_size_s") * 100 >= F.col("_size_l") * percent) & (differ * (100 + percent) <= sizes * (100 - percent))
+    met = large.join(small, "_t").where(in_order & alike).select("_n_l", "_n_s").distinct()
+
+    for x in ("_l", "_s"):
+        met = met.join(listed.select(F.col("_n").alias("_n" + x), F.struct("_m", "_s").alias("_set" + x)), "_n" + x)
+    a, b = F.least("_set_l", "_set_s"), F.greatest("_set_l", "_set_s")  # the smaller group first
+    pairs = met.select(a.alias("_a"), b.alias("_b")).withColumn("n_shared", F.size(F.array_intersect("_a._s", "_b._s")))
+    n = [F.size("_a._s"), F.size("_b._s")]
+    return pairs.where(F.col("n_shared") * (100 + percent) >= (n[0] + n[1]) * percent).select(
+        *(F.col(f"{side}._m.{c}").alias(c + x) for side, x in zip(("_a", "_b"), suffixes) for c in group), *(k.alias("n_items" + x) for k, x in zip(n, suffixes)), "n_shared"
     )
 
 

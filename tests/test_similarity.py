@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 from ordo.operators import similarity
@@ -28,6 +29,16 @@ def test_similar_sets_match_every_pair_compared(spark):
     assert similarity.similar_set_pairs(table.limit(0), ["g"]).count() == 0
 
 
+def test_different_sets_with_common_items_are_not_compared_in_full(spark):
+    """Any two of 300 sets share 10 of their 30 items, among them the rarest of both, but no two are similar."""
+    sets = spark.sql("select id, transform(sequence(0, 29), i -> if(i < 10, i, 100 + id * 20 + i)) as items from range(300)")
+    sets = sets.union(spark.sql("select 1000 + id, transform(sequence(0, 29), i -> 100000 + i + id) as items from range(2)"))
+    pairs = similarity.similar_set_pairs(sets, ["id"])
+    assert [(r.id_a, r.id_b, r.n_shared) for r in pairs.collect()] == [(1000, 1001, 29)]
+    joins = re.findall(r"Join \[_t#[^\n]*", pairs._jdf.queryExecution().executedPlan().toString())
+    assert joins and not any("array_intersect" in j for j in joins)
+
+
 def one_edit(a: str) -> set[str]:
     """All texts over the letters a to c that one edit makes of ``a``."""
     less = [(i, a[:i] + a[i + 1 :]) for i in range(len(a))]
