@@ -7,7 +7,8 @@ import re
 
 import pytest
 
-from ordo.operators.joins import key_hashes, rows_by_hash
+from ordo.operators import checks
+from ordo.operators.joins import key_hashes, rows_by_hash, rows_maybe_sharing
 from ordo.plans import audits, changes, dumps, history, queries
 from ordo.session import SCAN_BYTES, SCAN_BYTES_CONF, bound_scans
 from ordo.sources.schemas import SCHEMAS, TIMETABLE
@@ -91,3 +92,26 @@ def test_dumps_are_compressed(spark, sf001):
     dumps.load_table_dumps(spark, sf001)
     files = glob.glob(re.sub("^file:", "", dumps.new_run_dir(spark, "table_dumps")).rsplit("/", 1)[0] + "/*/lesson/part-*")
     assert files and all(f.endswith(".gz") for f in files)
+
+
+def test_rows_maybe_sharing_misses_no_shared_key(spark):
+    rows = spark.sql("select cast(if(id < 50, id % 25, id) as string) as k, if(id = 99, null, 'x') as l, id from range(5000)")
+    found = {r.id for r in rows_maybe_sharing(rows, ["k", "l"]).collect()}
+    assert found >= set(range(50)) and len(found) < 60
+    nulls = spark.createDataFrame([(None, 1), (None, 2), ("a", 3)], "k string, id int")
+    assert sorted(r.id for r in rows_maybe_sharing(nulls, ["k"]).collect()) == [1, 2]
+
+
+def test_only_lessons_that_share_their_place_are_joined(large, small_broadcasts):
+    """Half of the 3,000 rooms hold their lesson twice, too many to broadcast."""
+    lesson = large["lesson"].union(large["lesson"].where("course < '8'"))
+    found = audits.double_booking_violations(lesson)
+    assert found.count() == 2 * large["lesson"].where("course < '8'").count()
+    assert not any("/lesson.parquet" in f for f in found.inputFiles())
+    assert not shuffled_lessons(rows_maybe_sharing(lesson, ["room", "building", "day"]))
+
+
+def test_keys_that_occur_once_are_not_shuffled(large):
+    found = checks.repeated_key_violations(large["lesson"], "lesson", ["course", "degree", "day", "slot"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "bitmap_construct_agg" in plan and found.count() == 0
