@@ -10,7 +10,7 @@ import pytest
 from ordo.operators import checks
 from ordo.operators.joins import key_hashes, rows_by_hash, rows_maybe_sharing
 from ordo.plans import audits, changes, dumps, history, queries
-from ordo.session import SCAN_BYTES, SCAN_BYTES_CONF, bound_scans
+from ordo.session import SCAN_BYTES, SCAN_BYTES_CONF, SHUFFLE_BYTES_CONF, bound_scans
 from ordo.sources.schemas import SCHEMAS, TIMETABLE
 from ordo.sources.tables import load_tables
 
@@ -58,6 +58,17 @@ def test_a_scan_is_bounded_unless_the_session_says_otherwise(spark):
     spark.conf.set(SCAN_BYTES_CONF, before)
 
 
+def test_shuffle_parts_are_bounded_unless_the_session_says_otherwise(spark):
+    before = spark.conf.get(SHUFFLE_BYTES_CONF)
+    spark.conf.unset(SHUFFLE_BYTES_CONF)
+    bound_scans(spark)
+    assert spark.conf.get(SHUFFLE_BYTES_CONF) == SCAN_BYTES
+    spark.conf.set(SHUFFLE_BYTES_CONF, "5m")
+    bound_scans(spark)
+    assert spark.conf.get(SHUFFLE_BYTES_CONF) == "5m"
+    spark.conf.set(SHUFFLE_BYTES_CONF, before)
+
+
 def test_rooms_too_small_are_found_without_a_shuffle_of_lessons(large, small_broadcasts):
     found = queries.find_room_capacity_shortfall(large["lesson"], large["room"], large["enrolment"])
     assert not shuffled_lessons(found)
