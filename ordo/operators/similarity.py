@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordo.operators.joins import split_join
 from ordo.session import checkpoint_root
+from ordo.sources.tables import checkpoint_table
 
 #: Columns of 64 bits each that tell sets apart.
 BITS = ("_b0", "_b1", "_b2", "_b3")
@@ -28,7 +29,7 @@ def similar_set_pairs(sets: DataFrame, group: Sequence[str], set_col: str = "ite
     Empty and null sets are similar to none.
     """
     checkpoint_root(sets.sparkSession)
-    different = sets.groupBy(set_col).agg(F.min(F.struct(*group)).alias("_m"))
+    different = checkpoint_table(sets.groupBy(set_col).agg(F.min(F.struct(*group)).alias("_m")))  # read twice below
     items = different.select("_m", F.explode(set_col).alias("_x"))
     numbers = items.groupBy(F.struct("_x").alias("_x")).count().orderBy("count", "_x").select("_x", F.monotonically_increasing_id().alias("_i"))
     numbered = split_join(items.withColumn("_x", F.struct("_x")), numbers.checkpoint(), ["_x"]).withColumn("_at", F.pmod(F.xxhash64("_i"), F.lit(64 * len(BITS))))
