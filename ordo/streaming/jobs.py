@@ -19,7 +19,7 @@ from ordo.operators.changes import signed_deltas
 from ordo.operators.checks import any_rule_fails, failing_rules, value_rule
 from ordo.plans import catalog
 from ordo.session import new_run_dir
-from ordo.streaming.running import latest_values, read_table_stream, run_update_stream
+from ordo.streaming.running import added_up, latest_values, read_table_stream, run_batch_stream, run_update_stream, spread
 
 DELTA_SCHEMA = T.StructType([T.StructField("degree", T.StringType()), T.StructField("delta", T.LongType())])
 BOOKING_SCHEMA = T.StructType(
@@ -56,20 +56,24 @@ def stream_enrolment_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- double bookings
 
-def booking_updates(lesson: DataFrame) -> DataFrame:
-    """Running number of lessons per room, day and case-folded slot."""
-    return (
-        lesson.withColumn("slot", F.lower("slot"))
-        .groupBy("room", "building", "day", "slot")
-        .agg(F.count(F.lit(1)).alias("n_lessons"))
-    )
+PLACE = ["room", "building", "day", "slot"]
+
+
+def count_bookings(lesson: DataFrame) -> DataFrame:
+    """Number of lessons per room, day and case-folded slot."""
+    return spread(lesson.select("room", "building", "day", F.lower("slot").alias("slot")), PLACE).groupBy(*PLACE).agg(F.count(F.lit(1)).alias("n_lessons"))
 
 
 def double_bookings_stream(spark: SparkSession, source_root: str, out_dir: str, checkpoint_dir: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rooms booked twice in all lessons that have arrived.
+
+    Nearly every lesson has a place of its own. Counts are therefore kept in
+    ``out_dir``, batch by batch, and not in streaming state, which would hold
+    every place in memory.
+    """
     stream = read_table_stream(spark, source_root, "lesson", max_files_per_trigger=max_files_per_trigger)
-    run_update_stream(booking_updates(stream), out_dir, checkpoint_dir)
-    current = latest_values(spark, out_dir, ["room", "building", "day", "slot"], ["n_lessons"], BOOKING_SCHEMA)
-    return current.where(F.col("n_lessons") >= 2)
+    run_batch_stream(stream, count_bookings, out_dir, checkpoint_dir)
+    return added_up(spark, out_dir, PLACE, "n_lessons", BOOKING_SCHEMA).where(F.col("n_lessons") >= 2)
 
 
 def stream_double_bookings(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from ordo.operators.changes import signed_deltas
 from ordo.plans import audits
 from ordo.plans.reference_sql import STREAM_ENROLMENT_COUNTS, STREAM_STUDENT_INTAKE
 from ordo.streaming import jobs
+from ordo.streaming.running import added_up, append_batches
 
 
 def split_table(src_root: str, table: str, dest: str, parts: int) -> list[str]:
@@ -77,6 +78,26 @@ def test_double_bookings_stream_equals_batch_after_restart(spark, sf001, scratch
     assert rows(got) == rows(batch)
 
 
+def test_double_bookings_keep_no_state(spark, sf001, scratch):
+    """Nearly every lesson has its own place, so state would grow with the lessons."""
+    assert jobs.double_bookings_stream(spark, sf001, scratch + "/out", scratch + "/ckpt").count() > 0
+    assert os.listdir(scratch + "/ckpt/commits") and not os.path.exists(scratch + "/ckpt/state")
+
+
+def test_enrolment_state_is_kept_on_disk(spark, sf001, scratch):
+    jobs.enrolment_counts_stream(spark, sf001, scratch + "/out", scratch + "/ckpt")
+    state = [f for _, _, files in os.walk(scratch + "/ckpt/state") for f in files]
+    assert any(f.endswith((".zip", ".changelog")) for f in state) and not any(f.endswith(".delta") for f in state)
+
+
+def test_a_repeated_batch_counts_once(spark, scratch):
+    batches = [spark.sql(f"select 'A' as k, cast({n} as bigint) as n") for n in (2, 3)]
+    append = append_batches(scratch + "/out")
+    for i in (0, 1, 1):
+        append(batches[i], i)
+    assert rows(added_up(spark, scratch + "/out", ["k"], "n", batches[0].schema)) == [("A", 5)]
+
+
 def test_intake_stream_neither_loses_nor_repeats(spark, sf001, scratch):
     folders = split_table(sf001, "student_intake", os.path.join(scratch, "src"), 3)
     feed = os.path.join(scratch, "feed")
