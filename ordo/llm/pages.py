@@ -8,8 +8,10 @@ from html import unescape
 
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from ordo.operators.joins import split_join
 from ordo.session import checkpoint_root
@@ -164,6 +166,13 @@ def _site_lines(lines: DataFrame) -> DataFrame:
     return split_join(each, often, ["host", "line"]).groupBy("page_id").agg(F.collect_list("line").alias("common"))
 
 
+@F.pandas_udf(BinaryType())
+def packed(html: pd.Series) -> pd.Series:
+    """Pages as they are shuffled: each compressed by itself, which leaves a quarter less than Spark's LZ4 does."""
+    compress = zstandard.ZstdCompressor(level=3).compress
+    return html.map(lambda h: compress(h.encode()), na_action="ignore")
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_shared``: the main text of every page, its blocks joined by line ends.
 
@@ -191,7 +200,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for b in batches:
             texts, counts = [], []
             for html, theirs, common in zip(b["html"], b["theirs"], b["common"]):
-                lines = page_lines(html)
+                lines = page_lines(None if html is None else zstandard.decompress(html).decode())
                 signed = [_signature(x) for x, _, _ in lines]
                 shared = shared_lines(signed, [] if theirs is None else theirs.tolist())
                 site = set() if common is None else set(common.tolist())
@@ -203,4 +212,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     lines = pages.select("page_id", host, "html").mapInPandas(signatures, f"page_id {key}, host string, theirs array<bigint>").dropDuplicates(["page_id"]).checkpoint()
     theirs = nearest_urls(pages).join(lines.select(F.col("page_id").alias("nearest"), "theirs"), "nearest").select("page_id", "theirs").dropDuplicates(["page_id"])
     compared = theirs.join(_site_lines(lines), "page_id")  # a page with neither loses no line
-    return pages.select("page_id", "url", "html").join(compared, "page_id", "left").mapInPandas(extract, f"page_id {key}, url string, text string, n_shared int")
+    return pages.select("page_id", "url", packed("html").alias("html")).join(compared, "page_id", "left").mapInPandas(extract, f"page_id {key}, url string, text string, n_shared int")

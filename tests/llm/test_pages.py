@@ -32,3 +32,13 @@ def test_lines_go_only_if_a_third_page_has_them(spark):
     rows = [(i, f"https://b.example/{i}", h) for i, h in enumerate(html)]
     got = {r.page_id: r.text.split("\n") for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     assert len(got[0]) == len(got[1]) == 10 and got[0][0] == "One" and got[2] == got[3] == ["Three"] and got[4] == ["Four"]
+
+
+def test_pages_are_shuffled_compressed(spark):
+    html = "<p>" + " ".join(f"word {i}" for i in range(500))
+    site = spark.createDataFrame([(1, "http://a/1", html), (2, "http://a/2", None), (3, "http://a/3", ""), (4, None, "<p>é")], "page_id long, url string, html string")
+    sizes = [None if r[0] is None else len(r[0]) for r in site.select(pages.packed("html")).collect()]
+    assert sizes[0] < len(html) / 3 and sizes[1] is None
+    found = pages.extract_main_text(site)
+    assert "packed(html" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.text for r in found.orderBy("page_id").collect()] == [html[3:], "", "", "é"]
