@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,9 +21,60 @@ END = 0
 SHARD_TOKENS = 4_000_000
 #: A process keeps the ids of words at hand whose characters add up to this, and as many older ones.
 KNOWN_CHARACTERS = 4_000_000
+#: How byte-level vocabularies write a space.
+BYTE_SPACE = "\u0120"
+#: Where the tokenizer cuts a word: between letters, digits, other signs and a line end. Words with other characters, or an apostrophe, are left to it.
+PIECE = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+|[0-9]+|[!-&(-/:-@\[-`{-~]+|\n(?!\s)")
 WORD_START = re.compile(r" (?=\S)")
 
 
+class _Spaced(Exception):
+    """A cut between two white space characters, which the tokenizer may join."""
+
+
+class _Words(dict):
+    """The ids, as bytes, of a space and a word; a word is encoded when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.split, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
+        self.older: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}  # the ids of what follows the first piece of a word, such as a comma
+        self.held = 0
+
+    def _encode(self, text: str) -> bytes:
+        pieces = [text] if text.isascii() and text.isalpha() else [x for x, _ in self.split(text)]
+        return array("I", [t.id for x in pieces for t in self.model.tokenize(x)]).tobytes()
+
+    def _piece(self, text: str) -> bytes:
+        ids = self.pieces.get(text)
+        if ids is None:
+            self.held += len(text)
+            ids = self.pieces[text] = self._encode(text)
+        return ids
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise _Spaced
+        ids = self.older.get(word)
+        if ids is None:
+            if word.isascii() and word.isalpha():
+                ids = array("I", [t.id for t in self.model.tokenize(BYTE_SPACE + word)]).tobytes()
+            else:
+                first, *rest = PIECE.findall(word) or [""]
+                if rest and len(first) + sum(map(len, rest)) == len(word):
+                    ids = self[first] + b"".join(map(self._piece, rest))
+                else:
+                    ids = self._encode(" " + word)
+        self.held += len(word)
+        if self.held > KNOWN_CHARACTERS:  # words in use come back from the older ones
+            self.older = self.copy()
+            self.clear()
+            self.pieces.clear()
+            self.held = len(word)
+        self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts as the tokenizer of a vocabulary file does, word by word.
 
@@ -37,58 +89,22 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.by_word = self.tokenizer.normalizer is None and type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel"
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}  # the ids of a space and a word
-        self.older: dict[str, bytes] = {}
-        self.openings: dict[str, bytes] = {}  # the ids of words that begin a text
-        self.held = 0
-        self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # one character of a byte-level token is one byte
-        for token, i in self.tokenizer.get_vocab().items():
-            self.lengths[i] = len(token)
+        self.words = _Words(self.tokenizer) if self.by_word else None
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _make_room(self, characters: int) -> None:
-        self.held += characters
-        if self.held > KNOWN_CHARACTERS:  # words in use come back from the older ones
-            self.older, self.known = self.known, {}
-            self.openings.clear()
-            self.held = characters
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words in one go, and cut the ids where the words end."""
-        back = [w for w in words if w in self.older]
-        self.known.update((w, self.older[w]) for w in back)
-        self.held += sum(map(len, back))
-        words = words.difference(back)
-        if not words:
-            return
-        joined = "".join(" " + w for w in words)
-        self._make_room(len(joined))
-        ids = self._whole(joined)
-        ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(w.encode()) + 1 for w in words])) + 1
-        data = ids.tobytes()
-        self.known.update((w, data[4 * i : 4 * j]) for w, i, j in zip(words, [0, *ends.tolist()], ends.tolist()))
-
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
         if not self.by_word or any(x in text for x in self.special):
             return self._whole(text)
         first, *words = text.split(" ")
-        found = list(map(self.known.get, words))
-        if None in found:
-            new = set(words).difference(self.known)
-            if any(not w or w[0].isspace() for w in new):  # white space before a space belongs to the word before
-                first, *words = WORD_START.split(text)
-                new = set(words).difference(self.known)
-            self._learn(new)
-            found = list(map(self.known.get, words))
-            if None in found:  # known words made room for new ones
-                return self._whole(text)
-        if first not in self.openings:
-            self._make_room(len(first))
-            self.openings[first] = self._whole(first).tobytes()
-        return np.frombuffer(self.openings[first] + b"".join(found), np.uint32)
+        try:
+            found = b"".join(map(self.words.__getitem__, words))
+        except _Spaced:  # white space before a space belongs to the word before
+            first, *words = WORD_START.split(text)
+            found = b"".join(map(self.words.__getitem__, words))
+        return np.frombuffer(self._whole(first).tobytes() + found, np.uint32)
 
 
 _encoders: dict[str, TextEncoder] = {}

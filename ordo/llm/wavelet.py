@@ -116,7 +116,7 @@ class WaveletMatrix:
         for level in reversed(range(len(self.planes))):
             bits = np.unpackbits(self.planes[level], count=self.n, bitorder="little").astype(bool)
             merged = np.empty_like(ids)
-            merged[~bits] = ids[: self.zeros[level]]
-            merged[bits] = ids[self.zeros[level] :] | kind(1 << (len(self.planes) - 1 - level))
+            merged[np.flatnonzero(~bits)] = ids[: self.zeros[level]]
+            merged[np.flatnonzero(bits)] = ids[self.zeros[level] :] | kind(1 << (len(self.planes) - 1 - level))
             ids = merged
         return ids.astype(np.uint32)

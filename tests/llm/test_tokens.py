@@ -40,6 +40,29 @@ def test_word_by_word_encoding_equals_the_tokenizer():
     assert all(encoder.encode(t).tolist() == whole.encode(t, add_special_tokens=False).ids for t in texts)
 
 
+@needs_vocabulary
+def test_a_word_is_encoded_once_whatever_follows_it():
+    encoder, asked = TextEncoder(VOCABULARY), []
+
+    class Model:
+        def tokenize(self, piece, model=encoder.words.model):
+            asked.append(piece)
+            return model.tokenize(piece)
+
+    encoder.words.model = Model()
+    text = "a word word, word. word.\nword word,"
+    assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert asked == ["\u0120word", ",", ".", "\u010a", "word"]
+
+
+@needs_vocabulary
+def test_words_with_punctuation_are_encoded_as_in_the_whole_text():
+    encoder, rnd = TextEncoder(VOCABULARY), random.Random(3)
+    parts = ["a", "wörd", "É", "12", ",", ".", "\n", "\n\n", " ", " ", "'s", "_", "(", "&&", "\u00d7", "\u00b2", "e\u0301", "\u0250"]
+    texts = ["".join(rnd.choice(parts) for _ in range(rnd.randint(1, 20))) for _ in range(5000)]
+    assert all(encoder.encode(t).tolist() == encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts)
+
+
 @needs_vocabulary
 def test_shards_give_back_every_document(spark, scratch):
     texts = [None, "", "same text", "same text", "é 🙂" * 50, *(f"text {i} of many" for i in range(60))]
